@@ -1,0 +1,160 @@
+"""Keeping stored tables current without rebuilding them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paysieve.operators.cleaning import latest_deliveries
+from paysieve.operators.lookups import Lookup
+from paysieve.operators.reshaping import stack
+from paysieve.operators.star_schema import FACT_TABLE, fact_month, fact_rows
+from paysieve.session import run_together
+from paysieve.sources.versions import TableChange, VersionedTables, partitions_of
+from paysieve.workspace import Staging
+
+UNDATED = "undated"
+# Part of the stored layout: tables written with one number cannot be updated with another.
+HASH_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class StoredCounts:
+    """A stored table of counts that changes by adding to it.
+
+    ``count`` turns input rows into the ``keys`` and the counts to add, which may be negative.
+    ``partition`` names a row's partition from its keys.
+    """
+
+    name: str
+    keys: Sequence[str]
+    count: Callable[[DataFrame], DataFrame]
+    partition: Callable[[], Column]
+
+    def declare(self, tables: VersionedTables, rows: DataFrame) -> None:
+        """Create the table empty, for input shaped like ``rows``, unless it exists."""
+        tables.declare(self.name, self.count(rows).schema)
+
+    def add(self, tables: VersionedTables, rows: DataFrame) -> TableChange:
+        if not tables.partitions(self.name):
+            return tables.write(self.name, self._summed(self.count(rows)), self.partition())
+        with Staging(tables.spark) as staging:
+            return self.add_counted(tables, staging.table(self.count(rows)))
+
+    def add_counted(self, tables: VersionedTables, increments: DataFrame) -> TableChange:
+        """Rewrite the partitions that are touched. A key whose counts all reach 0 is deleted."""
+        touched = partitions_of(increments, self.partition())
+        updated = self._summed(tables.read(self.name, touched).unionByName(increments))
+        return tables.write(self.name, updated, self.partition(), touched)
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        measures = [name for name in counts.columns if name not in self.keys]
+        sums = counts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
+        return sums.where(sum(F.abs(name) for name in measures) > 0)
+
+
+class StoredFacts:
+    """The fact table, stored by month, and the counts that are kept in step with it.
+
+    A fact remembers the delivery that wrote it, and only a later delivery replaces it. Facts and
+    counts are committed as one. So deliveries may be merged again, in any batches and any order,
+    also after a stop, and the tables come out the same.
+
+    ``counts`` must describe every table of counts in the folder. They receive fact rows with a
+    ``Sign``: 1 for a row that came and -1 for one that went.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, counts: Sequence[StoredCounts] = ()) -> None:
+        self.tables = VersionedTables(spark, root)
+        self._spark = spark
+        self._counts = counts
+
+    def read(self) -> DataFrame:
+        """The fact columns, and ``DeliveryID``, which is null for a row of the history."""
+        return self.tables.read(FACT_TABLE).drop("ReceivedAt")
+
+    def create(self, history: DataFrame) -> None:
+        """Store the history as the first facts, unless an earlier run did."""
+        if FACT_TABLE not in self.tables:
+            undelivered = history.withColumns(
+                {
+                    "delivery_id": F.lit(None).cast("long"),
+                    "received_at": F.lit(None).cast("timestamp_ntz"),
+                }
+            )
+            self.tables.commit(self.tables.write(FACT_TABLE, _stamped_facts(undelivered), _month()))
+
+    def create_empty(self, deliveries: DataFrame) -> None:
+        """Start the facts and all counts without a history, unless an earlier run did."""
+        facts = _stamped_facts(deliveries)
+        self.tables.declare(FACT_TABLE, facts.schema)
+        for counts in self._counts:
+            counts.declare(self.tables, facts.withColumn("Sign", F.lit(1)))
+
+    def start_counting(self, counts: Sequence[StoredCounts]) -> None:
+        """Build those of ``counts`` that are not stored yet from the facts as they stand."""
+        facts = self.tables.read(FACT_TABLE).withColumn("Sign", F.lit(1))
+        for missing in (each for each in counts if each.name not in self.tables):
+            self.tables.commit(missing.add(self.tables, facts))
+
+    def merge(self, deliveries: DataFrame) -> set[str]:
+        """Let each payment's latest delivery replace its rows; returns the rewritten months."""
+        with Staging(self._spark) as staging:
+            incoming = staging.table(self._newer(_stamped_facts(latest_deliveries(deliveries))))
+            ids = Lookup.measure(incoming.select("TransactionID"), ["TransactionID"])
+            outgoing = staging.table(ids.join(self.tables.read(FACT_TABLE), "semi"))
+            changes = stack({1: incoming, -1: outgoing}, "Sign")
+
+            months = partitions_of(changes, _month())
+            if months:
+                kept = ids.join(self.tables.read(FACT_TABLE, months), "anti")
+                facts = incoming.unionByName(kept)
+                stored_counts = (each for each in self._counts if each.name in self.tables)
+                written = run_together(
+                    self._spark,
+                    partial(self.tables.write, FACT_TABLE, facts, _month(), months),
+                    *(partial(counts.add, self.tables, changes) for counts in stored_counts),
+                )
+                self.tables.commit(*written)
+            return months
+
+    def _newer(self, candidates: DataFrame) -> DataFrame:
+        """Drop the candidates whose payment is stored from the same or a later delivery.
+
+        A delivered payment has one row on either side, so this join has no hot key.
+        """
+        stamp = F.struct("ReceivedAt", "DeliveryID")
+        delivered = (
+            self.tables.read(FACT_TABLE)
+            .where(F.col("DeliveryID").isNotNull())
+            .select(F.col("TransactionID").alias("stored_id"), stamp.alias("stored_stamp"))
+        )
+        outdated = (F.col("TransactionID") == F.col("stored_id")) & (stamp <= F.col("stored_stamp"))
+        return candidates.join(delivered, outdated, "anti")
+
+
+def hash_bucket(*keys: str) -> Column:
+    """A partition for keys without a natural one, so that a small change rewrites little."""
+    return F.pmod(F.xxhash64(*keys), F.lit(HASH_BUCKETS))
+
+
+def signed_count(where: Column | None = None) -> Column:
+    """Aggregate: the rows that came less the rows that went."""
+    sign = F.col("Sign")
+    return F.sum(sign if where is None else F.when(where, sign).otherwise(0))
+
+
+def _stamped_facts(deliveries: DataFrame) -> DataFrame:
+    return fact_rows(
+        deliveries,
+        F.col("delivery_id").alias("DeliveryID"),
+        F.col("received_at").alias("ReceivedAt"),
+    )
+
+
+def _month() -> Column:
+    return F.coalesce(fact_month(), F.lit(UNDATED))

@@ -1,0 +1,67 @@
+"""Small files and listings on any file system that Spark can read."""
+
+from __future__ import annotations
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API. For metadata and reports, not for rows."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self.file_system = self.hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def hadoop_path(self, name: str = "") -> JavaObject:
+        return self._path_class(f"{self.path}/{name}")
+
+    def create(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path())
+
+    def exists(self, name: str = "") -> bool:
+        return self.file_system.exists(self.hadoop_path(name))
+
+    def is_file(self, name: str = "") -> bool:
+        return self.file_system.isFile(self.hadoop_path(name))
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        statuses = self.file_system.listStatus(self.hadoop_path())
+        return sorted(status.getPath().getName() for status in statuses)
+
+    def any_data_file(self) -> str | None:
+        """The name of some file at or below this path that Spark would read."""
+        files = self.file_system.listFiles(self.hadoop_path(), True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+        return None
+
+    def read_text(self, name: str) -> str:
+        stream = self.file_system.open(self.hadoop_path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        stream = self.file_system.create(self.hadoop_path(name), True)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. False if the name is taken."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        return not self.exists(name) and self.file_system.rename(
+            self.hadoop_path(draft), self.hadoop_path(name)
+        )
