@@ -1,21 +1,29 @@
 """Errors that tell the caller what is wrong with the input or the set-up."""
 
 
-class MissingColumnsError(ValueError):
+class PaysieveError(Exception):
+    """The base of all errors raised on purpose by this package."""
+
+
+class SourceNotFoundError(PaysieveError, FileNotFoundError):
+    """An input table or folder does not exist."""
+
+
+class MissingColumnsError(PaysieveError, ValueError):
     """A table or export file lacks a column that the job needs."""
 
 
-class SingleClassError(ValueError):
+class SingleClassError(PaysieveError, ValueError):
     """The training rows do not hold both fraudulent and legitimate payments."""
 
 
-class BundleNotFoundError(FileNotFoundError):
+class BundleNotFoundError(PaysieveError, FileNotFoundError):
     """A folder holds no completely saved model bundle."""
 
 
-class NoSharedFolderError(RuntimeError):
+class NoSharedFolderError(PaysieveError, RuntimeError):
     """A cluster session names no folder that all executors can reach."""
 
 
-class ConcurrentCommitError(RuntimeError):
+class ConcurrentCommitError(PaysieveError, RuntimeError):
     """Another writer committed to a versioned folder first."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,20 +41,22 @@ class StoredCounts:
 
     def add(self, tables: VersionedTables, rows: DataFrame) -> TableChange:
         if not tables.partitions(self.name):
-            return tables.write(self.name, self._summed(self.count(rows)), self.partition())
+            return self._write(tables, self.count(rows), replaced=())
         with Staging(tables.spark) as staging:
             return self.add_counted(tables, staging.table(self.count(rows)))
 
     def add_counted(self, tables: VersionedTables, increments: DataFrame) -> TableChange:
         """Rewrite the partitions that are touched. A key whose counts all reach 0 is deleted."""
         touched = partitions_of(increments, self.partition())
-        updated = self._summed(tables.read(self.name, touched).unionByName(increments))
-        return tables.write(self.name, updated, self.partition(), touched)
+        return self._write(tables, tables.read(self.name, touched).unionByName(increments), touched)
 
-    def _summed(self, counts: DataFrame) -> DataFrame:
+    def _write(
+        self, tables: VersionedTables, counts: DataFrame, replaced: Collection[str]
+    ) -> TableChange:
         measures = [name for name in counts.columns if name not in self.keys]
         sums = counts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
-        return sums.where(sum(F.abs(name) for name in measures) > 0)
+        left = sums.where(sum(F.abs(name) for name in measures) > 0)
+        return tables.write(self.name, left, self.partition(), replaced, compact=True)
 
 
 class StoredFacts:

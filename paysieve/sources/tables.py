@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysieve import schema
+from paysieve.errors import SourceNotFoundError
+from paysieve.sources.files import Folder
 
 HISTORY_TABLE = "card_transactions.parquet"
 FEED_TABLE = "transaction_feed.parquet"
@@ -38,6 +40,8 @@ def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    if not Folder(spark, path).exists():
+        raise SourceNotFoundError(f"{path} does not exist")
     return schema.conform(spark.read.parquet(path), declared)
 
 

@@ -93,16 +93,23 @@ class VersionedTables:
             self.commit(TableChange(table, schema.toNullable(), (), {}))
 
     def write(
-        self, table: str, rows: DataFrame, partition: Column, replaced: Collection[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column,
+        replaced: Collection[str] = (),
+        compact: bool = False,
     ) -> TableChange:
         """Write ``rows`` to take the place of the ``replaced`` partitions at the next commit.
 
-        ``partition`` must give a short plain name that is never null, such as a month.
+        ``partition`` must give a short plain name that is never null, such as a month. With
+        ``compact``, a shuffle gives a small partition one file and spreads a large one over tasks.
         """
         folder = self._log.new_subfolder(table)
         path = f"{self._log.root}/{folder}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, partition)
+        if compact:
+            placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(path)
         written = {
             name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
