@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def number(value: float | None) -> Column:
-    """A fitted statistic as a literal; null when there was nothing to fit it on."""
-    return F.lit(value).cast("double")
+from paysieve.functions.literals import number
 
 
 def amount_log(amount: Column) -> Column:

@@ -52,6 +52,10 @@ class Bundle:
     threshold: float = metrics.DEFAULT_THRESHOLD
     split: StratifiedSplit | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.encoder.preprocessor.vocabulary.sparkSession
+
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their fraud probability as ``score``. Nothing is fitted."""
         return self.score_vectors(self.encoder.vectors(rows)).drop(FEATURES)
@@ -69,14 +73,14 @@ class Bundle:
             }
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, folder: str) -> None:
         """Add this bundle as the folder's newest version. Until then the previous one is served."""
-        log = VersionLog(spark, folder)
+        log = VersionLog(self.spark, folder)
         subfolder = log.new_subfolder("bundles")
         path = f"{log.root}/{subfolder}"
         run_together(
-            spark,
-            lambda: self.classifier.write().session(spark).save(f"{path}/classifier"),
+            self.spark,
+            lambda: self.classifier.write().session(self.spark).save(f"{path}/classifier"),
             lambda: self.encoder.statistics.profiles.save(path),
             lambda: self.encoder.preprocessor.save(path),
         )

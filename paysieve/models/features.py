@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paysieve.functions import amounts, dates
 from paysieve.models.key_profiles import KeyProfiles
 from paysieve.operators.cleaning import high_value_cutoff, with_derived_columns
+from paysieve.schema import TRANSACTION_COLUMNS, columns_by_type
 from paysieve.session import run_together
 
 RISK_LOOKUPS = ("merchant_transaction_count", "merchant_fraud_rate", "location_fraud_rate")
@@ -42,6 +43,12 @@ class FeatureSet:
     categorical: tuple[str, ...]
     raw: bool = False
 
+    def with_extra_columns(self, rows: DataFrame) -> FeatureSet:
+        """Also use the numbers and texts that ``rows`` holds beyond a payment's seven columns."""
+        extra = rows.drop(*TRANSACTION_COLUMNS, *self.numeric, *self.categorical)
+        numeric, categorical = columns_by_type(extra)
+        return FeatureSet((*self.numeric, *numeric), (*self.categorical, *categorical), self.raw)
+
 
 # For comparing models on a random hold-out of the history.
 STANDARD = FeatureSet(

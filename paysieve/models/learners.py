@@ -1,4 +1,8 @@
-"""The three class-weighted classifiers, as settings for MLlib's estimators."""
+"""The three class-weighted classifiers, as settings for MLlib's estimators.
+
+Training runs a Spark job for every iteration or tree level. ``rows_per_task`` bounds the size of
+its tasks: a smaller one costs more to start than to run, and a larger one strains its memory.
+"""
 
 from __future__ import annotations
 
@@ -23,11 +27,11 @@ class Logistic:
 
     c: float = 1.0
     max_iterations: int = 1000
+    tolerance: float = 1e-6
     features: FeatureSet = STANDARD
 
     name: ClassVar[str] = "LogisticRegression"
-    # Every iteration is a job of its own; below this size a task costs more to start than to run.
-    min_rows_per_task: ClassVar[int] = 100_000
+    rows_per_task: ClassVar[tuple[int, int]] = (100_000, 2_000_000)
 
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
@@ -37,6 +41,7 @@ class Logistic:
         return classification.LogisticRegression(
             regParam=1 / (self.c * classes.rows),
             maxIter=self.max_iterations,
+            tol=self.tolerance,
             standardization=False,
             **_COLUMNS,
         )
@@ -56,7 +61,8 @@ class Forest:
     features: FeatureSet = STANDARD
 
     name: ClassVar[str] = "RandomForest"
-    min_rows_per_task: ClassVar[int] = 2_000
+    # Training keeps a sample count and a node for every row and tree: kilobytes a row.
+    rows_per_task: ClassVar[tuple[int, int]] = (2_000, 200_000)
 
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
@@ -86,7 +92,7 @@ class Boosting:
     features: FeatureSet = BOOSTING
 
     name: ClassVar[str] = "GradientBoostedTrees"
-    min_rows_per_task: ClassVar[int] = 10_000
+    rows_per_task: ClassVar[tuple[int, int]] = (10_000, 2_000_000)
     min_bins: ClassVar[int] = 32
 
     def weight(self, classes: ClassCounts) -> Column:

@@ -11,12 +11,14 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.amounts import number, standardized
+from paysieve.functions.amounts import standardized
+from paysieve.functions.literals import number
 from paysieve.operators.lookups import Lookup, size_in_memory
 from paysieve.operators.ordering import with_row_index
 from paysieve.operators.quantiles import exact_quantiles
@@ -129,9 +131,14 @@ class Preprocessor:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the category indices and the ``features`` vector."""
         indexed = self.with_indices(rows)
-        parts = self._raw_parts(indexed) if self.raw else self._one_hot_parts(indexed)
-        present = [*self.numeric, *(column for column in self.categorical if column.size)]
-        assembler = VectorAssembler(inputCols=list(map(_part, present)), outputCol=FEATURES)
+        parts = indexed.select("*", *self._parts)
+        numbers = [_part(column) for column in self.numeric]
+        categories = [_part(column) for column in self.categorical if column.size]
+        if categories and not self.raw:
+            codes, categories = categories, [f"{code}_one_hot" for code in categories]
+            encoder = OneHotEncoder(inputCols=codes, outputCols=categories)
+            parts = encoder.fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=numbers + categories, outputCol=FEATURES)
         return assembler.transform(parts).select(*indexed.columns, FEATURES)
 
     def slot_of(self, name: str) -> Column:
@@ -185,35 +192,24 @@ class Preprocessor:
             settings["raw"],
         )
 
-    def _raw_parts(self, indexed: DataFrame) -> DataFrame:
-        numbers = (F.coalesce(c.filled(), F.lit(0.0)).alias(_part(c)) for c in self.numeric)
-        categories = (_nominal(c, c.size, _part(c)) for c in self.categorical if c.size)
-        return indexed.select("*", *numbers, *categories)
-
-    def _one_hot_parts(self, indexed: DataFrame) -> DataFrame:
-        # Unseen values form one more category, which is the last and so the one that is dropped.
-        known = {f"{_part(c)}_code": c for c in self.categorical if c.size}
-        parts = indexed.select(
-            "*",
-            *(F.coalesce(c.scaled(), F.lit(0.0)).alias(_part(c)) for c in self.numeric),
-            *(_nominal(column, column.size + 1, code) for code, column in known.items()),
-        )
-        if not known:
-            return parts
-        encoder = OneHotEncoder(inputCols=list(known), outputCols=list(map(_part, known.values())))
-        return encoder.fit(parts).transform(parts)
+    @cached_property
+    def _parts(self) -> list[Column]:
+        """The numbers and category codes from which the vector is assembled."""
+        values = (column.filled() if self.raw else column.scaled() for column in self.numeric)
+        parts = [F.coalesce(v, F.lit(0.0)).alias(_part(c)) for c, v in zip(self.numeric, values)]
+        for column in self.categorical:
+            # For one-hot encoding, unseen values form one more category: the last, which the
+            # encoder drops. With the count in the metadata, MLlib need not scan for it.
+            attribute = {"type": "nominal", "num_vals": column.size + (not self.raw)}
+            code = F.coalesce(column.index_name, F.lit(float(column.size)))
+            parts.append(code.alias(_part(column), metadata={"ml_attr": attribute}))
+        return parts
 
 
 def _part(column: NumericColumn | CategoryColumn) -> str:
     return f"_{column.name}_part"
 
 
-def _nominal(column: CategoryColumn, categories: int, name: str) -> Column:
-    """The category index, with its count in the metadata so that MLlib need not scan for it."""
-    code = F.coalesce(column.index_name, F.lit(column.size)).cast("double")
-    return code.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": categories}})
-
-
 def _moments(train: DataFrame, columns: Sequence[str]) -> dict[int, Row]:
     numbers = F.array(*(F.col(name).cast("double") for name in columns))
     moments = (

@@ -25,9 +25,6 @@ from paysieve.session import map_together, run_together
 from paysieve.sources.tables import small_table
 from paysieve.workspace import Staging, checkpoint, stage
 
-# Trees keep a sample count and a node for every row and tree, a few kilobytes a row in a forest.
-_MAX_ROWS_PER_TASK = 200_000
-
 
 def train(
     rows: DataFrame, learners: Sequence[Learner], statistics: FeatureStatistics | None = None
@@ -46,11 +43,12 @@ def train(
     derived = statistics.derive(rows, inputs, fall_back=False)
     tasks = {learner: _task_count(rows, classes, learner) for learner in learners}
 
+    def most_tasks(features: FeatureSet) -> int:
+        return max(count for learner, count in tasks.items() if learner.features == features)
+
     with Staging(spark) as staging:
         table = staging.table(derived.select(*dict.fromkeys([*TRANSACTION_COLUMNS, *inputs])))
-        encoded = map_together(
-            spark, lambda each: _encode(table, each, max(tasks.values())), feature_sets
-        )
+        encoded = map_together(spark, lambda f: _encode(table, f, most_tasks(f)), feature_sets)
     prepared = dict(zip(feature_sets, encoded))
 
     def fit(learner: Learner) -> Bundle:
@@ -77,8 +75,8 @@ def _encode(table: DataFrame, features: FeatureSet, tasks: int) -> tuple[Preproc
 
 def _task_count(rows: DataFrame, classes: ClassCounts, learner: Learner) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(classes.rows / learner.min_rows_per_task))
-    return max(worthwhile, math.ceil(classes.rows / _MAX_ROWS_PER_TASK))
+    most, fewest = (math.ceil(classes.rows / size) for size in learner.rows_per_task)
+    return max(fewest, min(cores, most))
 
 
 @dataclass(frozen=True)

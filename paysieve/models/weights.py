@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.errors import SingleClassError
-from paysieve.functions.amounts import number
+from paysieve.functions.literals import number
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.literals import constant_array
 from paysieve.operators.curves import judged, with_confusion
 from paysieve.operators.lookups import Lookup
 
@@ -29,7 +30,7 @@ def binned_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     scored = judged(scored).select(*by, "score", "is_fraud")
     score, fraud = F.col("score"), F.col("is_fraud") == 1
 
-    levels = F.expr(f"array({', '.join(f'{edge / (_EDGES - 1)}D' for edge in range(_EDGES))})")
+    levels = constant_array([edge / (_EDGES - 1) for edge in range(_EDGES)], "double")
     edges = (
         scored.where(fraud)
         .groupBy(*by)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.operators.curves import score_counts
-from paysieve.operators.ordering import SLICE, ordered_slices
+from paysieve.operators.ordering import SLICE, ordered_slices, slice_count
 
 _SLICES_PER_RUN = 64
 
@@ -28,11 +28,11 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, "score", (F.col("frauds") + F.col("legitimate")).alias("scored_rows"), "frauds"
     )
     sliced = ordered_slices(points, [*by, "score"])
-    slice_count = max(sliced.rdd.getNumPartitions(), 1)
+    slices = slice_count(sliced)
 
     run_length = 1
     blocks = _pool(sliced.withColumn("last_slice", F.col(SLICE)), by, run_length)
-    while run_length < slice_count:
+    while run_length < slices:
         run_length *= _SLICES_PER_RUN
         blocks = _pool(blocks, by, run_length)
 
@@ -51,7 +51,7 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     return (
         sliced.unionByName(markers, allowMissingColumns=True)
-        .repartitionById(slice_count, SLICE)
+        .repartitionById(slices, SLICE)
         .withColumn("calibrated", F.last("rate", ignorenulls=True).over(so_far))
         .where(F.col("rate").isNull())
         .select(*points.columns, "calibrated")

@@ -7,8 +7,9 @@ model's name. Rows without a score or a label are skipped.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import metrics
@@ -118,6 +119,42 @@ def summarize_curve(
     )
 
 
+def roc_auc_interval(curve: DataFrame, by: Sequence[str], level: float) -> DataFrame:
+    """Each group's ROC AUC with its standard error and normal confidence interval.
+
+    The error is that of DeLong, DeLong and Clarke-Pearson (1988): the AUC is the mean, over either
+    class, of the share of the other class that a row is rightly ranked against, and the variances
+    of those two means add up. It is null unless each label occurs twice.
+    """
+    frauds, legitimate = F.col("frauds"), F.col("legitimate")
+    fraud_share = F.try_divide(F.col("tn") + legitimate / 2, F.col("legitimate_total"))
+    legitimate_share = F.try_divide(F.col("tp") - frauds / 2, F.col("frauds_total"))
+
+    def mean(value: Column, rows: Column) -> Column:
+        return F.try_divide(F.sum(value * rows), F.sum(rows))
+
+    def variance_of_mean(share: Column, rows: Column) -> Column:
+        spread = F.abs(mean(share * share, rows) - F.pow(mean(share, rows), 2))
+        return F.try_divide(spread, F.sum(rows) - 1)
+
+    def bound(errors: float) -> Column:
+        edge = F.col("roc_auc") + errors * F.col("standard_error")
+        return F.when(edge < 0, 0.0).when(edge > 1, 1.0).otherwise(edge)
+
+    variance = variance_of_mean(fraud_share, frauds) + variance_of_mean(legitimate_share, legitimate)
+    reach = NormalDist().inv_cdf((1 + level) / 2)
+    return (
+        curve.groupBy(*by)
+        .agg(
+            F.sum(frauds + legitimate).alias("scored_rows"),
+            F.sum(frauds).alias("frauds"),
+            mean(fraud_share, frauds).alias("roc_auc"),
+            F.sqrt(variance).alias("standard_error"),
+        )
+        .withColumns({"lower_bound": bound(-reach), "upper_bound": bound(reach)})
+    )
+
+
 def best_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``threshold`` with the highest F1, the lowest on ties."""
     return evaluate(scored, by).select(*by, "threshold")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.literals import constant_array
 from paysieve.workspace import checkpoint
 
 SLICE = "_slice"
@@ -27,6 +28,11 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def slice_count(sliced: DataFrame) -> int:
+    """How many slices ``ordered_slices`` made: few for a small table, many for a large one."""
+    return max(sliced.rdd.getNumPartitions(), 1)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Column, measures: Sequence[str]
 ) -> DataFrame:
@@ -59,7 +65,7 @@ def running_totals(
     )
     return (
         sliced.unionByName(carries, allowMissingColumns=True)
-        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+        .repartitionById(slice_count(sliced), SLICE)
         .select(
             *rows.columns,
             _CARRY,
@@ -85,7 +91,8 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     for number, first_place, size in slices:
         shifts[number] = rows_before - first_place
         rows_before += size
-    return placed.withColumn(name, F.col(name) + F.lit(shifts)[F.col(SLICE)]).drop(SLICE)
+    shift = constant_array(shifts, "bigint")[F.col(SLICE)]
+    return placed.withColumn(name, F.col(name) + shift).drop(SLICE)
 
 
 def top_per_group(

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions import dates
-from paysieve.schema import EXPORT_NAMES
-from paysieve.workspace import checkpoint
+from paysieve.schema import EXPORT_NAMES, FACTS
+from paysieve.workspace import stage
 
 # Each key of the fact table, and the dimension that it points to.
 DIMENSIONS = {
@@ -25,7 +25,6 @@ DIMENSIONS = {
 }
 FACT_TABLE = "Fact_Transactions"
 FACT_KEYS = tuple(DIMENSIONS)
-FACT_COLUMNS = ("TransactionID", *FACT_KEYS, "Amount", "IsFraud")
 
 # Each fraud summary's short name, table and key column.
 SUMMARIES = {
@@ -39,7 +38,7 @@ SUMMARIES = {
 def fact_rows(transactions: DataFrame, *also: Column) -> DataFrame:
     """One fact row for each transaction, nulls included, followed by the columns in ``also``."""
     dated = transactions.withColumn("DateKey", dates.date_key("transaction_date"))
-    return dated.withColumnsRenamed(EXPORT_NAMES).select(*FACT_COLUMNS, *also)
+    return dated.withColumnsRenamed(EXPORT_NAMES).select(*FACTS.names, *also)
 
 
 def fact_month() -> Column:
@@ -113,27 +112,22 @@ def fraud_summary_of_raw(transactions: DataFrame, key: Column, name: str) -> Dat
 def warehouse_tables(fact: DataFrame) -> dict[str, DataFrame]:
     """All nine tables by name. One pass over ``fact`` serves the eight that aggregate it."""
     grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in FACT_KEYS))
-    totals = checkpoint(
-        fact.groupingSets([[key] for key in FACT_KEYS], *FACT_KEYS).agg(
-            grouped_by.alias("grouped_by"), *fact_counts()
-        )
-    )
-    by_day, by_merchant, by_location, by_type = (
-        totals.where(F.col("grouped_by") == key) for key in FACT_KEYS
-    )
-    summarized = {
-        "month": by_day.withColumn("YearMonth", fact_month()),
-        "merchant": by_merchant,
-        "location": by_location,
-        "type": by_type,
+    grouped = fact.groupingSets([[key] for key in FACT_KEYS], *FACT_KEYS)
+    stored = stage(grouped.agg(grouped_by.alias("grouped_by"), *fact_counts()), ["grouped_by"])
+
+    totals = {key: stored.where(F.col("grouped_by") == key) for key in FACT_KEYS}
+    days = totals["DateKey"].withColumn("YearMonth", fact_month())
+    totals["YearMonth"] = fraud_summary(days, "YearMonth")
+    summaries = {
+        table: _known(totals[key], key).select(key, "FraudCount") for table, key in SUMMARIES.values()
     }
     return {
         FACT_TABLE: fact,
-        DIMENSIONS["DateKey"]: date_dimension(by_day),
-        DIMENSIONS["MerchantID"]: merchant_dimension(by_merchant),
-        DIMENSIONS["Location"]: location_dimension(by_location),
-        DIMENSIONS["TransactionType"]: type_dimension(by_type),
-        **{table: fraud_summary(summarized[name], key) for name, (table, key) in SUMMARIES.items()},
+        DIMENSIONS["DateKey"]: date_dimension(totals["DateKey"]),
+        DIMENSIONS["MerchantID"]: merchant_dimension(totals["MerchantID"]),
+        DIMENSIONS["Location"]: location_dimension(totals["Location"]),
+        DIMENSIONS["TransactionType"]: type_dimension(totals["TransactionType"]),
+        **summaries,
     }
 
 

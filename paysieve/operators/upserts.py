@@ -90,13 +90,6 @@ class StoredFacts:
             )
             self.tables.commit(self.tables.write(FACT_TABLE, _stamped_facts(undelivered), _month()))
 
-    def create_empty(self, deliveries: DataFrame) -> None:
-        """Start the facts and all counts without a history, unless an earlier run did."""
-        facts = _stamped_facts(deliveries)
-        self.tables.declare(FACT_TABLE, facts.schema)
-        for counts in self._counts:
-            counts.declare(self.tables, facts.withColumn("Sign", F.lit(1)))
-
     def start_counting(self, counts: Sequence[StoredCounts]) -> None:
         """Build those of ``counts`` that are not stored yet from the facts as they stand."""
         facts = self.tables.read(FACT_TABLE).withColumn("Sign", F.lit(1))

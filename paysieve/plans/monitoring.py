@@ -15,13 +15,14 @@ from paysieve.operators import curves
 from paysieve.operators.calibration import isotonic_calibration
 from paysieve.operators.cleaning import latest_scores
 from paysieve.operators.lookups import Lookup
-from paysieve.operators.ordering import top_per_group
+from paysieve.operators.ordering import running_totals, top_per_group
 from paysieve.sources.csv_tables import publish_csv
 from paysieve.sources.tables import read_history, read_score_log
 from paysieve.workspace import output_folder, stage
 
 __all__ = [
     "calibrate_scores",
+    "cost_optimal_threshold",
     "daily_review_queue",
     "evaluate_scores",
     "flag_transactions",
@@ -29,6 +30,7 @@ __all__ = [
     "gains_by_decile",
     "metrics_by_location",
     "model_agreement",
+    "roc_auc_confidence",
     "threshold_curve",
     "threshold_forward_check",
 ]
@@ -131,7 +133,7 @@ def metrics_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = curves.judged(read_score_log(spark, data_dir))
     places = read_history(spark, data_dir).select("transaction_id", "location").dropna().distinct()
-    placed = Lookup.of(places, ["transaction_id"]).join(
+    placed = Lookup.measure(stage(places), ["transaction_id"]).join(
         log.drop("scored_at").distinct(), "inner", spread_like=log
     )
     return curves.evaluate(placed, [*_MODEL, "location"], DEFAULT_THRESHOLD).select(
@@ -143,28 +145,55 @@ def fraud_amount_caught(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion matrix in money: fraud caught and missed, payments blocked and passed.
 
     A payment counts with the model's latest judged score, and its greatest amount in the history.
-    Both sides are reduced before the join, so an id meets at most one row for each model.
     """
-    calls = latest_scores(curves.judged(read_score_log(spark, data_dir)))
-    worth = (
-        read_history(spark, data_dir)
-        .where(F.col("amount").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.max("amount").alias("amount"))
-    )
     cells = metrics.confusion_cells(DEFAULT_THRESHOLD)
     names = {"tp": "caught", "fn": "missed", "fp": "blocked", "tn": "passed"}
     sums = (
         amounts.total(F.col("amount"), cells[cell]).alias(f"{name}_amount")
         for cell, name in names.items()
     )
+    priced = _priced_calls(spark, data_dir)
+    return priced.groupBy(*_MODEL).agg(F.count("*").alias("transaction_count"), *sums)
+
+
+def cost_optimal_threshold(
+    spark: SparkSession, data_dir: str, cost_per_alert: float = 25.0
+) -> DataFrame:
+    """Each model's threshold that saves the most money, where F1 would count all frauds alike.
+
+    The saving is the amount of the frauds caught less a fixed cost for every alert; it is negative
+    for a model that is not worth running. Payments count as in ``fraud_amount_caught``. Sums are in
+    whole cents, so that ties are exact, and the threshold with fewer alerts wins them.
+    """
+    cents = F.round(F.col("amount") * 100).cast("long")
+    points = (
+        _priced_calls(spark, data_dir)
+        .groupBy(*_MODEL, "score")
+        .agg(F.count("*").alias("alerts"), F.sum(cents * F.col("is_fraud")).alias("cents"))
+    )
+    alerts, caught = F.col("alerts_so_far"), F.col("cents_so_far")
+    saving = caught - alerts * round(cost_per_alert * 100)
+    choice = F.struct(
+        F.col("score").alias("threshold"),
+        alerts.alias("alerts"),
+        (caught / 100).alias("caught_amount"),
+        ((F.col("cents_total") - caught) / 100).alias("missed_amount"),
+        (saving / 100).alias("net_saving"),
+    )
     return (
-        calls.join(worth, "transaction_id")
+        running_totals(points, _MODEL, F.desc("score"), ["alerts", "cents"])
         .groupBy(*_MODEL)
-        .agg(F.count("*").alias("transaction_count"), *sums)
+        .agg(F.max_by(choice, F.struct(saving, "score")).alias("best"))
+        .select(*_MODEL, "best.*")
     )
 
 
+def roc_auc_confidence(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Each model's ROC AUC with its confidence interval, to tell real gaps from sampling noise."""
+    curve = curves.score_curve(_judged_calls(spark, data_dir), _MODEL)
+    return curves.roc_auc_interval(curve, _MODEL, level)
+
+
 def daily_review_queue(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each model's riskiest payments of each day, by their highest score that day."""
     day = [*_MODEL, "score_date"]
@@ -208,3 +237,18 @@ def _judged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call with a score and a verdict, once. Rows with one ``score_id`` are copies."""
     log = curves.judged(read_score_log(spark, data_dir))
     return log.select("score_id", *_MODEL, "score", "is_fraud").distinct()
+
+
+def _priced_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's latest judged call for each payment that has an ``amount``.
+
+    Both sides are reduced before the join, so an id meets at most one row for each model.
+    """
+    calls = latest_scores(curves.judged(read_score_log(spark, data_dir)))
+    worth = (
+        read_history(spark, data_dir)
+        .where(F.col("amount").isNotNull())
+        .groupBy("transaction_id")
+        .agg(F.max("amount").alias("amount"))
+    )
+    return calls.join(worth, "transaction_id")

@@ -106,16 +106,55 @@ SELECT model_name, location, tn + fp + fn + tp AS scored_rows, fn + tp AS frauds
 FROM cells JOIN areas USING (model_name, location)
 """
 
-FRAUD_AMOUNT_CAUGHT_SQL = f"""
-WITH {_CALLS},
+_PRICED = f"""{_CALLS},
 latest AS (SELECT * FROM calls QUALIFY {_LATEST_CALL}),
-worth AS (SELECT transaction_id, max(amount) AS amount FROM card_transactions GROUP BY ALL)
+worth AS (SELECT transaction_id, max(amount) AS amount FROM card_transactions GROUP BY ALL),
+priced AS (SELECT * FROM latest JOIN worth USING (transaction_id) WHERE amount IS NOT NULL)"""
+
+COST_OPTIMAL_THRESHOLD_SQL = f"""
+WITH {_PRICED},
+options AS (
+    SELECT model_name, score AS threshold, count(*) OVER flagged AS alerts,
+           sum(round(amount * 100)::BIGINT * is_fraud) OVER flagged AS caught,
+           sum(round(amount * 100)::BIGINT * is_fraud) OVER (PARTITION BY model_name) AS total
+    FROM priced WINDOW flagged AS (PARTITION BY model_name ORDER BY score DESC)
+)
+SELECT model_name, threshold, alerts, caught / 100 AS caught_amount,
+       (total - caught) / 100 AS missed_amount, (caught - 2500 * alerts) / 100 AS net_saving
+FROM options
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY net_saving DESC, threshold DESC) = 1
+"""
+
+ROC_AUC_CONFIDENCE_SQL = f"""
+WITH {_MODEL_CURVE},
+placed AS (
+    SELECT model_name, is_fraud,
+           if(is_fraud = 1, (n - fp + neg / 2) / nullif(n, 0), NULL) AS of_fraud,
+           if(is_fraud = 0, (tp - pos / 2) / nullif(p, 0), NULL) AS of_legitimate
+    FROM calls JOIN curve USING (model_name, score)
+),
+estimated AS (
+    SELECT model_name, count(*) AS scored_rows, sum(is_fraud)::BIGINT AS frauds,
+           avg(of_fraud) AS roc_auc,
+           sqrt(var_samp(of_fraud) / count(of_fraud)
+                + var_samp(of_legitimate) / count(of_legitimate)) AS standard_error,
+           1.959963984540054 * standard_error AS reach
+    FROM placed GROUP BY model_name
+)
+SELECT * EXCLUDE (reach),
+       if(roc_auc - reach < 0, 0, roc_auc - reach) AS lower_bound,
+       if(roc_auc + reach > 1, 1, roc_auc + reach) AS upper_bound
+FROM estimated
+"""
+
+FRAUD_AMOUNT_CAUGHT_SQL = f"""
+WITH {_PRICED}
 SELECT model_name, count(*) AS transaction_count,
        coalesce(sum(amount) FILTER (score >= 0.5 AND is_fraud = 1), 0) AS caught_amount,
        coalesce(sum(amount) FILTER (score < 0.5 AND is_fraud = 1), 0) AS missed_amount,
        coalesce(sum(amount) FILTER (score >= 0.5 AND is_fraud = 0), 0) AS blocked_amount,
        coalesce(sum(amount) FILTER (score < 0.5 AND is_fraud = 0), 0) AS passed_amount
-FROM latest JOIN worth USING (transaction_id) WHERE amount IS NOT NULL GROUP BY model_name
+FROM priced GROUP BY model_name
 """
 
 DAILY_REVIEW_QUEUE_SQL = """

@@ -13,6 +13,8 @@ from paysieve.models.key_profiles import KeyProfiles
 from paysieve.models.preprocessing import FEATURES, NUMERIC_PREFIX, Preprocessor
 from paysieve.models.training import HoldOut
 from paysieve.models.weights import ClassCounts, counts_by
+from paysieve.operators import risk_encoding
+from paysieve.operators.splitting import stratified_fold
 from paysieve.schema import TRANSACTION_COLUMNS
 from paysieve.sources.tables import publish_parquet, read_distinct_history, read_feed, small_table
 from paysieve.workspace import Staging, output_folder, stage
@@ -25,6 +27,8 @@ __all__ = [
     "feature_matrix",
     "feature_slots",
     "key_profiles",
+    "out_of_fold_encoding",
+    "point_in_time_risk",
     "split_and_encode",
     "stratified_split",
 ]
@@ -63,6 +67,32 @@ def split_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(*TRANSACTION_COLUMNS, "is_test", *features.RISK_LOOKUPS)
 
 
+def out_of_fold_encoding(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Give every row merchant and location fraud rates that its own label has no part in.
+
+    A training row gets the rates of the other training folds, and a test row, with fold -1, those
+    of all. So both are distributed alike, and a model cannot learn to trust them too much.
+    """
+    hold_out = HoldOut.of(read_distinct_history(spark, data_dir))
+    fold = stratified_fold(hold_out.train_rows, folds)
+    folded = hold_out.rows.withColumn(
+        "fold", F.when(hold_out.split.is_test(), risk_encoding.TEST_FOLD).otherwise(fold)
+    )
+    rates = {"merchant_fraud_rate": "merchant_id", "location_fraud_rate": "location"}
+    encoded = folded
+    for name, key in rates.items():
+        encoded = risk_encoding.with_out_of_fold_rate(encoded, key, name, folded)
+    return encoded.select(*folded.columns, *rates)
+
+
+def point_in_time_risk(spark: SparkSession, data_dir: str, delay_days: int = 7) -> DataFrame:
+    """Give every payment its merchant's record as it was known then, given slow fraud labels."""
+    rows = stage(read_distinct_history(spark, data_dir))
+    return risk_encoding.with_earlier_counts(rows, "merchant_id", delay_days).withColumn(
+        "known_fraud_rate", F.try_divide("known_frauds", "known_transactions")
+    )
+
+
 def key_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the training statistics of each merchant, location and type."""
     folder = output_folder(spark, output_dir, "key_profiles")

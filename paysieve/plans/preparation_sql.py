@@ -99,6 +99,36 @@ SELECT {_PAYMENT}, is_test, merchant_transaction_count, merchant_fraud_rate, loc
 FROM encoded
 """
 
+OUT_OF_FOLD_RATES_SQL = f"""
+WITH {SPLIT},
+folded AS (
+    SELECT {_PAYMENT},
+           if(is_test, -1, 5 * (rank() OVER (side ORDER BY md5('42:' || transaction_id)) - 1)
+                           // count(*) OVER side)::INT AS fold
+    FROM split WINDOW side AS (PARTITION BY is_test, is_fraud)
+)
+SELECT *,
+       (SELECT avg(is_fraud) FROM folded
+        WHERE merchant_id = own.merchant_id AND fold NOT IN (-1, own.fold)) AS merchant_fraud_rate,
+       (SELECT avg(is_fraud) FROM folded
+        WHERE location = own.location AND fold NOT IN (-1, own.fold)) AS location_fraud_rate
+FROM folded AS own
+"""
+
+POINT_IN_TIME_RISK_SQL = f"""
+WITH {HISTORY},
+dated AS (SELECT *, transaction_date::DATE AS paid_on FROM history),
+known AS (
+    SELECT merchant_id, later.paid_on, count(*) AS n, sum(is_fraud)::BIGINT AS frauds
+    FROM (SELECT DISTINCT merchant_id, paid_on FROM dated) AS later JOIN dated USING (merchant_id)
+    WHERE dated.paid_on <= later.paid_on - 7
+    GROUP BY ALL
+)
+SELECT {_PAYMENT}, coalesce(n, 0) AS known_transactions, coalesce(frauds, 0) AS known_frauds,
+       frauds / n AS known_fraud_rate
+FROM dated LEFT JOIN known USING (merchant_id, paid_on)
+"""
+
 KEY_PROFILES_SQL = f"""
 WITH {SPLIT},
 keyed AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,15 @@ SCORE_LOG = _struct(
     is_fraud=T.IntegerType(),
 )
 EXPORT_LINES = _struct(file_name=T.StringType(), line_no=T.LongType(), line_text=T.StringType())
+FACTS = _struct(
+    TransactionID=T.LongType(),
+    DateKey=T.IntegerType(),
+    MerchantID=T.LongType(),
+    Location=T.StringType(),
+    TransactionType=T.StringType(),
+    Amount=T.DoubleType(),
+    IsFraud=T.IntegerType(),
+)
 
 # What CSV exports and the warehouse call the transaction columns.
 EXPORT_NAMES = {
@@ -48,23 +57,40 @@ EXPORT_NAMES = {
 }
 
 
-def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
+def as_struct(columns: T.StructType | str) -> T.StructType:
+    """A schema, given as such or as text like ``id bigint, name string``, that allows nulls."""
+    return T.StructType.fromDDL(columns) if isinstance(columns, str) else columns.toNullable()
+
+
+def conform(frame: DataFrame, schema: T.StructType, keep_extra: bool = False) -> DataFrame:
     """Select the columns of ``schema`` by name and cast them; NaN becomes null.
 
-    A transaction column may also go by its export name. Other columns are dropped.
+    A transaction column may also go by its export name. Other columns are dropped, unless
+    ``keep_extra`` lets them follow unchanged.
     """
-    present = set(frame.columns)
-    sources = {name: name if name in present else EXPORT_NAMES.get(name) for name in schema.names}
-    missing = [name for name, source in sources.items() if source not in present]
+    found = {field.name: field.dataType for field in frame.schema}
+    sources = {name: name if name in found else EXPORT_NAMES.get(name) for name in schema.names}
+    missing = [name for name, source in sources.items() if source not in found]
     if missing:
         raise MissingColumnsError(
-            f"missing required column(s) {', '.join(missing)}; found {', '.join(frame.columns)}"
+            f"missing required column(s) {', '.join(missing)}; found {', '.join(found)}"
         )
 
-    columns = []
-    for field in schema:
-        column = F.col(sources[field.name]).cast(field.dataType)
-        if field.dataType == T.DoubleType():
-            column = F.nanvl(column, F.lit(None).cast("double"))
-        columns.append(column.alias(field.name))
-    return frame.select(columns)
+    def bound(name: str, declared: T.DataType) -> Column | str:
+        source = sources[name]
+        if declared == T.DoubleType():
+            return F.nanvl(frame[source].cast(declared), F.lit(None)).alias(name)
+        if (source, found[source]) == (name, declared):
+            return name
+        return frame[source].cast(declared).alias(name)
+
+    extra = [name for name in found if keep_extra and name not in sources.values()]
+    return frame.select(*(bound(field.name, field.dataType) for field in schema), *extra)
+
+
+def columns_by_type(frame: DataFrame) -> tuple[list[str], list[str]]:
+    """The names of the numeric columns and of the text columns. Other types are in neither."""
+    return tuple(
+        [field.name for field in frame.schema if isinstance(field.dataType, family)]
+        for family in (T.NumericType, T.StringType)
+    )

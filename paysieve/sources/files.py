@@ -35,13 +35,14 @@ class Folder:
         statuses = self.file_system.listStatus(self.hadoop_path())
         return sorted(status.getPath().getName() for status in statuses)
 
-    def any_data_file(self) -> str | None:
-        """The name of some file at or below this path that Spark would read."""
-        files = self.file_system.listFiles(self.hadoop_path(), True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+    def any_file(self, suffixes: tuple[str, ...]) -> str | None:
+        """The name of the first file found at or below this path that has one of the suffixes."""
+        if self.exists():
+            files = self.file_system.listFiles(self.hadoop_path(), True)
+            while files.hasNext():
+                name = files.next().getPath().getName()
+                if name.endswith(suffixes):
+                    return name
         return None
 
     def read_text(self, name: str) -> str:

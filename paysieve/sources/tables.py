@@ -56,6 +56,6 @@ def small_table(
     spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
 ) -> DataFrame:
     """A table of model-sized results. Going through Arrow spares it the Python workers."""
-    declared = StructType.fromDDL(columns) if isinstance(columns, str) else columns.toNullable()
+    declared = schema.as_struct(columns)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -106,15 +106,13 @@ class VersionedTables:
         ``compact``, a shuffle gives a small partition one file and spreads a large one over tasks.
         """
         folder = self._log.new_subfolder(table)
-        path = f"{self._log.root}/{folder}"
         placed = rows.withColumn(_PARTITION, partition)
         if compact:
             placed = placed.hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(path)
+        placed.write.partitionBy(_PARTITION).parquet(f"{self._log.root}/{folder}")
         written = {
             name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"
-            for name in Folder(self.spark, path).names()
-            if name.startswith(f"{_PARTITION}=")
+            for name in self._partition_folders(folder)
         }
         return TableChange(table, rows.schema.toNullable(), replaced, written)
 
@@ -130,6 +128,25 @@ class VersionedTables:
         batch_id = self.last_batch if batch_id is None else batch_id
         self._log.commit({"batch_id": batch_id, "tables": tables})
 
+    def superseded_folders(self) -> list[str]:
+        """Partition folders that the newest version does not use, for a retention job to remove.
+
+        Call it while no job writes here, or it also lists what that job is about to commit.
+        """
+        root = self._log.root
+        used = {folder for table in self._tables for folder in self.partitions(table).values()}
+        written = (
+            f"{table}/{version}/{name}"
+            for table in self._tables
+            for version in Folder(self.spark, f"{root}/{table}").names()
+            for name in self._partition_folders(f"{table}/{version}")
+        )
+        return [f"{root}/{folder}" for folder in written if folder not in used]
+
+    def _partition_folders(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self._log.root}/{folder}").names()
+        return [name for name in names if name.startswith(f"{_PARTITION}=")]
+
     @property
     def _tables(self) -> dict[str, dict]:
         return self._log.manifest.get("tables", {})

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from paysieve.operators.upserts import StoredCounts
+from paysieve.schema import as_struct
 from paysieve.sources.files import Folder
 from paysieve.sources.tables import small_table
 from paysieve.sources.versions import VersionedTables
@@ -19,8 +20,8 @@ from paysieve.workspace import Staging
 BATCH_BYTES_SETTING = "spark.paysieve.maxBytesPerBatch"
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-# Applied to a starting query unless the session sets them. RocksDB keeps state on disk rather than
-# on the heap, and the change log spares each batch the upload of a snapshot.
+# RocksDB keeps state on disk rather than on the heap, and the change log spares each batch the
+# upload of a snapshot.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,16 +71,26 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress/{name}")
     with _STARTING:
-        unset = [key for key in _STATE_SETTINGS if key not in spark.conf.getAll]
+        defaults = _query_settings(spark)
+        unset = defaults.keys() - spark.conf.getAll.keys()
         try:
             for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
+                spark.conf.set(key, defaults[key])
             return writer.start()
         finally:
             for key in unset:
                 spark.conf.unset(key)
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query starts with, unless the session sets it."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition has a state store of its own, and Spark's 200 would swamp one machine.
+        return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return _STATE_SETTINGS
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -110,9 +121,11 @@ def append_batch(
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def read_appended(spark: SparkSession, folder: str, name: str, columns: str) -> DataFrame:
+def read_appended(
+    spark: SparkSession, folder: str, name: str, columns: StructType | str
+) -> DataFrame:
     """The given columns of all batches of a table; no rows before the first batch."""
-    schema = StructType.fromDDL(columns)
+    schema = as_struct(columns)
     if not Folder(spark, folder).exists(name):
         return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{folder}/{name}").select(schema.names)

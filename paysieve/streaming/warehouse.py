@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve import schema
+from paysieve.functions import dates
 from paysieve.operators import star_schema
-from paysieve.operators.reshaping import melt_as_text
-from paysieve.operators.upserts import StoredCounts, StoredFacts, hash_bucket, signed_count
+from paysieve.operators.cleaning import latest_deliveries
+from paysieve.operators.lookups import Lookup
+from paysieve.operators.reshaping import melt_as_text, stack
+from paysieve.operators.upserts import StoredCounts, hash_bucket, signed_count
+from paysieve.session import run_together
 from paysieve.sources.tables import FEED_TABLE
-from paysieve.sources.versions import VersionedTables
+from paysieve.sources.versions import TableChange, VersionedTables
 from paysieve.streaming import runtime
-from paysieve.workspace import output_folder
+from paysieve.workspace import Staging, output_folder
 
 __all__ = ["stream_fact_append", "stream_olap_summaries"]
 
-_FACT = """TransactionID bigint, DateKey int, MerchantID bigint, Location string,
-    TransactionType string, Amount double, IsFraud int"""
+COUNTED_VERSIONS = "counted_versions"
+_BATCHES_PER_FOLD = 64
 
 
 def stream_fact_append(
@@ -28,7 +32,7 @@ def stream_fact_append(
     folder = output_folder(spark, output_dir, "stream_fact_append")
     feed = runtime.stream_table(spark, data_dir, FEED_TABLE, schema.FEED)
     runtime.finish(start_fact_append(feed, folder))
-    return runtime.read_appended(spark, folder, star_schema.FACT_TABLE, _FACT)
+    return runtime.read_appended(spark, folder, star_schema.FACT_TABLE, schema.FACTS)
 
 
 def start_fact_append(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -42,15 +46,19 @@ def start_fact_append(feed: DataFrame, folder: str, every: str | None = None) ->
 
 
 def _count_dimensions(changes: DataFrame) -> DataFrame:
-    keys = {dimension: F.col(key) for dimension, (_, key) in star_schema.SUMMARIES.items()}
-    dated = changes.withColumn("YearMonth", star_schema.fact_month())
+    keys = {
+        "month": dates.year_month("transaction_date"),
+        "merchant": F.col("merchant_id"),
+        "location": F.col("location"),
+        "type": F.col("transaction_type"),
+    }
     return (
-        melt_as_text(dated, ["Sign", "IsFraud"], keys, "dimension", "dim_value")
+        melt_as_text(changes, ["Sign", "is_fraud"], keys, "dimension", "dim_value")
         .where(F.col("dim_value").isNotNull())
         .groupBy("dimension", "dim_value")
         .agg(
             signed_count().alias("transaction_count"),
-            signed_count(F.col("IsFraud") == 1).alias("fraud_count"),
+            signed_count(F.col("is_fraud") == 1).alias("fraud_count"),
         )
     )
 
@@ -78,13 +86,37 @@ def stream_olap_summaries(
 def start_olap_summaries(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """A newer version of a payment takes back what the older one added.
 
-    The stored facts are the state that tells what to take back. Merging a batch into them twice
-    changes nothing, so a replay needs no further guard.
+    What to take back is looked up in a log of the versions that were ever counted. A batch only
+    appends to it, in the same commit as the summaries, so its writes do not grow with the past.
     """
-    facts = StoredFacts(feed.sparkSession, folder, [SUMMARIES])
-    facts.create_empty(feed)
-
-    def merge(deliveries: DataFrame, _: int) -> None:
-        facts.merge(deliveries)
-
-    return runtime.start_batches(feed, merge, folder, SUMMARIES.name, every)
+    spark = feed.sparkSession
+    tables = VersionedTables(spark, folder)
+    tables.declare(COUNTED_VERSIONS, feed.schema)
+    SUMMARIES.declare(tables, feed.withColumn("Sign", F.lit(1)))
+
+    def apply(deliveries: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.last_batch:
+            return
+        with Staging(spark) as staging:
+            incoming = staging.table(latest_deliveries(deliveries))
+            ids = Lookup.measure(incoming.select("transaction_id"), ["transaction_id"])
+            known = ids.join(tables.read(COUNTED_VERSIONS), "semi")
+            before = staging.table(latest_deliveries(known))
+            after = latest_deliveries(before.unionByName(incoming))
+            written = run_together(
+                spark,
+                lambda: _log_versions(tables, after, batch_id),
+                lambda: SUMMARIES.add(tables, stack({1: after, -1: before}, "Sign")),
+            )
+            tables.commit(*written, batch_id=batch_id)
+
+    return runtime.start_batches(feed, apply, folder, SUMMARIES.name, every)
+
+
+def _log_versions(tables: VersionedTables, versions: DataFrame, batch_id: int) -> TableChange:
+    """Add a batch's versions to the log. A long log is cut down to the latest ones meanwhile."""
+    folded = set(tables.partitions(COUNTED_VERSIONS))
+    if len(folded) < _BATCHES_PER_FOLD:
+        return tables.write(COUNTED_VERSIONS, versions, F.lit(batch_id))
+    latest = latest_deliveries(tables.read(COUNTED_VERSIONS).unionByName(versions))
+    return tables.write(COUNTED_VERSIONS, latest, F.lit(batch_id), replaced=folded)

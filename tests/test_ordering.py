@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paysieve.operators.ordering import SLICE, ordered_slices, running_totals, with_row_index
+from paysieve.operators.permutation import INTACT, shuffled_variants
 from paysieve.operators.quantiles import exact_quantiles, grouped_quantiles
 from paysieve.sources.tables import small_table
 from tests.comparison import assert_same_rows
@@ -48,6 +49,19 @@ def test_row_index_follows_the_order_without_gaps(strained):
     assert {word: place for word, place in numbered} == {w: i for i, w in enumerate(sorted(words))}
 
 
+def test_each_variant_permutes_one_column_and_keeps_the_others(strained):
+    rows = strained.range(500).selectExpr("id", "id AS a", "if(id < 100, NULL, id) AS b")
+    variants = shuffled_variants(rows, ["a", "b"], seed=1).toPandas().fillna(-1).sort_values("id")
+    intact = variants[variants.variant == INTACT]
+
+    assert intact.a.tolist() == list(range(500))
+    for shuffled, kept in (("a", "b"), ("b", "a")):
+        variant = variants[variants.variant == shuffled]
+        assert variant[kept].tolist() == intact[kept].tolist()
+        assert sorted(variant[shuffled]) == sorted(intact[shuffled])
+        assert abs(np.corrcoef(variant[shuffled], intact[shuffled])[0, 1]) < 0.15
+
+
 def test_exact_quantiles_of_awkward_distributions(spark):
     draw = np.random.default_rng(0)
     columns = {

@@ -111,6 +111,7 @@ def test_a_commit_replaces_drops_and_keeps_partitions(spark, tmp_path):
     reopened = VersionedTables(spark, str(tmp_path))
     assert sorted(reopened.read("t").collect()) == [("a", 10), ("c", 3), ("d", 4)]
     assert reopened.partitions("t")["c"] == untouched and reopened.last_batch == 7
+    assert [folder[-1] for folder in reopened.superseded_folders()] == ["a", "b"]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):

@@ -10,6 +10,7 @@ import pytest
 from paysieve import schema
 from paysieve.plans import ingest_sql
 from paysieve.sources.tables import FEED_TABLE
+from paysieve.sources.versions import VersionedTables
 from paysieve.streaming import final_results_sql, ingest, monitoring, runtime, scoring, warehouse
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -76,6 +77,17 @@ def test_deliveries_that_are_not_on_time_are_set_aside_with_their_reason(spark,
     assert_same_rows(set_aside.select("delivery_id", "reason").collect(), rows_of(expected))
 
 
+def test_summaries_stay_right_when_the_version_log_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "_BATCHES_PER_FOLD", 1)
+    data, output, feed = tmp_path / "data", str(tmp_path / "output"), made_up.odd_feed()
+    for start in range(3):
+        made_up.write_tables(data, transaction_feed=feed[start::3])
+        summaries = warehouse.stream_olap_summaries(spark, str(data), output)
+
+    assert_matches_sql(summaries.toArrow(), final_results_sql.LIVE_SUMMARIES_SQL, str(data))
+    assert list(VersionedTables(spark, output).partitions(warehouse.COUNTED_VERSIONS)) == ["2"]
+
+
 def test_export_files_load_once_across_a_stop(spark, tmp_path, odd_dir):
     landing, output = tmp_path / "landing", tmp_path / "output"
     exports = list(made_up.odd_exports().items())
