@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -46,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
                 )
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="store the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 
@@ -56,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
 
+    logging.basicConfig(format="paysieve: %(message)s")
+    logging.getLogger("paysieve").setLevel(logging.INFO)
     spark = get_session()
     try:
         result = job(spark, **options)

@@ -1,8 +1,8 @@
 """What the training rows say about each merchant, location and transaction type.
 
 The statistics stay tables and reach other rows by joins, since merchants grow with the data. A
-training row's own label is part of the rates it is given, which flatters those features in training;
-``permutation_importance`` shows what they are worth on unseen rows.
+training row's own label is part of the rates it is given, which flatters those features in
+training; ``permutation_importance`` shows what they are worth on unseen rows.
 """
 
 from __future__ import annotations

@@ -87,9 +87,10 @@ class Preprocessor:
     """Turns columns into one ``features`` vector, in one of two ways.
 
     By default numbers are filled and standardised, a null category becomes the most frequent one,
-    and categories are one-hot encoded in code point order; an unseen one sets no slot. With ``raw``,
-    which suits boosted trees, numbers are only filled, a null category becomes 'Missing', and each
-    category column is a single unordered feature. A number that training never saw is 0 either way.
+    and categories are one-hot encoded in code point order; an unseen one sets no slot. With
+    ``raw``, which suits boosted trees, numbers are only filled, a null category becomes 'Missing',
+    and each category column is a single unordered feature. Either way, a numeric column that had
+    no training value gives 0.
     """
 
     numeric: Sequence[NumericColumn]

@@ -133,7 +133,7 @@ def roc_auc_interval(curve: DataFrame, by: Sequence[str], level: float) -> DataF
     def mean(value: Column, rows: Column) -> Column:
         return F.try_divide(F.sum(value * rows), F.sum(rows))
 
-    def variance_of_mean(share: Column, rows: Column) -> Column:
+    def mean_variance(share: Column, rows: Column) -> Column:
         spread = F.abs(mean(share * share, rows) - F.pow(mean(share, rows), 2))
         return F.try_divide(spread, F.sum(rows) - 1)
 
@@ -141,7 +141,7 @@ def roc_auc_interval(curve: DataFrame, by: Sequence[str], level: float) -> DataF
         edge = F.col("roc_auc") + errors * F.col("standard_error")
         return F.when(edge < 0, 0.0).when(edge > 1, 1.0).otherwise(edge)
 
-    variance = variance_of_mean(fraud_share, frauds) + variance_of_mean(legitimate_share, legitimate)
+    variance = mean_variance(fraud_share, frauds) + mean_variance(legitimate_share, legitimate)
     reach = NormalDist().inv_cdf((1 + level) / 2)
     return (
         curve.groupBy(*by)

@@ -18,6 +18,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # A hot key is cut into pieces of at most a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+_ROW_OVERHEAD_BYTES = 32
+_KEY_HASH, _BYTES_PER_HASH = "_key_hash", _ROW_OVERHEAD_BYTES + 8
 
 
 @dataclass(frozen=True)
@@ -43,29 +45,34 @@ class Lookup:
         return cls(stored, keys, stored.agg(size_in_memory(stored)).first()[0])
 
     def join(
-        self, rows: DataFrame, how: str = "left", spread_like: DataFrame | None = None
+        self, rows: DataFrame, how: str = "left", *, source: DataFrame | None = None
     ) -> DataFrame:
         """Join with ``rows`` on the left; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-        Finding hot keys takes a pass over ``rows``. When they are costly to compute, pass a cheaper
-        table whose keys are spread much the same as ``spread_like``.
+        A large table takes a pass over the keys of ``rows``. When those are costly to compute, pass
+        as ``source`` a cheaper table that has all their keys in much the same proportions.
         """
         if self.size_bytes <= broadcast_limit(self.table.sparkSession):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        return self._salted_join(rows, how, rows if spread_like is None else spread_like)
-
-    def _salted_join(self, rows: DataFrame, how: str, spread_like: DataFrame) -> DataFrame:
-        hot = F.broadcast(hot_keys(spread_like, self.keys))
-
-        def with_pieces(side: DataFrame) -> DataFrame:
-            hashed = side.withColumn("_key_hash", F.xxhash64(*self.keys))
-            return hashed.join(hot, "_key_hash", "left").fillna({"_pieces": 1})
-
+        return self._salted_join(rows, how, rows if source is None else source)
+
+    def _salted_join(self, rows: DataFrame, how: str, source: DataFrame) -> DataFrame:
+        key_hash = F.xxhash64(*self.keys).alias(_KEY_HASH)
+        left, right = rows.select("*", key_hash), self.table.select("*", key_hash)
+        key_count, hot = key_spread(source, self.keys)
+        if key_count * _BYTES_PER_HASH <= broadcast_limit(self.table.sparkSession):
+            # A small batch needs only a sliver of the table, so the rest is not shuffled.
+            right = right.join(F.broadcast(source.select(key_hash).distinct()), _KEY_HASH, "semi")
+
+        left, right = (
+            side.join(F.broadcast(hot), _KEY_HASH, "left").fillna({"_pieces": 1})
+            for side in (left, right)
+        )
         # The salt comes from the row's own values, so a task that runs again makes the same choice.
         own_piece = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))
         every_piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1))
-        left = with_pieces(rows).select(*rows.columns, own_piece.alias("_salt"))
-        right = with_pieces(self.table).select(*self.table.columns, every_piece.alias("_salt"))
+        left = left.select(*rows.columns, own_piece.alias("_salt"))
+        right = right.select(*self.table.columns, every_piece.alias("_salt"))
         return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
@@ -75,7 +82,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def size_in_memory(frame: DataFrame) -> Column:
     """Aggregate: about how many bytes the rows of ``frame`` take in a hash table."""
-    row = F.lit(32 + 8 * len(frame.columns)).cast("long")
+    row = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(frame.columns)).cast("long")
     for field in frame.schema:
         if isinstance(field.dataType, T.StringType):
             row += F.coalesce(F.octet_length(field.name) + 8, F.lit(0))
@@ -84,15 +91,18 @@ def size_in_memory(frame: DataFrame) -> Column:
     return F.coalesce(F.sum(row), F.lit(0))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of each key that needs more than one piece, and how many it needs.
+def key_spread(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame]:
+    """The number of different keys, and the hashes of those that need several ``_pieces``.
 
-    Each of them holds more than one piece's share of all rows, so there are fewer of them than
+    Each of these holds more than one piece's share of all rows, so there are fewer of them than
     pieces: a number that the session's settings fix, not the data.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    all_rows = counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(F.col("count") / all_rows * (_PIECES_PER_PARTITION * shuffle_partitions(spark)))
-    hot = counts.select("_key_hash", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
-    return small_table(spark, hot.collect(), "_key_hash bigint, _pieces bigint")
+    counts = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = F.ceil(share * (_PIECES_PER_PARTITION * shuffle_partitions(spark)))
+
+    if_hot = F.when(F.col("_pieces") > 1, F.struct(_KEY_HASH, "_pieces"))
+    summary = counts.withColumn("_pieces", pieces).agg(F.count("*"), F.collect_list(if_hot))
+    key_count, hot = summary.first()
+    return key_count, small_table(spark, hot, f"{_KEY_HASH} bigint, _pieces bigint")

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.sources.tables import small_table
+
 
 def melt_as_text(
     rows: DataFrame, keep: list[str], values: Mapping[str, Column], name: str, value: str
 ) -> DataFrame:
     """One row for each input row and entry of ``values``, with the entry's name and its text."""
-    texts = rows.select(*keep, *(column.cast("string").alias(key) for key, column in values.items()))
-    return texts.unpivot(keep, list(values), name, value)
+    texts = (column.cast("string").alias(key) for key, column in values.items())
+    return rows.select(*keep, *texts).unpivot(keep, list(values), name, value)
 
 
 def with_overall_scope(rows: DataFrame, key: str, scope: str) -> DataFrame:
@@ -30,3 +32,25 @@ def stack(tables: Mapping[object, DataFrame], name: str) -> DataFrame:
     """The union of like tables, with each one's key in the column ``name``."""
     tagged = (table.withColumn(name, F.lit(key)) for key, table in tables.items())
     return reduce(DataFrame.unionByName, tagged)
+
+
+def table_sizes(tables: Mapping[str, DataFrame], summed: Collection[str] = ()) -> DataFrame:
+    """One row for each table, even an empty one: ``table_name``, ``row_count`` and ``total``.
+
+    ``total`` adds up whichever of the ``summed`` columns a table has, and is null if it has none.
+    """
+    measures = {
+        name: next((column for column in table.columns if column in summed), None)
+        for name, table in tables.items()
+    }
+    rows = {
+        name: table.selectExpr("1L AS row_count", f"bigint({measures[name] or 'NULL'}) AS total")
+        for name, table in tables.items()
+    }
+    stacked = stack(rows, "table_name")
+    zeros = [(0, 0 if measure else None, name) for name, measure in measures.items()]
+    return (
+        stacked.unionByName(small_table(stacked.sparkSession, zeros, stacked.schema))
+        .groupBy("table_name")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
+    )

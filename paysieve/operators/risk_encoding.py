@@ -31,7 +31,7 @@ def with_out_of_fold_rate(rows: DataFrame, key: str, name: str, source: DataFram
 
     rate = F.try_divide(elsewhere("fraud_count"), elsewhere("transaction_count"))
     rates = stage(totals.select(key, "fold", rate.alias(name)))
-    return Lookup.measure(rates, [key, "fold"]).join(rows, spread_like=source)
+    return Lookup.measure(rates, [key, "fold"]).join(rows, source=source)
 
 
 def with_earlier_counts(rows: DataFrame, key: str, delay_days: int) -> DataFrame:

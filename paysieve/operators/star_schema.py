@@ -119,7 +119,8 @@ def warehouse_tables(fact: DataFrame) -> dict[str, DataFrame]:
     days = totals["DateKey"].withColumn("YearMonth", fact_month())
     totals["YearMonth"] = fraud_summary(days, "YearMonth")
     summaries = {
-        table: _known(totals[key], key).select(key, "FraudCount") for table, key in SUMMARIES.values()
+        table: _known(totals[key], key).select(key, "FraudCount")
+        for table, key in SUMMARIES.values()
     }
     return {
         FACT_TABLE: fact,

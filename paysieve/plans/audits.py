@@ -11,6 +11,7 @@ from paysieve.operators.reshaping import melt_as_text, stack
 from paysieve.plans.warehouse import build_warehouse
 from paysieve.schema import FACTS
 from paysieve.sources.csv_tables import read_csv
+from paysieve.sources.publishing import published_folder
 from paysieve.sources.tables import read_history
 from paysieve.workspace import checkpoint, output_folder
 
@@ -22,13 +23,15 @@ def warehouse_integrity_check(
 ) -> DataFrame:
     """Check that each published dimension and summary agrees with the published fact table.
 
-    The nine CSV tables are replaced one by one, so a stopped run can leave old and new side by
-    side. ``missing_rows`` should be in a table and are not; ``unexpected_rows`` are the reverse. A
-    wrong figure counts as one of each. Without ``warehouse_dir``, a new warehouse is checked.
+    Use it on a copy that was shipped elsewhere or edited. ``missing_rows`` should be in a table and
+    are not; ``unexpected_rows`` are the reverse. A wrong figure counts as one of each.
+    ``warehouse_dir`` holds the nine CSV tables; without it, a new warehouse is built and checked.
     """
-    folder = output_folder(spark, warehouse_dir, "warehouse_integrity_check")
-    if not warehouse_dir:
-        build_warehouse(spark, data_dir, folder)
+    folder = warehouse_dir
+    if not folder:
+        output_dir = output_folder(spark, None, "output")
+        build_warehouse(spark, data_dir, output_dir)
+        folder = published_folder(spark, output_dir, "build_warehouse")
 
     fact = read_csv(spark, folder, star_schema.FACT_TABLE, FACTS)
     differences = {

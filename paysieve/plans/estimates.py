@@ -31,7 +31,7 @@ _LOG2_REGISTERS = 14
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50th, 90th and 99th percentile of the amounts, overall and per location, to 0.1% in rank."""
+    """The amounts' 50th, 90th and 99th percentile, overall and per location, to 0.1% in rank."""
     priced = read_history(spark, data_dir).where(F.col("amount").isNotNull())
     wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("amount", list(wanted.values()), _QUANTILE_ACCURACY)
@@ -80,7 +80,8 @@ def approx_top_fraud_merchants(
     frauds = read_history(spark, data_dir).where((F.col("is_fraud") == 1) & merchant.isNotNull())
     (candidates,) = frauds.freqItems(["merchant_id"], min_share / 2).first()
 
-    counts = frauds.groupBy(F.when(merchant.isin(candidates), merchant).alias("merchant_id")).count()
+    candidate_or_null = F.when(merchant.isin(candidates), merchant).alias("merchant_id")
+    counts = frauds.groupBy(candidate_or_null).count()
     together = counts.agg(
         F.collect_list(F.struct(merchant, F.col("count").alias("fraud_estimate"))).alias("counts"),
         F.sum("count").alias("total_frauds"),

@@ -20,7 +20,9 @@ FROM merged WHERE merchant_id IS NOT NULL GROUP BY merchant_id
 
 RESTATED_MONTHS_SQL = f"""
 WITH {_MERGED},
-sides AS (SELECT false AS later, * FROM history UNION ALL BY NAME SELECT true AS later, * FROM merged)
+sides AS (
+    SELECT false AS later, * FROM history UNION ALL BY NAME SELECT true AS later, * FROM merged
+)
 SELECT strftime(transaction_date, '%Y-%m') AS YearMonth,
        count(*) FILTER (NOT later) AS TransactionsBefore,
        count(*) FILTER (later) AS TransactionsAfter,

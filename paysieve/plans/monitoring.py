@@ -17,8 +17,9 @@ from paysieve.operators.cleaning import latest_scores
 from paysieve.operators.lookups import Lookup
 from paysieve.operators.ordering import running_totals, top_per_group
 from paysieve.sources.csv_tables import publish_csv
+from paysieve.sources.publishing import publishing
 from paysieve.sources.tables import read_history, read_score_log
-from paysieve.workspace import output_folder, stage
+from paysieve.workspace import stage
 
 __all__ = [
     "calibrate_scores",
@@ -41,8 +42,8 @@ _MODEL = ["model_name"]
 def evaluate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune each model's threshold for F1, and publish the models' metrics in one table."""
     measured = curves.evaluate(_judged_calls(spark, data_dir), _MODEL)
-    folder = output_folder(spark, output_dir, "evaluate_scores")
-    return publish_csv(measured.select(*_MODEL, *curves.METRIC_COLUMNS), folder, "model_metrics")
+    with publishing(spark, output_dir, "evaluate_scores") as folder:
+        return publish_csv(measured.drop("scored_rows", "frauds"), folder, "model_metrics")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def metrics_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     log = curves.judged(read_score_log(spark, data_dir))
     places = read_history(spark, data_dir).select("transaction_id", "location").dropna().distinct()
     placed = Lookup.measure(stage(places), ["transaction_id"]).join(
-        log.drop("scored_at").distinct(), "inner", spread_like=log
+        log.drop("scored_at").distinct(), "inner", source=log
     )
     return curves.evaluate(placed, [*_MODEL, "location"], DEFAULT_THRESHOLD).select(
         *_MODEL, "location", "scored_rows", "frauds", "precision", "recall", "roc_auc"

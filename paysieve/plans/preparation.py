@@ -16,8 +16,9 @@ from paysieve.models.weights import ClassCounts, counts_by
 from paysieve.operators import risk_encoding
 from paysieve.operators.splitting import stratified_fold
 from paysieve.schema import TRANSACTION_COLUMNS
+from paysieve.sources.publishing import publishing
 from paysieve.sources.tables import publish_parquet, read_distinct_history, read_feed, small_table
-from paysieve.workspace import Staging, output_folder, stage
+from paysieve.workspace import Staging, stage
 
 __all__ = [
     "apply_saved_preprocessor",
@@ -36,12 +37,14 @@ __all__ = [
 _ROW_IDENTITY = ("transaction_id", "is_fraud", "is_test")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split each label 80/20, repeatably, and store the sides as ``set=train`` and ``set=test``."""
     marked = HoldOut.of(read_distinct_history(spark, data_dir)).marked_rows
     sets = marked.withColumn("set", F.when(F.col("is_test"), "test").otherwise("train"))
-    folder = output_folder(spark, output_dir, "stratified_split")
-    return publish_parquet(sets, folder, "split", "set").drop("set")
+    with publishing(spark, output_dir, "stratified_split") as folder:
+        return publish_parquet(sets, folder, "split", "set").drop("set")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +98,9 @@ def point_in_time_risk(spark: SparkSession, data_dir: str, delay_days: int = 7)
 
 def key_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the training statistics of each merchant, location and type."""
-    folder = output_folder(spark, output_dir, "key_profiles")
-    KeyProfiles.fit(HoldOut.of(read_distinct_history(spark, data_dir)).train_rows).save(folder)
+    profiles = KeyProfiles.fit(HoldOut.of(read_distinct_history(spark, data_dir)).train_rows)
+    with publishing(spark, output_dir, "key_profiles") as folder:
+        profiles.save(folder)
     return KeyProfiles.load(spark, folder).listing()
 
 
@@ -112,14 +116,15 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     With ``output_dir``, the vectors themselves are stored there too.
     """
     rows, preprocessor, _ = _fit_on_split(spark, data_dir, features.STANDARD)
-    slots = {"type_slot": "transaction_type", "location_slot": "location", "month_slot": "year_month"}
+    slots = dict(zip(("type_slot", "location_slot", "month_slot"), features.STANDARD.categorical))
     vectors = preprocessor.transform(rows).select(
         *_ROW_IDENTITY,
         FEATURES,
         *(preprocessor.slot_of(column).alias(name) for name, column in slots.items()),
     )
     if output_dir:
-        vectors = publish_parquet(vectors, output_dir, "feature_matrix")
+        with publishing(spark, output_dir, "feature_matrix") as folder:
+            vectors = publish_parquet(vectors, folder, "vectors")
 
     numeric = features.STANDARD.numeric
     slicer = VectorSlicer(inputCol=FEATURES, outputCol="numbers", indices=[*range(len(numeric))])
@@ -158,11 +163,12 @@ def apply_saved_preprocessor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit a preprocessor on the history, save it, and apply the reloaded copy to the deliveries."""
-    folder = output_folder(spark, output_dir, "apply_saved_preprocessor")
     numeric, categorical = ["amount"], ["transaction_type", "location"]
+    history = read_distinct_history(spark, data_dir).select(numeric + categorical)
     with Staging(spark) as staging:
-        history = staging.table(read_distinct_history(spark, data_dir).select(numeric + categorical))
-        Preprocessor.fit(history, numeric, categorical).save(folder)
+        fitted = Preprocessor.fit(staging.table(history), numeric, categorical)
+    with publishing(spark, output_dir, "apply_saved_preprocessor") as folder:
+        fitted.save(folder)
 
     saved = Preprocessor.load(spark, folder)
     return saved.with_indices(read_feed(spark, data_dir)).select(

@@ -80,7 +80,8 @@ def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*fraud_counts())
     )
     # The window runs over daily totals, so even the busiest location has one row a day.
-    week = Window.partitionBy("location").orderBy(F.unix_date("transaction_day")).rangeBetween(-6, 0)
+    by_day = Window.partitionBy("location").orderBy(F.unix_date("transaction_day"))
+    week = by_day.rangeBetween(-6, Window.currentRow)
     rate = F.sum("fraud_count").over(week) / F.sum("transaction_count").over(week)
     return daily.withColumn("fraud_rate_7d", rate)
 

@@ -53,7 +53,8 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self.file_system.create(self.hadoop_path(name), True)
+        """Write a new file as UTF-8. It is an error if the name is taken."""
+        stream = self.file_system.create(self.hadoop_path(name), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
@@ -61,8 +62,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole or not at all. False if the name is taken."""
-        draft = f".draft-{uuid.uuid4().hex}"
+        draft = self.draft_name()
         self.write_text(draft, text)
+        return self.reveal(draft, name)
+
+    @staticmethod
+    def draft_name() -> str:
+        """An unused name that Spark's readers skip."""
+        return f".draft-{uuid.uuid4().hex}"
+
+    def reveal(self, draft: str, name: str) -> bool:
+        """Give a finished draft its real name. False if the name is taken."""
         return not self.exists(name) and self.file_system.rename(
             self.hadoop_path(draft), self.hadoop_path(name)
         )

@@ -46,9 +46,9 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
 
 
 def publish_parquet(frame: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write the table ``name`` in ``folder`` in place of an earlier one, and read it back."""
+    """Write the new table ``name`` in ``folder``, and read it back."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 

@@ -55,7 +55,8 @@ def start_csv_ingest(
             lines = number_lines(scanned, staging.table)
             judged = judge_lines(lines, staging.table)
             runtime.append_batch(judged, folder, LINES_TABLE, batch_id, ["verdict"])
-            runtime.append_batch(lines.select("file_name").distinct(), folder, FILES_TABLE, batch_id)
+            files = lines.select("file_name").distinct()
+            runtime.append_batch(files, folder, FILES_TABLE, batch_id)
 
     stream = scan_text(spark, runtime.file_stream(spark), landing_dir, pattern)
     return runtime.start_batches(stream, load, folder, LINES_TABLE, every)

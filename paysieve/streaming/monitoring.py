@@ -36,7 +36,10 @@ def _count_calls(calls: DataFrame) -> DataFrame:
 
 
 HOURLY_VOLUME = StoredCounts(
-    "hourly_volume", ["hour_start", "location"], _count_hours, lambda: dates.year_month("hour_start")
+    "hourly_volume",
+    ["hour_start", "location"],
+    _count_hours,
+    lambda: dates.year_month("hour_start"),
 )
 DAILY_METRICS = StoredCounts(
     "daily_metrics", ["model_name", "score_date"], _count_calls, lambda: F.year("score_date")
@@ -46,7 +49,7 @@ DAILY_METRICS = StoredCounts(
 def stream_hourly_volume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count payments and frauds per hour and location, setting late and misdated deliveries aside."""
+    """Count payments and frauds per hour and location; set late and misdated deliveries aside."""
     folder = output_folder(spark, output_dir, "stream_hourly_volume")
     feed = runtime.stream_table(spark, data_dir, FEED_TABLE, schema.FEED)
     runtime.finish(start_hourly_volume(feed, folder), start_setting_aside(feed, folder))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from paysieve.errors import ConcurrentCommitError
 from paysieve.operators.upserts import StoredCounts
 from paysieve.schema import as_struct
 from paysieve.sources.files import Folder
@@ -116,9 +117,16 @@ def finish(*queries: StreamingQuery) -> None:
 def append_batch(
     rows: DataFrame, folder: str, name: str, batch_id: int, partition_by: Sequence[str] = ()
 ) -> None:
-    """Add a batch to a table as its own partition, so that a replay replaces its first attempt."""
-    path = f"{folder}/{name}/batch_id={batch_id}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Add a batch to a table as a partition of its own, which appears whole and only once."""
+    table, partition = Folder(rows.sparkSession, f"{folder}/{name}"), f"batch_id={batch_id}"
+    if table.exists(partition):
+        # A replayed batch must still be run through, or Spark does not save its state.
+        rows.write.format("noop").mode("append").save()
+        return
+    draft = table.draft_name()
+    rows.write.partitionBy(*partition_by).parquet(f"{table.path}/{draft}")
+    if not table.reveal(draft, partition):
+        raise ConcurrentCommitError(f"another query wrote {table.path}/{partition}")
 
 
 def read_appended(
@@ -134,7 +142,7 @@ def read_appended(
 def start_counting(
     stream: DataFrame, counts: StoredCounts, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Start adding a stream's rows to stored counts, which are committed with the batch's number."""
+    """Start adding a stream's rows to stored counts, committed with each batch's number."""
     spark = stream.sparkSession
     tables = VersionedTables(spark, folder)
     counts.declare(tables, stream)

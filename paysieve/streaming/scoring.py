@@ -20,8 +20,8 @@ from paysieve.models.learners import Learner
 from paysieve.models.training import train
 from paysieve.operators.cleaning import with_derived_columns
 from paysieve.plans.serving import SERVING_LOGISTIC, load_or_train
+from paysieve.sources.publishing import published_folder, publishing
 from paysieve.sources.tables import FEED_TABLE, read_distinct_history
-from paysieve.sources.versions import VersionLog
 from paysieve.streaming import runtime
 from paysieve.workspace import Staging, output_folder
 
@@ -42,12 +42,10 @@ def stream_risk_features(
     The first run stores the history's statistics, and later runs keep using those.
     """
     folder = output_folder(spark, output_dir, "stream_risk_features")
-    log = VersionLog(spark, f"{folder}/statistics")
-    if not log.version:
-        subfolder = log.new_subfolder("profiles")
-        KeyProfiles.fit(read_distinct_history(spark, data_dir)).save(f"{log.root}/{subfolder}")
-        log.commit({"path": subfolder})
-    profiles = KeyProfiles.load(spark, f"{log.root}/{log.manifest['path']}")
+    if not published_folder(spark, folder, "statistics"):
+        with publishing(spark, folder, "statistics") as new_folder:
+            KeyProfiles.fit(read_distinct_history(spark, data_dir)).save(new_folder)
+    profiles = KeyProfiles.load(spark, published_folder(spark, folder, "statistics"))
 
     feed = runtime.stream_table(spark, data_dir, FEED_TABLE, schema.FEED)
     runtime.finish(start_risk_features(feed, profiles, folder))

@@ -6,6 +6,7 @@ outlives any executor, which a cache or a local checkpoint does not.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.errors import NoSharedFolderError
 from paysieve.sources.files import Folder
 
+_LOG = logging.getLogger(__name__)
 _SET_UP = threading.Lock()
 
 
@@ -35,9 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """Where ``job`` publishes: the caller's folder, or else a new one in the shared folder."""
-    return str(output_dir).rstrip("/") if output_dir else _new_path(spark, job)
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """Where a job's output goes: the caller's folder, or else a new one in the shared folder."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    folder = _new_path(spark, purpose)
+    _LOG.info("no output folder was given; using %s", folder)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from paysieve.operators.lookups import BROADCAST_LIMIT_SETTING
 from paysieve.session import get_session
 from tests import made_up
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
+
 # Every example costs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
     "spark",
@@ -31,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",

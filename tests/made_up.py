@@ -30,7 +30,8 @@ HOT_ID = 5_000_000_007
 LOCATIONS = [
     *["NORTH"] * 6,
     *[None, "", " ", " NORTH", "north", "Missing", "all", "null", "#7", "EAST, OLD", 'THE "HUB"'],
-    *["A\\B", "END\\", "TWO\nLINES", "CR\r\nLF", "SÃO", "SA\N{COMBINING TILDE}O", "\N{FULLWIDTH TILDE}", "\N{CITYSCAPE}"],
+    *["A\\B", "END\\", "TWO\nLINES", "CR\r\nLF", "SÃO", "SA\N{COMBINING TILDE}O"],
+    *["\N{FULLWIDTH TILDE}", "\N{CITYSCAPE}"],
 ]
 TYPES = ["purchase", "purchase", "transfer", "refund ", "Purchase", None, "", " ", "\\N", "#"]
 AMOUNTS = [None, 0.0, -0.0, -0.5, -1.0, -250.0, 19.99, 19.99, 60.0, 1e7, 1e-7]
@@ -158,7 +159,8 @@ def odd_exports() -> dict[str, list[str]]:
     ]
     numbers = [
         *["007", "0" * 30 + "7", str(2**63 - 1), str(2**63), "-7", "+7", " 7", "7 ", "7.0", "7."],
-        *[".5", "-0.0", "1e3", "\N{ARABIC-INDIC DIGIT SEVEN}", "Infinity", "NaN", "nan", '"1,5"', "9" * 400, "7d", "N/A"],
+        *[".5", "-0.0", "1e3", "\N{ARABIC-INDIC DIGIT SEVEN}", "Infinity", "NaN", "nan"],
+        *['"1,5"', "9" * 400, "7d", "N/A"],
     ]
     texts = [
         *['"EAST, OLD"', '"THE ""HUB"""', '""""', " NORTH", '"null"', "NULL", "A\\B", '"END\\"'],
@@ -185,7 +187,10 @@ def odd_exports() -> dict[str, list[str]]:
         "2024/only_header.csv": [HEADER],
         "missing.csv": [HEADER.removesuffix(",IsFraud"), good[:-2]],
         "repeated.csv": [HEADER + ",Amount", good + ",1", ""],
-        "lower.csv": [HEADER.replace("Amount", "amount") + ",b|a,\N{FULLWIDTH TILDE},\N{CITYSCAPE}", good + ",,,"],
+        "lower.csv": [
+            HEADER.replace("Amount", "amount") + ",b|a,\N{FULLWIDTH TILDE},\N{CITYSCAPE}",
+            good + ",,,",
+        ],
         "badly_quoted.csv": ['"' + HEADER, good],
         "blank_header.csv": ["", HEADER, good],
     }

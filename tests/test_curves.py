@@ -42,9 +42,9 @@ def test_a_fixed_threshold_is_used_as_given(spark, threshold, matrix):
 
 def test_areas_are_null_where_a_label_is_absent(spark):
     rows = scored(spark, clean=[(0.3, 0), (0.2, 0)], crooked=[(0.3, 1), (0.2, 1)])
-    found = by_model(curves.evaluate(rows, ["model"]))
-    assert (found["clean"].roc_auc, found["clean"].pr_auc, found["clean"].f1_score) == (None, None, 0)
-    assert (found["crooked"].roc_auc, found["crooked"].pr_auc) == (None, 1.0)
+    clean, crooked = sorted(curves.evaluate(rows, ["model"]).collect())
+    assert (clean.roc_auc, clean.pr_auc, clean.f1_score) == (None, None, 0)
+    assert (crooked.roc_auc, crooked.pr_auc) == (None, 1.0)
 
 
 SCORES = st.sampled_from([0.0, 0.5, 1.0]) | st.floats(0, 1)

@@ -61,7 +61,8 @@ def test_every_merchant_above_the_share_is_found(spark, data_dir, history):
 
 def test_score_metrics_are_close_to_the_exact_ones(strained, data_dir):
     log = run_sql("FROM deployed_scores", data_dir).to_pandas().dropna()
-    found = {row.model_name: row for row in estimates.approx_score_metrics(strained, data_dir).collect()}
+    estimated = estimates.approx_score_metrics(strained, data_dir)
+    found = {row.model_name: row for row in estimated.collect()}
 
     assert set(found) == set(log.model_name)
     for name, calls in log.groupby("model_name"):
@@ -71,7 +72,7 @@ def test_score_metrics_are_close_to_the_exact_ones(strained, data_dir):
         assert row.f1_score == pytest.approx(best, abs=0.01)
         if 0 < row.frauds < row.scored_rows:
             assert row.roc_auc == pytest.approx(brute_force.roc_auc(labels, scores), abs=0.005)
-            assert row.pr_auc == pytest.approx(brute_force.average_precision(labels, scores), abs=0.01)
+            assert abs(row.pr_auc - brute_force.average_precision(labels, scores)) <= 0.01
         else:
             assert row.roc_auc is None and (row.pr_auc is None) == (row.frauds == 0)
 

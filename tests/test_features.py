@@ -10,6 +10,7 @@ from paysieve.models.key_profiles import KeyProfiles
 from paysieve.models.preprocessing import FEATURES, Preprocessor
 from paysieve.models.weights import ClassCounts
 from paysieve.plans.preparation import feature_matrix
+from paysieve.sources.publishing import published_folder
 from paysieve.sources.tables import small_table
 from tests.made_up import payment, payments
 
@@ -27,7 +28,7 @@ TEST = [
 
 
 def by_id(rows, *columns):
-    return {key: tuple(values) for key, *values in rows.select("transaction_id", *columns).collect()}
+    return {row[0]: row[1:] for row in rows.select("transaction_id", *columns).collect()}
 
 
 def vectors(rows):
@@ -49,7 +50,8 @@ def test_only_test_rows_fall_back_on_the_overall_rate(spark):
 
 def test_vector_holds_scaled_numbers_then_one_hot_categories(spark, tmp_path):
     Preprocessor.fit(payments(spark, TRAIN), ["amount"], ["location"]).save(str(tmp_path))
-    found = vectors(Preprocessor.load(spark, str(tmp_path)).transform(payments(spark, TRAIN + TEST)))
+    reloaded = Preprocessor.load(spark, str(tmp_path))
+    found = vectors(reloaded.transform(payments(spark, TRAIN + TEST)))
 
     assert found[1] == pytest.approx([-1.5, 0, 1])
     assert found[5] == pytest.approx([0, 1, 0]), "nulls take the median and the smaller tied mode"
@@ -61,7 +63,8 @@ def test_raw_vector_holds_filled_numbers_and_category_codes(spark):
     found = vectors(preprocessor.transform(payments(spark, TRAIN + TEST)))
 
     assert (found[1], found[5], found[6]) == ([10, 2], [25, 1], [100, 3])
-    assert [row.feature for row in preprocessor.slots().collect()] == ["num__amount", "cat__location"]
+    names = [row.feature for row in preprocessor.slots().collect()]
+    assert names == ["num__amount", "cat__location"]
 
 
 def test_constant_and_empty_columns_become_zero(spark):
@@ -86,7 +89,8 @@ def test_neither_id_nor_label_is_a_feature(inputs):
 
 def test_stored_vectors_hold_the_numbers_and_slots_that_the_matrix_shows(spark, odd_dir, tmp_path):
     shown = feature_matrix(spark, odd_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "feature_matrix")).collect()
+    folder = published_folder(spark, str(tmp_path), "feature_matrix")
+    stored = spark.read.parquet(f"{folder}/vectors").collect()
 
     assert len(stored) == shown.count() > 0
     for row in stored:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.operators.lookups import Lookup, hot_keys
+from paysieve.operators.lookups import DEFAULT_BROADCAST_LIMIT, Lookup, key_spread
 from tests.comparison import assert_same_rows
 
 
@@ -41,8 +41,17 @@ def test_a_table_within_the_limit_is_broadcast(spark):
 
 
 def test_only_hot_keys_are_cut_and_in_proportion_to_their_rows(strained):
-    pieces = [row["_pieces"] for row in hot_keys(skewed_rows(strained), ["key"]).collect()]
-    assert sorted(pieces) == [3, 6]
+    key_count, hot = key_spread(skewed_rows(strained), ["key"])
+    assert (key_count, sorted(pieces for _, pieces in hot.collect())) == (1502, [3, 6])
+
+
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_a_large_table_is_cut_down_to_the_keys_of_a_small_batch(spark, how):
+    rows, table = skewed_rows(spark), keyed_table(spark)
+    joined = Lookup(table, ["key"], size_bytes=DEFAULT_BROADCAST_LIMIT + 1).join(rows, how)
+
+    assert "LeftSemi" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+    assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
 def test_a_hot_key_is_joined_by_several_tasks(strained):

@@ -61,4 +61,5 @@ def test_a_correction_empties_its_old_month_and_merchant_and_leaves_other_months
     after = tables.partitions(FACT_TABLE)
     assert set(after) == {"2024-02", "2024-03", "undated"}
     assert (after["2024-02"], after["undated"]) == (before["2024-02"], before["undated"])
-    assert sorted(tables.read(maintenance.MERCHANTS.name).collect()) == [(20, 2, 2, 1), (30, 1, 0, 0)]
+    merchants = tables.read(maintenance.MERCHANTS.name)
+    assert sorted(merchants.collect()) == [(20, 2, 2, 1), (30, 1, 0, 0)]

@@ -128,12 +128,13 @@ def test_comparison_reports_the_same_model_as_its_own_job(results, output, name)
     labels, scores = alone.is_fraud.to_numpy(), alone.score.to_numpy()
     (tn, fp), (fn, tp) = ast.literal_eval(row.confusion_matrix)
 
-    assert (row.test_rows, row.test_frauds) == (len(labels), labels.sum()) == (tn + fp + fn + tp, fn + tp)
+    assert (row.test_rows, row.test_frauds) == (len(labels), labels.sum())
+    assert (row.test_rows, row.test_frauds) == (tn + fp + fn + tp, fn + tp)
     assert (row.precision, row.recall) == (tp / (tp + fp), tp / (tp + fn))
     best = brute_force.f1_score(labels, scores, brute_force.best_threshold(labels, scores))
     assert row.f1_score == pytest.approx(best, abs=0.002)
     assert row.roc_auc == pytest.approx(brute_force.roc_auc(labels, scores), abs=1e-4)
-    (file,) = (output / "model_metrics").glob("*.csv")
+    (file,) = output.glob("train_and_compare_models/runs/*/model_metrics/*.csv")
     assert file.read_text().startswith("model,test_rows,") and name in file.read_text()
 
 
@@ -147,7 +148,7 @@ def test_importances_cover_every_slot_and_are_exported_in_rank_order(results, ou
     for rate in ("num__location_fraud_rate", "num__merchant_fraud_rate"):
         assert rank[rate] < min(16, rank["num__day_of_week"])
 
-    (file,) = (output / "random_forest_feature_importance").glob("*.csv")
+    (file,) = output.glob("*/runs/*/random_forest_feature_importance/*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         assert [row["feature"] for row in csv.DictReader(lines)] == list(rank.sort_values().index)
 
@@ -159,7 +160,8 @@ def test_learning_curve_ends_at_the_full_model(results, matrix):
     assert curve.rounds.tolist() == [2, 4, 6]
     assert set(zip(curve.train_rows, curve.test_rows)) == {((~is_test).sum(), is_test.sum())}
     assert curve.train_loss.is_monotonic_decreasing and curve.train_loss.between(0, np.log(2)).all()
-    assert curve.test_roc_auc.iloc[-1] == pytest.approx(brute_force.roc_auc(full.is_fraud, full.score))
+    full_auc = brute_force.roc_auc(full.is_fraud, full.score)
+    assert curve.test_roc_auc.iloc[-1] == pytest.approx(full_auc)
 
 
 def test_amount_and_location_matter_more_than_the_date(results):
@@ -204,11 +206,12 @@ def test_penalty_is_chosen_on_a_fifth_of_the_training_rows(results, sample_dir,
     payments = [tuple(row.values())[:7] for row in outer]
     rows, features = dense_matrix(made_up.write_tables(tmp_path, card_transactions=payments))
 
+    fit = ~rows.is_test
     assert found.c.tolist() == [0.01, 1.0]
-    assert set(zip(found.fit_rows, found.validation_rows)) == {((~rows.is_test).sum(), rows.is_test.sum())}
+    assert set(zip(found.fit_rows, found.validation_rows)) == {(fit.sum(), (~fit).sum())}
     assert found.is_best.tolist() == (found.pr_auc == found.pr_auc.max()).tolist()
     for c, objective in zip(found.c, found.objective):
-        inner = brute_force.LogisticProblem(features[~rows.is_test], rows.is_fraud[~rows.is_test].values, c)
+        inner = brute_force.LogisticProblem(features[fit], rows.is_fraud[fit].values, c)
         assert objective == pytest.approx(inner.objective(inner.optimum()), rel=0.001)
 
 
@@ -269,7 +272,8 @@ def test_extra_columns_become_features_by_their_type(spark):
         "*", "is_fraud * 3 AS retries", "if(is_fraud = 1, 'web', 'till') AS channel", "true AS flag"
     )
     rows = conform(rows, TRANSACTIONS, keep_extra=True)
-    (bundle,) = train(rows, [Logistic(max_iterations=5, features=STANDARD.with_extra_columns(rows))])
+    learner = Logistic(max_iterations=5, features=STANDARD.with_extra_columns(rows))
+    (bundle,) = train(rows, [learner])
 
     found = {row.feature: row.coefficient for row in inspection.coefficients(bundle).collect()}
     assert found["num__retries"] > 0 and found["cat__channel_web"] > 0 > found["cat__channel_till"]

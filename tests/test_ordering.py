@@ -38,7 +38,8 @@ def test_running_totals_carry_over_slices_and_keep_a_null_group(strained):
 
 def test_one_large_group_is_spread_over_all_slices(strained):
     rows = strained.range(4000).withColumn("name", F.lit("only"))
-    sizes = [size for _, size in ordered_slices(rows, ["name", "id"]).groupBy(SLICE).count().collect()]
+    sliced = ordered_slices(rows, ["name", "id"])
+    sizes = [size for _, size in sliced.groupBy(SLICE).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 1500
 
 
@@ -93,7 +94,7 @@ def test_exact_quantile_skips_nulls_and_interpolates(spark, values, quantile):
 
 def test_grouped_quantiles_of_large_and_tiny_groups(strained):
     draw = np.random.default_rng(1)
-    groups = {key: draw.integers(-50, 400, size).tolist() for key, size in enumerate([2000, 1, 2, 11])}
+    groups = dict(enumerate(draw.integers(-50, 400, size).tolist() for size in (2000, 1, 2, 11)))
     pairs = [(key, float(value)) for key, values in groups.items() for value in values]
     rows = small_table(strained, [*pairs, (0, None), (9, None)], "key int, amount double")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given
@@ -16,6 +17,8 @@ from paysieve.errors import ConcurrentCommitError, MissingColumnsError, SourceNo
 from paysieve.plans import ingest, profiling
 from paysieve.sources.csv_tables import publish_csv
 from paysieve.sources.export_files import read_export_lines
+from paysieve.sources.files import Folder
+from paysieve.sources.publishing import published_folder, publishing
 from paysieve.sources.tables import small_table
 from paysieve.sources.versions import VersionedTables, VersionLog
 from tests import made_up
@@ -37,7 +40,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 def test_columns_bind_by_either_name_and_nan_becomes_null(spark):
     columns = """Note string, IsFraud bigint, Amount double, TransactionID int, MerchantID int,
         TransactionDate string, location string, transaction_type string"""
-    rows = small_table(spark, [("x", 1, float("nan"), 5, 6, "2024-03-10 02:30:00", "A", "b")], columns)
+    row = ("x", 1, float("nan"), 5, 6, "2024-03-10 02:30:00", "A", "b")
+    rows = small_table(spark, [row], columns)
     conformed = schema.conform(rows, schema.TRANSACTIONS)
     assert conformed.schema.simpleString() == schema.TRANSACTIONS.simpleString()
     assert conformed.collect() == [(5, datetime(2024, 3, 10, 2, 30), None, 6, "b", "A", 1)]
@@ -50,10 +54,11 @@ AWKWARD_TEXTS = st.none() | st.text(st.sampled_from('",\\N#\n\r\t x\N{NO-BREAK S
 @given(st.lists(AWKWARD_TEXTS, min_size=30, max_size=60))
 @example([*made_up.LOCATIONS, *made_up.TYPES, "\\\\N", '""', "NA", "x" * 10_000])
 @pytest.mark.parametrize("width", [1, 2])
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path, width, texts):
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, width, texts):
     rows = [(text, place)[:width] for place, text in enumerate(texts)]
     table = small_table(spark, rows, ", ".join(["text string", "place int"][:width]))
-    assert_same_rows(publish_csv(table, str(tmp_path), "texts").collect(), rows)
+    folder = str(tmp_path_factory.mktemp("csv"))
+    assert_same_rows(publish_csv(table, folder, "texts").collect(), rows)
 
 
 def test_csv_tables_are_readable_by_other_programs(spark, tmp_path):
@@ -86,13 +91,37 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
 
 def test_one_compressed_file_with_a_byte_order_mark_loads(spark, tmp_path):
     # The second payment is made up to be damaged.
-    text = f"\N{BYTE ORDER MARK}{made_up.HEADER}\n1,2024-04-03 09:15:00,10,1,purchase,NORTH,0\n2,oops"
-    (tmp_path / "april.csv.gz").write_bytes(gzip.compress(text.encode()))
+    text = f"{made_up.HEADER}\n1,2024-04-03 09:15:00,10,1,purchase,NORTH,0\n2,oops"
+    (tmp_path / "april.csv.gz").write_bytes(gzip.compress(text.encode("utf-8-sig")))
     accepted = ingest.csv_ingest(spark, str(tmp_path / "april.csv.gz"), str(tmp_path / "out"))
 
     assert accepted.collect() == [("april.csv.gz", 2, *made_up.payment(1))]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "lines" / "verdict=quarantined"))
-    assert quarantine.select("line_no", "line_text", "reason").collect() == [(3, "2,oops", "bad_shape")]
+    folder = published_folder(spark, str(tmp_path / "out"), "csv_ingest")
+    (line,) = spark.read.parquet(f"{folder}/lines/verdict=quarantined").collect()
+    assert (line.line_no, line.line_text, line.reason) == (3, "2,oops", "bad_shape")
+
+
+def test_a_folder_without_exports_is_an_error(spark, tmp_path):
+    with pytest.raises(SourceNotFoundError):
+        ingest.csv_ingest(spark, str(tmp_path))
+
+
+def test_only_a_finished_run_replaces_the_published_one(spark, tmp_path):
+    def run(text: str, divisor: int) -> None:
+        with publishing(spark, str(tmp_path), "report") as folder:
+            Folder(spark, folder).write_text("report.txt", text)
+            assert 1 / divisor
+
+    def current() -> str:
+        return Path(published_folder(spark, str(tmp_path), "report"), "report.txt").read_text()
+
+    assert published_folder(spark, str(tmp_path), "report") is None
+    run("first", 1)
+    with pytest.raises(ZeroDivisionError):
+        run("stopped", 0)
+    assert current() == "first"
+    run("second", 1)
+    assert current() == "second"
 
 
 def months(spark, *rows):

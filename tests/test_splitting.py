@@ -39,7 +39,8 @@ def test_each_class_gives_exactly_a_fifth(spark):
 @pytest.mark.parametrize(("share", "seed"), [(0.2, 42), (0.5, 7)])
 def test_split_holds_out_the_lowest_digests_with_their_ties(spark, share, seed):
     rows, ranks = labelled(spark, REPEATED_IDS), lower_digests(REPEATED_IDS, seed)
-    for transaction_id, label, is_test in StratifiedSplit.fit(rows, share, seed).mark(rows).collect():
+    marked = StratifiedSplit.fit(rows, share, seed).mark(rows)
+    for transaction_id, label, is_test in marked.collect():
         lower, size = ranks[transaction_id, label]
         assert is_test == (lower < int(size * share + 0.5))
 

@@ -44,10 +44,10 @@ def test_staging_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 
 def test_actions_run_together_keep_their_order_and_the_callers_job_group(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    context, group = spark.sparkContext, "spark.jobGroup.id"
+    context.setLocalProperty(group, "nightly")
     try:
-        seen = map_together(spark, lambda n: (n, context.getLocalProperty("spark.jobGroup.id")), "abc")
+        seen = map_together(spark, lambda n: (n, context.getLocalProperty(group)), "abc")
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty(group, None)
     assert seen == [("a", "nightly"), ("b", "nightly"), ("c", "nightly")]
