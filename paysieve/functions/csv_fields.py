@@ -15,6 +15,7 @@ NULL_MARKS = ("", "NA", "N/A", "NaN", "null")
 # Value formats. Possessive quantifiers keep matching linear and off the stack on long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"{_FIELD}(?:,{_FIELD})*+"
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _ID = r"[0-9]++"
 _INTEGER = r"-?[0-9]++"
 _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
@@ -23,20 +24,18 @@ _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null when a quote is stray or unclosed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(_is(line, _LINE), quoted_fields)
+    """The line's fields without their outer quotes; null when a quote is stray or unclosed."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(_is(line, _LINE), contents)
 
 
-def unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def field_text(field: Column) -> Column:
-    """The field without its quotes; null for a null mark."""
-    marks = [*NULL_MARKS, *(f'"{mark}"' for mark in NULL_MARKS)]
-    return F.when(~field.isin(marks), unquote(field))
+    """The text that a field stands for; null for a null mark."""
+    return F.when(~field.isin(*NULL_MARKS), unescape(field))
 
 
 def is_integer(text: Column) -> Column:
