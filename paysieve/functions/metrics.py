@@ -70,9 +70,3 @@ def fraud_counts() -> list[Column]:
 def fraud_rate() -> Column:
     """The share of fraud in a row of ``fraud_counts``."""
     return ratio(F.col("fraud_count"), F.col("transaction_count"))
-
-
-def log_loss(log_odds: Column) -> Column:
-    """A row's logistic loss, in a form that cannot overflow."""
-    against = F.when(F.col("is_fraud") == 1, -log_odds).otherwise(log_odds)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))

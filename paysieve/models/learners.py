@@ -1,11 +1,8 @@
-"""The three class-weighted classifiers, as settings for MLlib's estimators.
-
-Training runs a Spark job for every iteration or tree level. ``rows_per_task`` bounds the size of
-its tasks: a smaller one costs more to start than to run, and a larger one strains its memory.
-"""
+"""The three class-weighted classifiers, as settings for MLlib's estimators."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -21,6 +18,22 @@ WEIGHT = "weight"
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": "is_fraud", "weightCol": WEIGHT}
 
 
+@dataclass(frozen=True)
+class TaskSizing:
+    """How finely to cut the training rows, which are read by one job for every iteration or level.
+
+    Scheduling a task costs as much as processing ``overhead_rows``, so t tasks take a time of
+    t * overhead_rows + rows / t. ``max_rows`` is what the memory of one task can take.
+    """
+
+    overhead_rows: int
+    max_rows: int
+
+    def count(self, rows: int, cores: int) -> int:
+        fastest = math.ceil(math.sqrt(rows / self.overhead_rows))
+        return max(min(fastest, cores), math.ceil(rows / self.max_rows))
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises half the squared coefficients plus ``c`` times the weighted log loss."""
@@ -31,7 +44,7 @@ class Logistic:
     features: FeatureSet = STANDARD
 
     name: ClassVar[str] = "LogisticRegression"
-    rows_per_task: ClassVar[tuple[int, int]] = (100_000, 2_000_000)
+    tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=30_000, max_rows=2_000_000)
 
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
@@ -62,7 +75,7 @@ class Forest:
 
     name: ClassVar[str] = "RandomForest"
     # Training keeps a sample count and a node for every row and tree: kilobytes a row.
-    rows_per_task: ClassVar[tuple[int, int]] = (2_000, 200_000)
+    tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=300, max_rows=200_000)
 
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
@@ -92,7 +105,7 @@ class Boosting:
     features: FeatureSet = BOOSTING
 
     name: ClassVar[str] = "GradientBoostedTrees"
-    rows_per_task: ClassVar[tuple[int, int]] = (10_000, 2_000_000)
+    tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=15_000, max_rows=2_000_000)
     min_bins: ClassVar[int] = 32
 
     def weight(self, classes: ClassCounts) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -16,7 +15,6 @@ from paysieve.models.features import FeatureSet, FeatureStatistics
 from paysieve.models.key_profiles import KeyProfiles
 from paysieve.models.learners import WEIGHT, Learner
 from paysieve.models.preprocessing import FEATURES, Preprocessor
-from paysieve.models.weights import ClassCounts
 from paysieve.operators import curves
 from paysieve.operators.cleaning import high_value_cutoff
 from paysieve.operators.splitting import StratifiedSplit
@@ -41,7 +39,8 @@ def train(
     feature_sets = list(dict.fromkeys(learner.features for learner in learners))
     inputs = [name for each in feature_sets for name in (*each.numeric, *each.categorical)]
     derived = statistics.derive(rows, inputs, fall_back=False)
-    tasks = {learner: _task_count(rows, classes, learner) for learner in learners}
+    cores = spark.sparkContext.defaultParallelism
+    tasks = {learner: learner.tasks.count(classes.rows, cores) for learner in learners}
 
     def most_tasks(features: FeatureSet) -> int:
         return max(count for learner, count in tasks.items() if learner.features == features)
@@ -73,12 +72,6 @@ def _encode(table: DataFrame, features: FeatureSet, tasks: int) -> tuple[Preproc
     return preprocessor, checkpoint(preprocessor.transform(laid_out).select("is_fraud", FEATURES))
 
 
-def _task_count(rows: DataFrame, classes: ClassCounts, learner: Learner) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    most, fewest = (math.ceil(classes.rows / size) for size in learner.rows_per_task)
-    return max(fewest, min(cores, most))
-
-
 @dataclass(frozen=True)
 class HoldOut:
     """Distinct payments, stored, with their split into training and test rows."""

@@ -254,12 +254,21 @@ def test_odd_rows_get_scores_that_do_not_depend_on_their_labels(odd_hold_out, od
 
 def test_staged_log_odds_add_up_to_the_models_probability(odd_hold_out, odd_bundles):
     boosted = odd_bundles[-1]
-    scored = boosted.score_vectors(boosted.encoder.vectors(odd_hold_out.rows))
-    staged = inspection.staged_log_odds(boosted.classifier, scored, [3])
+    staged = inspection.staged_log_odds(boosted, boosted.score(odd_hold_out.rows), [3])
     scores, log_odds = np.array(staged.select("score", "log_odds").collect()).T
     assert len(set(scores)) > 3 and 1 / (1 + np.exp(-log_odds)) == pytest.approx(scores)
 
 
+def test_training_loss_is_the_class_weighted_log_loss(odd_hold_out, odd_bundles):
+    boosted, rows = odd_bundles[-1], odd_hold_out.train_rows
+    weight = boosted.encoder.statistics.profiles.classes.ratio_weight()
+    scored = boosted.score_vectors(boosted.encoder.vectors(rows, fall_back=False))
+    labels, scores, weights = np.array(scored.select("is_fraud", "score", weight).collect()).T
+
+    expected = np.average(-np.log(np.where(labels == 1, scores, 1 - scores)), weights=weights)
+    assert inspection.training_losses(boosted, rows, weight)[-1] == pytest.approx(expected)
+
+
 def test_two_rows_without_values_are_enough_to_train(spark):
     rows = made_up.payments(spark, [(n, None, None, None, None, None, n) for n in (0, 1)])
     for bundle in train(rows, [Logistic(), Forest(trees=2), Boosting(rounds=2)]):
