@@ -1,11 +1,13 @@
 """Fraud analytics for card payments on Spark.
 
 ``functions``  column expressions: calendar parts, amount features, metrics, CSV fields
-``sources``    readers and writers: Parquet tables, CSV exports, versioned folders
 ``operators``  DataFrame-to-DataFrame steps: cleaning, splitting, curves, the star schema
+``sources``    readers and writers: Parquet and CSV tables, exports, versioned folders, upserts
 ``models``     fitted things: feature statistics, preprocessing, classifiers, saved bundles
 ``plans``      batch jobs of the form ``job(spark, data_dir, ...) -> DataFrame``
 ``streaming``  jobs of the same form on Structured Streaming
+
+Each of these builds only on those above it.
 """
 
 __version__ = "0.1.0"

@@ -25,5 +25,9 @@ class NoSharedFolderError(PaysieveError, RuntimeError):
     """A cluster session names no folder that all executors can reach."""
 
 
+class LostProgressError(PaysieveError, RuntimeError):
+    """A stream's output exists, but the record of which input it holds is gone."""
+
+
 class ConcurrentCommitError(PaysieveError, RuntimeError):
     """Another writer committed to a versioned folder first."""

@@ -14,11 +14,11 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.files import Folder
 from paysieve.functions.literals import number
 from paysieve.functions.metrics import fraud_counts
 from paysieve.models.weights import ClassCounts
 from paysieve.operators.lookups import Lookup, size_in_memory
-from paysieve.sources.files import Folder
 from paysieve.sources.tables import publish_parquet
 from paysieve.workspace import stage
 

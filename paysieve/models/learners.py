@@ -49,7 +49,9 @@ class Logistic:
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
 
-    def estimator(self, classes: ClassCounts, _: Preprocessor) -> classification.LogisticRegression:
+    def estimator(
+        self, classes: ClassCounts, preprocessor: Preprocessor
+    ) -> classification.LogisticRegression:
         # MLlib averages the loss over the weights, and balanced weights add up to the row count.
         return classification.LogisticRegression(
             regParam=1 / (self.c * classes.rows),
@@ -66,7 +68,10 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees on bootstrap samples, whose Gini splits each weigh the root of the slot count."""
+    """Trees on bootstrap samples. Each Gini split chooses among sqrt(slots) random slots.
+
+    Every level of depth is another pass over the rows, with twice the split statistics.
+    """
 
     trees: int = 300
     max_depth: int = 6
@@ -80,7 +85,9 @@ class Forest:
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
 
-    def estimator(self, *_: object) -> classification.RandomForestClassifier:
+    def estimator(
+        self, classes: ClassCounts, preprocessor: Preprocessor
+    ) -> classification.RandomForestClassifier:
         return classification.RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
@@ -111,7 +118,9 @@ class Boosting:
     def weight(self, classes: ClassCounts) -> Column:
         return classes.ratio_weight()
 
-    def estimator(self, _: ClassCounts, preprocessor: Preprocessor) -> classification.GBTClassifier:
+    def estimator(
+        self, classes: ClassCounts, preprocessor: Preprocessor
+    ) -> classification.GBTClassifier:
         categories = [column.size for column in preprocessor.categorical if preprocessor.raw]
         return classification.GBTClassifier(
             maxIter=self.rounds,

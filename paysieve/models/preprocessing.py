@@ -17,14 +17,14 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.files import Folder
 from paysieve.functions.amounts import standardized
 from paysieve.functions.literals import number
 from paysieve.operators.lookups import Lookup, size_in_memory
 from paysieve.operators.ordering import with_row_index
 from paysieve.operators.quantiles import exact_quantiles
-from paysieve.session import run_together
-from paysieve.sources.files import Folder
-from paysieve.sources.tables import publish_parquet, small_table
+from paysieve.session import run_together, small_table
+from paysieve.sources.tables import publish_parquet
 
 FEATURES = "features"
 MISSING_CATEGORY = "Missing"

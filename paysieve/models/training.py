@@ -19,8 +19,7 @@ from paysieve.operators import curves
 from paysieve.operators.cleaning import high_value_cutoff
 from paysieve.operators.splitting import StratifiedSplit
 from paysieve.schema import TRANSACTION_COLUMNS
-from paysieve.session import map_together, run_together
-from paysieve.sources.tables import small_table
+from paysieve.session import map_together, run_together, small_table
 from paysieve.workspace import Staging, checkpoint, stage
 
 

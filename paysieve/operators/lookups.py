@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysieve.session import shuffle_partitions
-from paysieve.sources.tables import small_table
+from paysieve.session import shuffle_partitions, small_table
 from paysieve.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.paysieve.broadcastLimitBytes"

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.sources.tables import small_table
+from paysieve.session import small_table
 
 
 def melt_as_text(

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.star_schema import fact_month
-from paysieve.operators.upserts import StoredCounts, StoredFacts, hash_bucket, signed_count
 from paysieve.sources.tables import read_distinct_history, read_feed
+from paysieve.sources.upserts import StoredCounts, StoredFacts, hash_bucket, signed_count
 from paysieve.workspace import output_folder
 
 __all__ = ["merge_feed_into_fact", "refresh_merchant_dimension", "restate_monthly_fraud"]

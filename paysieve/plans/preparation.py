@@ -16,8 +16,9 @@ from paysieve.models.weights import ClassCounts, counts_by
 from paysieve.operators import risk_encoding
 from paysieve.operators.splitting import stratified_fold
 from paysieve.schema import TRANSACTION_COLUMNS
+from paysieve.session import small_table
 from paysieve.sources.publishing import publishing
-from paysieve.sources.tables import publish_parquet, read_distinct_history, read_feed, small_table
+from paysieve.sources.tables import publish_parquet, read_distinct_history, read_feed
 from paysieve.workspace import Staging, stage
 
 __all__ = [

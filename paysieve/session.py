@@ -1,14 +1,19 @@
-"""Session set-up, and running independent Spark actions side by side."""
+"""Session set-up, small tables, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from paysieve.schema import as_struct
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -39,6 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
+) -> DataFrame:
+    """A table of a few rows held in Python. Going through Arrow spares it the Python workers."""
+    declared = as_struct(columns)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Call independent actions from threads, so that one's small stages fill another's gaps."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysieve import schema
 from paysieve.errors import SourceNotFoundError
-from paysieve.sources.files import Folder
+from paysieve.files import Folder
 
 HISTORY_TABLE = "card_transactions.parquet"
 FEED_TABLE = "transaction_feed.parquet"
@@ -50,12 +46,3 @@ def publish_parquet(frame: DataFrame, folder: str, name: str, *partition_by: str
     path = f"{folder}/{name}"
     frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
-) -> DataFrame:
-    """A table of model-sized results. Going through Arrow spares it the Python workers."""
-    declared = schema.as_struct(columns)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from paysieve.errors import ConcurrentCommitError
-from paysieve.sources.files import Folder
-from paysieve.sources.tables import small_table
+from paysieve.files import Folder
+from paysieve.session import small_table
 
 _PARTITION = "partition"
 

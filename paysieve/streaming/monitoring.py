@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve import schema
 from paysieve.functions import dates, metrics
-from paysieve.operators.upserts import StoredCounts
 from paysieve.sources.tables import FEED_TABLE, SCORE_LOG_TABLE
+from paysieve.sources.upserts import StoredCounts
 from paysieve.sources.versions import VersionedTables
 from paysieve.streaming import runtime
 from paysieve.workspace import output_folder

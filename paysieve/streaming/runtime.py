@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from paysieve.errors import ConcurrentCommitError
-from paysieve.operators.upserts import StoredCounts
+from paysieve.errors import ConcurrentCommitError, LostProgressError
+from paysieve.files import Folder
 from paysieve.schema import as_struct
-from paysieve.sources.files import Folder
-from paysieve.sources.tables import small_table
+from paysieve.session import small_table
+from paysieve.sources.tables import read_parquet
+from paysieve.sources.upserts import StoredCounts
 from paysieve.sources.versions import VersionedTables
 from paysieve.workspace import Staging
 
@@ -42,8 +43,12 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     """A Parquet table as a stream of its files, present and future."""
+    table = Folder(spark, f"{data_dir}/{name}")
+    if not table.exists() or table.any_file((".parquet",)):
+        # Fail on a missing column now; under a declared schema it would silently read as null.
+        read_parquet(spark, table.path, schema)
     # A file source wants a folder or a pattern, so a table of one file is named by a pattern.
-    source = f"{{{name}}}" if Folder(spark, data_dir).is_file(name) else name
+    source = f"{{{name}}}" if table.is_file() else name
     return file_stream(spark).schema(schema).parquet(f"{data_dir}/{source}")
 
 
@@ -65,12 +70,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that resumes from its progress in ``folder``.
+    """Start the query that writes the table ``name`` in ``folder``, where it left off.
 
     It polls at the interval ``every``, such as '1 minute', or else ends once it has caught up.
     """
+    output, progress = Folder(spark, folder), f"progress/{name}"
+    if output.exists(name) and not output.exists(progress):
+        # Batches would be numbered from 0 again, and new rows be taken for replays.
+        raise LostProgressError(f"{folder}/{name} exists but {progress} does not; use a new folder")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress/{name}")
+    writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/{progress}")
     with _STARTING:
         defaults = _query_settings(spark)
         unset = defaults.keys() - spark.conf.getAll.keys()

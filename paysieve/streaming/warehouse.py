@@ -12,9 +12,9 @@ from paysieve.operators import star_schema
 from paysieve.operators.cleaning import latest_deliveries
 from paysieve.operators.lookups import Lookup
 from paysieve.operators.reshaping import melt_as_text, stack
-from paysieve.operators.upserts import StoredCounts, hash_bucket, signed_count
 from paysieve.session import run_together
 from paysieve.sources.tables import FEED_TABLE
+from paysieve.sources.upserts import StoredCounts, hash_bucket, signed_count
 from paysieve.sources.versions import TableChange, VersionedTables
 from paysieve.streaming import runtime
 from paysieve.workspace import Staging, output_folder
@@ -38,11 +38,12 @@ def stream_fact_append(
 def start_fact_append(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Every version of a payment is a fact of its own; only exact repeats are dropped."""
 
-    def append(facts: DataFrame, batch_id: int) -> None:
-        runtime.append_batch(facts, folder, star_schema.FACT_TABLE, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        runtime.append_batch(batch, folder, star_schema.FACT_TABLE, batch_id)
 
     versions = runtime.first_arrivals(feed.select(*schema.TRANSACTION_COLUMNS))
-    return runtime.start_batches(star_schema.fact_rows(versions), append, folder, "facts", every)
+    facts = star_schema.fact_rows(versions)
+    return runtime.start_batches(facts, append, folder, star_schema.FACT_TABLE, every)
 
 
 def _count_dimensions(changes: DataFrame) -> DataFrame:

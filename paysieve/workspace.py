@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.errors import NoSharedFolderError
-from paysieve.sources.files import Folder
+from paysieve.files import Folder
 
 _LOG = logging.getLogger(__name__)
 _SET_UP = threading.Lock()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from paysieve import schema
-from paysieve.sources.tables import small_table
+from paysieve.session import small_table
 
 SCHEMAS = {
     "card_transactions": schema.TRANSACTIONS,

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from paysieve.operators import calibration, curves
 from paysieve.operators.binned_curves import binned_curve
 from paysieve.plans.monitoring import calibrate_scores
-from paysieve.sources.tables import small_table
+from paysieve.session import small_table
 from tests import brute_force
 
 TIED = [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 0), (0.4, 0), (0.4, 1), (0.1, 0), (0.1, 0)]

@@ -10,8 +10,8 @@ from paysieve.models.key_profiles import KeyProfiles
 from paysieve.models.preprocessing import FEATURES, Preprocessor
 from paysieve.models.weights import ClassCounts
 from paysieve.plans.preparation import feature_matrix
+from paysieve.session import small_table
 from paysieve.sources.publishing import published_folder
-from paysieve.sources.tables import small_table
 from tests.made_up import payment, payments
 
 TRAIN = [

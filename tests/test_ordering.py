@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paysieve.operators.ordering import SLICE, ordered_slices, running_totals, with_row_index
 from paysieve.operators.permutation import INTACT, shuffled_variants
 from paysieve.operators.quantiles import exact_quantiles, grouped_quantiles
-from paysieve.sources.tables import small_table
+from paysieve.session import small_table
 from tests.comparison import assert_same_rows
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from paysieve import schema
 from paysieve.errors import ConcurrentCommitError, MissingColumnsError, SourceNotFoundError
+from paysieve.files import Folder
 from paysieve.plans import ingest, profiling
+from paysieve.session import small_table
 from paysieve.sources.csv_tables import publish_csv
 from paysieve.sources.export_files import read_export_lines
-from paysieve.sources.files import Folder
 from paysieve.sources.publishing import published_folder, publishing
-from paysieve.sources.tables import small_table
-from paysieve.sources.versions import VersionedTables, VersionLog
+from paysieve.sources.versions import VersionLog, VersionedTables
 from tests import made_up
 from tests.comparison import assert_same_rows
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators import splitting
 from paysieve.operators.splitting import StratifiedSplit, stable_hold_out, stratified_fold
-from paysieve.sources.tables import small_table
+from paysieve.session import small_table
 from tests import brute_force
 
 REPEATED_IDS = [*((i, int(i % 7 == 0)) for i in range(-20, 400)), *[(13, 0)] * 200, (13, 1)]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from paysieve import schema
+from paysieve.errors import LostProgressError, MissingColumnsError
 from paysieve.plans import ingest_sql
 from paysieve.sources.tables import FEED_TABLE
 from paysieve.sources.versions import VersionedTables
@@ -103,6 +104,24 @@ def test_export_files_load_once_across_a_stop(spark, tmp_path, odd_dir):
     assert_same_rows(stored.select("file_name", "line_text", "reason").collect(), rows_of(expected))
 
 
+def test_a_stream_refuses_a_table_without_a_required_column(spark, tmp_path):
+    made_up.payments(spark, [made_up.payment(1)]).write.parquet(str(tmp_path / FEED_TABLE))
+    with pytest.raises(MissingColumnsError, match="delivery_id, received_at"):
+        warehouse.stream_fact_append(spark, str(tmp_path))
+
+
+def test_a_stream_refuses_output_whose_progress_is_gone(spark, odd_dir, tmp_path):
+    (tmp_path / "Fact_Transactions" / "batch_id=0").mkdir(parents=True)
+    with pytest.raises(LostProgressError):
+        warehouse.stream_fact_append(spark, odd_dir, str(tmp_path))
+
+
+def test_a_stream_that_has_seen_no_file_has_no_rows(spark, tmp_path):
+    (tmp_path / FEED_TABLE).mkdir()
+    for job in (warehouse.stream_fact_append, warehouse.stream_olap_summaries):
+        assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_a_polling_query_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     data, output, settings = tmp_path / "data", tmp_path / "output", spark.conf.getAll
     first, second = made_up.odd_feed()[:2]
@@ -118,5 +137,5 @@ def test_a_polling_query_picks_up_new_files_and_leaves_the_session_as_it_was(spa
         query.stop()
 
     assert spark.read.parquet(str(output / "Fact_Transactions")).count() == 2
-    assert "RocksDB" in (output / "progress" / "facts" / "offsets" / "0").read_text()
+    assert "RocksDB" in (output / "progress/Fact_Transactions/offsets/0").read_text()
     assert spark.conf.getAll == settings
