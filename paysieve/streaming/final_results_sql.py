@@ -1,19 +1,8 @@
 """What the streaming jobs hold once everything has arrived, as batch SQL for DuckDB."""
 
-from paysieve.plans.ingest_sql import JUDGED_LINES
 from paysieve.plans.monitoring_sql import CONFUSION_COUNTS
 from paysieve.plans.shared_sql import FACT_COLUMNS, HISTORY, LATEST_DELIVERIES, by_dimension
 
-LOADED_FILES_SQL = f"""
-WITH {JUDGED_LINES}
-SELECT file_name,
-       count(line_no) FILTER (reason IS NULL) AS accepted_lines,
-       count(line_no) FILTER (reason IS NULL AND is_fraud = 1) AS fraud_lines,
-       count(reason) AS rejected_lines
-FROM headers LEFT JOIN judged USING (file_name)
-GROUP BY file_name
-"""
-
 APPENDED_FACTS_SQL = f"""
 SELECT {FACT_COLUMNS}
 FROM (SELECT DISTINCT * EXCLUDE (delivery_id, received_at) FROM transaction_feed)

@@ -55,6 +55,13 @@ def test_a_fitted_split_and_small_lookups_are_applied_without_a_shuffle(spark, s
     assert plan.count("BroadcastHashJoin") == 2 and not re.search(r"\bExchange", plan)
 
 
+@pytest.mark.parametrize("job", [monitoring.threshold_curve, preparation.feature_slots])
+def test_a_result_rests_on_nothing_that_an_executor_holds(spark, sample_dir, job):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert job(spark, sample_dir).count() > 0
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_the_csv_parser_is_small_enough_to_be_compiled(spark, sample_dir, explain):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 
 from paysieve import schema
@@ -98,10 +99,17 @@ def test_export_files_load_once_across_a_stop(spark, tmp_path, odd_dir):
 
     counts = ingest.stream_csv_ingest(spark, str(landing), str(output))
 
-    assert_matches_sql(counts.toArrow(), final_results_sql.LOADED_FILES_SQL, odd_dir)
-    stored = spark.read.parquet(str(output / "lines")).where("verdict = 'quarantined'")
-    expected = run_sql(ingest_sql.REJECTED_LINES_SQL, odd_dir).drop_columns("line_no")
-    assert_same_rows(stored.select("file_name", "line_text", "reason").collect(), rows_of(expected))
+    stored = spark.read.parquet(str(output / "lines"))
+    accepted = run_sql(ingest_sql.ACCEPTED_LINES_SQL, odd_dir).drop_columns("line_no")
+    rejected = run_sql(ingest_sql.REJECTED_LINES_SQL, odd_dir).drop_columns("line_no")
+    for verdict, expected in (("accepted", accepted), ("quarantined", rejected)):
+        found = stored.where(stored.verdict == verdict).select(expected.column_names)
+        assert_same_rows(found.collect(), rows_of(expected))
+
+    frauds = accepted.filter(pc.field("is_fraud") == 1)
+    names = [lines["file_name"].to_pylist() for lines in (accepted, frauds, rejected)]
+    expected_counts = [(name, *(each.count(name) for each in names)) for name, _ in exports]
+    assert_same_rows(counts.collect(), expected_counts)
 
 
 def test_a_stream_refuses_a_table_without_a_required_column(spark, tmp_path):
