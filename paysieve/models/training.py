@@ -17,7 +17,7 @@ from paysieve.models.learners import WEIGHT, Learner
 from paysieve.models.preprocessing import FEATURES, Preprocessor
 from paysieve.operators import curves
 from paysieve.operators.cleaning import high_value_cutoff
-from paysieve.operators.splitting import StratifiedSplit
+from paysieve.operators.splitting import SEED, TEST_SHARE, StratifiedSplit
 from paysieve.schema import TRANSACTION_COLUMNS
 from paysieve.session import map_together, run_together, small_table
 from paysieve.workspace import Staging, checkpoint, stage
@@ -79,9 +79,9 @@ class HoldOut:
     split: StratifiedSplit
 
     @classmethod
-    def of(cls, distinct_rows: DataFrame) -> HoldOut:
-        rows = stage(distinct_rows)
-        return cls(rows, StratifiedSplit.fit(rows))
+    def of(cls, distinct: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> HoldOut:
+        rows = stage(distinct)
+        return cls(rows, StratifiedSplit.fit(rows, test_share, seed))
 
     @property
     def train_rows(self) -> DataFrame:

@@ -212,7 +212,8 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each two models agree on the payments that both scored, by their latest scores.
 
     However often a payment was scored, it is first reduced to one score for each model. So the work
-    for a payment never exceeds the number of rows in this report.
+    for a payment never exceeds the number of rows in this report, and its comparisons are summed
+    where they arise, without being shuffled.
     """
     latest = latest_scores(read_score_log(spark, data_dir).where(F.col("score").isNotNull()))
     opinions = latest.groupBy("transaction_id").agg(

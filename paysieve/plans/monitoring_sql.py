@@ -94,9 +94,10 @@ FROM ranked GROUP BY model_name, decile, all_frauds, base_rate
 
 METRICS_BY_LOCATION_SQL = f"""
 WITH {_CALLS},
+places AS (SELECT DISTINCT transaction_id, location FROM card_transactions),
 placed AS (
-    SELECT DISTINCT calls.*, location, 0.5 AS threshold
-    FROM calls JOIN card_transactions USING (transaction_id) WHERE location IS NOT NULL
+    SELECT *, 0.5 AS threshold
+    FROM calls JOIN places USING (transaction_id) WHERE location IS NOT NULL
 ),
 {_CURVE.format(rows="placed", by="model_name, location")},
 cells AS (SELECT model_name, location, {CONFUSION_COUNTS} FROM placed GROUP BY 1, 2)

@@ -14,7 +14,7 @@ from paysieve.models.preprocessing import FEATURES, NUMERIC_PREFIX, Preprocessor
 from paysieve.models.training import HoldOut
 from paysieve.models.weights import ClassCounts, counts_by
 from paysieve.operators import risk_encoding
-from paysieve.operators.splitting import stratified_fold
+from paysieve.operators.splitting import SEED, TEST_SHARE, stratified_fold
 from paysieve.schema import TRANSACTION_COLUMNS
 from paysieve.session import small_table
 from paysieve.sources.publishing import publishing
@@ -39,10 +39,14 @@ _ROW_IDENTITY = ("transaction_id", "is_fraud", "is_test")
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Split each label 80/20, repeatably, and store the sides as ``set=train`` and ``set=test``."""
-    marked = HoldOut.of(read_distinct_history(spark, data_dir)).marked_rows
+    marked = HoldOut.of(read_distinct_history(spark, data_dir), test_share, seed).marked_rows
     sets = marked.withColumn("set", F.when(F.col("is_test"), "test").otherwise("train"))
     with publishing(spark, output_dir, "stratified_split") as folder:
         return publish_parquet(sets, folder, "split", "set").drop("set")

@@ -12,7 +12,10 @@ from paysieve.operators.lookups import BROADCAST_LIMIT_SETTING
 from paysieve.session import get_session
 from tests import made_up
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:ReservedCodeCacheSize=1g"
+)
 
 # Every example costs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
@@ -34,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
