@@ -46,8 +46,12 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def score_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``score_counts`` with the confusion matrix that each score gives as the threshold."""
-    totals = running_totals(score_counts(scored, by), by, F.desc("score"), ["frauds", "legitimate"])
-    return with_confusion(totals)
+    return curve_of_counts(score_counts(scored, by), by)
+
+
+def curve_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``score_curve`` for ``score_counts`` that are already computed."""
+    return with_confusion(running_totals(counts, by, F.desc("score"), ["frauds", "legitimate"]))
 
 
 def with_confusion(totals: DataFrame) -> DataFrame:
@@ -155,6 +159,6 @@ def roc_auc_interval(curve: DataFrame, by: Sequence[str], level: float) -> DataF
     )
 
 
-def best_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def best_thresholds(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``threshold`` with the highest F1, the lowest on ties."""
-    return evaluate(scored, by).select(*by, "threshold")
+    return summarize_curve(curve, by).select(*by, "threshold")

@@ -15,8 +15,8 @@ from paysieve.workspace import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.paysieve.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# A hot key is cut into pieces of at most a quarter of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+# Pieces of hot keys land in shuffle partitions at random, so they must be much smaller than one.
+_PIECES_PER_PARTITION = 16
 _ROW_OVERHEAD_BYTES = 32
 _KEY_HASH, _BYTES_PER_HASH = "_key_hash", _ROW_OVERHEAD_BYTES + 8
 
@@ -67,8 +67,9 @@ class Lookup:
             side.join(F.broadcast(hot), _KEY_HASH, "left").fillna({"_pieces": 1})
             for side in (left, right)
         )
-        # The salt comes from the row's own values, so a task that runs again makes the same choice.
-        own_piece = F.pmod(F.xxhash64(*rows.columns), F.col("_pieces"))
+        # The task's number parts copies of one row. Unlike a random or positional salt, neither it
+        # nor the row's values change when a lost task runs again.
+        own_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
         every_piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1))
         left = left.select(*rows.columns, own_piece.alias("_salt"))
         right = right.select(*self.table.columns, every_piece.alias("_salt"))

@@ -19,7 +19,7 @@ from paysieve.operators.ordering import running_totals, top_per_group
 from paysieve.sources.csv_tables import publish_csv
 from paysieve.sources.publishing import publishing
 from paysieve.sources.tables import read_history, read_score_log
-from paysieve.workspace import stage
+from paysieve.workspace import checkpoint, stage
 
 __all__ = [
     "calibrate_scores",
@@ -64,7 +64,8 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each model's best-F1 threshold to all its calls; mark hits, misses and false alarms."""
     calls = stage(read_score_log(spark, data_dir).drop("scored_at").distinct())
-    thresholds = Lookup.of(curves.best_thresholds(calls, _MODEL), _MODEL)
+    curve = curves.score_curve(calls, _MODEL)
+    thresholds = Lookup.of(curves.best_thresholds(curve, _MODEL), _MODEL)
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     predicted = metrics.predicted_fraud(threshold)
     return thresholds.join(calls).select(
@@ -82,23 +83,23 @@ def threshold_forward_check(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [*_MODEL, "month"]
     month = F.trunc(F.to_date("scored_at"), "month").alias("month")
     log = curves.judged(read_score_log(spark, data_dir))
-    calls = stage(
-        log.select("score_id", *_MODEL, month, "score", "is_fraud").distinct().drop("score_id")
-    )
-    carried = curves.best_thresholds(calls, keys).withColumn("month", F.add_months("month", 1))
+    calls = log.select("score_id", *_MODEL, month, "score", "is_fraud").distinct()
+    counts = checkpoint(curves.score_counts(calls, keys))
+    tuned = curves.best_thresholds(curves.curve_of_counts(counts, keys), keys)
+    carried = Lookup.of(tuned.withColumn("month", F.add_months("month", 1)), keys)
+
+    flagged = metrics.predicted_fraud(F.col("threshold"))
     return (
-        Lookup.of(carried, keys)
-        .join(calls)
+        carried.join(counts)
         .fillna({"threshold": DEFAULT_THRESHOLD})
-        .groupBy(*keys, "threshold")
-        .agg(*metrics.confusion_counts(F.col("threshold")))
-        .withColumns(
-            {
-                "month": dates.year_month("month"),
-                "f1_score": metrics.f1_score(F.col("tp"), F.col("fp"), F.col("fn")),
-            }
+        .groupBy(*_MODEL, dates.year_month("month").alias("year_month"), "threshold")
+        .agg(
+            F.sum(F.col("legitimate") * (1 - flagged)).alias("tn"),
+            F.sum(F.col("legitimate") * flagged).alias("fp"),
+            F.sum(F.col("frauds") * (1 - flagged)).alias("fn"),
+            F.sum(F.col("frauds") * flagged).alias("tp"),
         )
-        .withColumnRenamed("month", "year_month")
+        .withColumn("f1_score", metrics.f1_score(F.col("tp"), F.col("fp"), F.col("fn")))
     )
 
 

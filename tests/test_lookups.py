@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows
 def skewed_rows(session):
     """A third of the rows share one key, and a sixth have none."""
     key = F.when(F.col("id") < 1000, 7).when(F.col("id") >= 1500, F.col("id"))
-    return session.range(3000).withColumn("key", key)
+    return session.range(3000, numPartitions=24).withColumn("key", key)
 
 
 def keyed_table(session):
@@ -42,7 +42,7 @@ def test_a_table_within_the_limit_is_broadcast(spark):
 
 def test_only_hot_keys_are_cut_and_in_proportion_to_their_rows(strained):
     key_count, hot = key_spread(skewed_rows(strained), ["key"])
-    assert (key_count, sorted(pieces for _, pieces in hot.collect())) == (1502, [3, 6])
+    assert (key_count, sorted(pieces for _, pieces in hot.collect())) == (1502, [11, 22])
 
 
 @pytest.mark.parametrize("how", ["left", "anti"])
@@ -54,8 +54,10 @@ def test_a_large_table_is_cut_down_to_the_keys_of_a_small_batch(spark, how):
     assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
-def test_a_hot_key_is_joined_by_several_tasks(strained):
-    joined = Lookup.measure(keyed_table(strained), ["key"]).join(skewed_rows(strained))
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different_rows", "copies"])
+def test_a_hot_key_is_joined_by_several_tasks(strained, columns):
+    rows = skewed_rows(strained).select(columns)
+    joined = Lookup.measure(keyed_table(strained), ["key"]).join(rows)
     placed = joined.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in placed if key == 7}) > 1
 
