@@ -28,6 +28,11 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self.file_system.isFile(self.hadoop_path(name))
 
+    def holds(self, qualified_path: str) -> bool:
+        """Whether a path that names its file system is this folder or lies below it."""
+        own = self.file_system.makeQualified(self.hadoop_path()).toString()
+        return f"{qualified_path}/".startswith(f"{own.rstrip('/')}/")
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from paysieve.errors import ConcurrentCommitError, LostProgressError
 from paysieve.files import Folder
 from paysieve.schema import as_struct
-from paysieve.session import small_table
+from paysieve.session import is_local, small_table
 from paysieve.sources.tables import read_parquet
 from paysieve.sources.upserts import StoredCounts
 from paysieve.sources.versions import VersionedTables
@@ -95,10 +95,10 @@ def start(
 
 def _query_settings(spark: SparkSession) -> dict[str, str]:
     """What a query starts with, unless the session sets it."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
+    if is_local(spark):
         # Each partition has a state store of its own, and Spark's 200 would swamp one machine.
-        return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        cores = spark.sparkContext.defaultParallelism
+        return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
     return _STATE_SETTINGS
 
 

@@ -16,23 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.errors import NoSharedFolderError
 from paysieve.files import Folder
+from paysieve.session import is_local
 
 _LOG = logging.getLogger(__name__)
 _SET_UP = threading.Lock()
+_LASTING: list[Staging] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     with _SET_UP:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise NoSharedFolderError(
                     "set spark.checkpoint.dir to a folder that every executor can reach"
                 )
             folder = tempfile.mkdtemp(prefix="paysieve-")
-        if context.getCheckpointDir() is None:
+        if not (in_use and Folder(spark, folder).holds(in_use)):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -53,15 +56,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as a table that lasts until the application ends.
+    """Write ``frame`` as a table that lasts until the application ends or ``release_staged``.
 
     Unlike a checkpoint it is columnar, so a later pass reads only the columns it needs.
     """
     staging = Staging(frame.sparkSession)
     staging.keep_until_exit()
+    _LASTING.append(staging)
     return staging.table(frame, partition_by)
 
 
+def release_staged() -> None:
+    """Remove the tables that ``stage`` has written in this process, between jobs of a long session.
+
+    Results and bundles that were not saved before cannot be used afterwards.
+    """
+    while _LASTING:
+        _LASTING.pop().remove()
+
+
 class Staging:
     """A new, private folder of staged tables; a ``with`` block removes it at its end."""
 
@@ -75,6 +88,9 @@ class Staging:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._folder.file_system.delete(self._folder.hadoop_path(), True)
 
     def keep_until_exit(self) -> None:

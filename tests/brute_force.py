@@ -11,6 +11,22 @@ def digest(transaction_id: int, seed: int = 42) -> str:
     return hashlib.md5(f"{seed}:{transaction_id}".encode()).hexdigest()
 
 
+def csv_fields(line: str) -> list[str] | None:
+    """Split at commas outside quotes; None unless each field is quote-free or wholly quoted."""
+    pieces = [""]
+    for character in line:
+        if character == "," and pieces[-1].count('"') % 2 == 0:
+            pieces.append("")
+        else:
+            pieces[-1] += character
+
+    fields = [piece[1:-1].replace('""', '"') if '"' in piece else piece for piece in pieces]
+    for piece, field in zip(pieces, fields):
+        if '"' in piece and piece != '"' + field.replace('"', '""') + '"':
+            return None
+    return fields
+
+
 def roc_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     legitimate = scores[labels == 0]

@@ -6,6 +6,7 @@ import csv
 import io
 import math
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from hypothesis import example, given
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions import amounts, csv_fields, dates, metrics
 from paysieve.session import small_table
-from tests import made_up
+from tests import brute_force, made_up
 
 
 @given(st.lists(st.datetimes(), min_size=20, max_size=40))
@@ -81,7 +82,7 @@ def test_whatever_a_csv_writer_writes_splits_back_into_its_fields(spark, quoting
     assert split(spark, written.getvalue().splitlines()) == records
 
 
-def test_a_stray_or_unclosed_quote_gives_no_fields(spark):
-    # Made-up damaged lines.
-    lines = ['a"b,c', '"a,b', 'a,"', '"a"b,c', 'a, "b"', '"a" ,b', '"""']
-    assert split(spark, lines) == [None] * len(lines)
+def test_every_short_line_is_split_or_refused_as_a_hand_reader_would(spark):
+    # Made-up lines: all up to eight characters, most with a stray or unclosed quote.
+    lines = ["".join(line) for size in range(9) for line in product('a,"', repeat=size)]
+    assert split(spark, lines) == [brute_force.csv_fields(line) for line in lines]

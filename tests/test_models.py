@@ -15,7 +15,7 @@ import pytest
 from paysieve.errors import SingleClassError
 from paysieve.models import inspection
 from paysieve.models.features import STANDARD
-from paysieve.models.learners import Boosting, Forest, Logistic
+from paysieve.models.learners import Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import HoldOut, train
 from paysieve.plans import modelling, preparation_sql, validation
 from paysieve.plans.shared_sql import SPLIT
@@ -90,6 +90,12 @@ def test_default_models_have_their_full_size():
     assert (Boosting().rounds, Boosting().depth, Boosting().learning_rate) == (300, 6, 0.05)
 
 
+def test_training_tasks_grow_with_the_rows_and_never_get_too_large():
+    sizing = TaskSizing(overhead_rows=100, max_rows=10_000)
+    counts = [sizing.count(rows, cores=8) for rows in (2, 1_600, 50_000, 10**9)]
+    assert counts == [1, 4, 8, 100_000]
+
+
 def test_logistic_coefficients_reach_the_minimum(results, problem, slot_names):
     found = results(modelling.logistic_coefficients).sort_values("slot")
     assert found.feature.tolist() == [*slot_names, "intercept"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -48,10 +49,12 @@ def test_columns_bind_by_either_name_and_nan_becomes_null(spark):
 
 
 # Made-up texts built from the characters that CSV readers and writers treat specially.
-AWKWARD_TEXTS = st.none() | st.text(st.sampled_from('",\\N#\n\r\t x\N{NO-BREAK SPACE}'), max_size=5)
+SPECIAL = '",\\N#\n\r\t\0\x1a x\N{NO-BREAK SPACE}\N{NEXT LINE}\N{BYTE ORDER MARK}'
+AWKWARD_TEXTS = st.none() | st.text(st.sampled_from(SPECIAL), max_size=5)
 
 
 @given(st.lists(AWKWARD_TEXTS, min_size=30, max_size=60))
+@example(["".join(text) for size in range(4) for text in product(SPECIAL, repeat=size)])
 @example([*made_up.LOCATIONS, *made_up.TYPES, "\\\\N", '""', "NA", "x" * 10_000])
 @pytest.mark.parametrize("width", [1, 2])
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, width, texts):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -20,9 +21,10 @@ def session_without_folder(master: str) -> Mock:
     return session
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(NoSharedFolderError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session_without_folder("yarn"))
+        workspace.shared_folder(session_without_folder(master))
 
 
 def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
@@ -43,6 +45,27 @@ def test_staging_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 3
 
 
+def test_releasing_removes_lasting_tables_and_nothing_else(spark):
+    (file,) = workspace.stage(spark.range(3, numPartitions=1)).inputFiles()
+    output = Path(workspace.output_folder(spark, None, "output"))
+    output.mkdir()
+    assert Path(urlparse(file).path).exists()
+
+    workspace.release_staged()
+
+    assert not Path(urlparse(file).path).exists() and output.exists()
+
+
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    workspace.checkpoint(spark.range(3))
+    in_use = spark.sparkContext.getCheckpointDir()
+    workspace.checkpoint(spark.range(3))
+
+    assert not list(tmp_path.rglob("part-*"))
+    assert spark.conf.get("spark.checkpoint.dir") in in_use == spark.sparkContext.getCheckpointDir()
+
+
 def test_actions_run_together_keep_their_order_and_the_callers_job_group(spark):
     context, group = spark.sparkContext, "spark.jobGroup.id"
     context.setLocalProperty(group, "nightly")
