@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.operators.curves import score_counts
-from paysieve.operators.ordering import SLICE, ordered_slices, slice_count
+from paysieve.operators.ordering import SLICE, one_task_per_slice, ordered_slices
 
 _SLICES_PER_RUN = 64
 
@@ -28,11 +28,11 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, "score", (F.col("frauds") + F.col("legitimate")).alias("scored_rows"), "frauds"
     )
     sliced = ordered_slices(points, [*by, "score"])
-    slices = slice_count(sliced)
+    last_slice = sliced.agg(F.max(SLICE)).first()[0] or 0
 
     run_length = 1
     blocks = _pool(sliced.withColumn("last_slice", F.col(SLICE)), by, run_length)
-    while run_length < slices:
+    while run_length <= last_slice:
         run_length *= _SLICES_PER_RUN
         blocks = _pool(blocks, by, run_length)
 
@@ -50,8 +50,7 @@ def isotonic_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.unionByName(markers, allowMissingColumns=True)
-        .repartitionById(slices, SLICE)
+        one_task_per_slice(sliced.unionByName(markers, allowMissingColumns=True))
         .withColumn("calibrated", F.last("rate", ignorenulls=True).over(so_far))
         .where(F.col("rate").isNull())
         .select(*points.columns, "calibrated")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.literals import constant_array
+from paysieve.session import shuffle_partitions
 from paysieve.workspace import checkpoint
 
 SLICE = "_slice"
@@ -28,9 +29,9 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_count(sliced: DataFrame) -> int:
-    """How many slices ``ordered_slices`` made: few for a small table, many for a large one."""
-    return max(sliced.rdd.getNumPartitions(), 1)
+def one_task_per_slice(rows: DataFrame) -> DataFrame:
+    """Partition for a window within slices. Hashing would give some tasks several slices."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
 
 
 def running_totals(
@@ -64,8 +65,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.unionByName(carries, allowMissingColumns=True)
-        .repartitionById(slice_count(sliced), SLICE)
+        one_task_per_slice(sliced.unionByName(carries, allowMissingColumns=True))
         .select(
             *rows.columns,
             _CARRY,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from paysieve.operators import cleaning, csv_validation
+from paysieve.operators.ordering import SLICE
 from paysieve.plans import monitoring, preparation, reports, warehouse
 from paysieve.sources.export_files import read_export_lines
 from paysieve.sources.tables import read_feed
@@ -50,6 +51,14 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir, explain, job):
     assert re.search(r"WindowGroupLimit .* Partial", explain(job(spark, sample_dir), "simple"))
 
 
+@pytest.mark.parametrize("job", [monitoring.threshold_curve, monitoring.calibrate_scores])
+def test_windows_over_scores_stay_within_slices(spark, sample_dir, explain, job):
+    plan = explain(job(spark, sample_dir), "simple")
+    assert "SinglePartition" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all(SLICE in window for window in windows)
+
+
 def test_a_fitted_split_and_small_lookups_are_applied_without_a_shuffle(spark, sample_dir, explain):
     plan = explain(preparation.split_and_encode(spark, sample_dir), "simple")
     assert plan.count("BroadcastHashJoin") == 2 and not re.search(r"\bExchange", plan)
