@@ -17,6 +17,15 @@ from paysieve.session import get_session
 # The kinds of job parameter that can be given as an option. Others need the Python API.
 _OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 
+_HELP = {
+    "data_dir": "the folder that holds the Parquet tables",
+    "source": "a data folder, a CSV file or a folder of CSV files",
+    "landing_dir": "the folder in which CSV files arrive",
+    "output_dir": "where the job writes; default: a new folder in spark.checkpoint.dir",
+    "bundle_dir": "the folder of the saved model bundle",
+    "warehouse_dir": "the folder that holds the nine CSV tables",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: whatever the modules of ``plans`` and ``streaming`` export."""
@@ -31,14 +40,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("paysieve", description="Fraud analytics for card payments.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
 
         _, source, *parameters = inspect.signature(job).parameters.values()
-        command.add_argument(source.name)
+        command.add_argument(source.name, help=_HELP[source.name])
         for parameter in parameters:
             if parameter.annotation in _OPTION_TYPES:
                 command.add_argument(
@@ -46,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
                     type=_OPTION_TYPES[parameter.annotation],
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
+                    help=_HELP.get(parameter.name, f"default: {parameter.default}"),
                 )
         command.add_argument("--save", metavar="PATH", help="store the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")

@@ -59,6 +59,8 @@ def exact_quantiles(rows: DataFrame, wanted: Mapping[str, float]) -> dict[str, f
     next pass zooms into the bucket that holds the position. All columns share the passes, usually
     two or three, and only histograms of bounded size leave the executors.
     """
+    if not all(0 <= quantile <= 1 for quantile in wanted.values()):
+        raise ValueError(f"quantiles must lie between 0 and 1, not {dict(wanted)}")
     columns = list(wanted)
     place, value = F.col("place"), F.col("value")
 

@@ -101,22 +101,29 @@ class StoredFacts:
         with Staging(self._spark) as staging:
             incoming = staging.table(self._newer(_stamped_facts(latest_deliveries(deliveries))))
             ids = Lookup.measure(incoming.select("TransactionID"), ["TransactionID"])
-            outgoing = staging.table(ids.join(self.tables.read(FACT_TABLE), "semi"))
-            changes = stack({1: incoming, -1: outgoing}, "Sign")
 
-            months = partitions_of(changes, _month())
+            # Of the months that stay as they are, no more than these two columns is read.
+            keys = ["TransactionID", "DateKey"]
+            matches = ids.join(self.tables.read(FACT_TABLE).select(keys), "semi")
+            months = partitions_of(matches.unionByName(incoming.select(keys)), _month())
             if months:
-                kept = ids.join(self.tables.read(FACT_TABLE, months), "anti")
-                facts = incoming.unionByName(kept)
-                stored_counts = (each for each in self._counts if each.name in self.tables)
-                written = run_together(
-                    self._spark,
-                    partial(self.tables.write, FACT_TABLE, facts, _month(), months),
-                    *(partial(counts.add, self.tables, changes) for counts in stored_counts),
-                )
-                self.tables.commit(*written)
+                self._rewrite(months, incoming, ids)
             return months
 
+    def _rewrite(self, months: set[str], incoming: DataFrame, ids: Lookup) -> None:
+        stored = self.tables.read(FACT_TABLE, months)
+
+        def write_facts() -> TableChange:
+            facts = incoming.unionByName(ids.join(stored, "anti"))
+            return self.tables.write(FACT_TABLE, facts, _month(), replaced=months)
+
+        def write_counts(counts: StoredCounts) -> TableChange:
+            outgoing = ids.join(stored, "semi")
+            return counts.add(self.tables, stack({1: incoming, -1: outgoing}, "Sign"))
+
+        updates = (partial(write_counts, c) for c in self._counts if c.name in self.tables)
+        self.tables.commit(*run_together(self._spark, write_facts, *updates))
+
     def _newer(self, candidates: DataFrame) -> DataFrame:
         """Drop the candidates whose payment is stored from the same or a later delivery.
 
