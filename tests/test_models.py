@@ -11,6 +11,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.errors import SingleClassError
 from paysieve.models import inspection
@@ -258,6 +259,18 @@ def test_odd_rows_get_scores_that_do_not_depend_on_their_labels(odd_hold_out, od
         assert scored.groupby(inputs, dropna=False).score.nunique().max() == 1
 
 
+def test_changing_the_test_rows_changes_nothing_that_is_fitted(odd_hold_out, odd_bundles):
+    # The ids and labels decide the split, and the amounts the shared high-value cutoff.
+    changed = odd_hold_out.test_rows.withColumns(
+        {"merchant_id": F.lit(7).cast("long"), "location": F.lit("ONLY IN TEST")}
+    )
+    other = HoldOut(odd_hold_out.train_rows.unionByName(changed), odd_hold_out.split)
+    (refitted,) = other.train([Logistic(max_iterations=10)])
+
+    expected = odd_bundles[0].classifier.coefficients.toArray()
+    assert refitted.classifier.coefficients.toArray() == pytest.approx(expected, abs=1e-9)
+
+
 def test_staged_log_odds_add_up_to_the_models_probability(odd_hold_out, odd_bundles):
     boosted = odd_bundles[-1]
     staged = inspection.staged_log_odds(boosted, boosted.score(odd_hold_out.rows), [3])

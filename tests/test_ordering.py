@@ -92,6 +92,11 @@ def test_exact_quantile_skips_nulls_and_interpolates(spark, values, quantile):
     assert exact_quantiles(rows, {"amount": quantile}) == {"amount": expected}
 
 
+def test_a_percentage_is_refused_as_a_quantile(spark):
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        exact_quantiles(spark.range(3), {"id": 90})
+
+
 def test_grouped_quantiles_of_large_and_tiny_groups(strained):
     draw = np.random.default_rng(1)
     groups = dict(enumerate(draw.integers(-50, 400, size).tolist() for size in (2000, 1, 2, 11)))
