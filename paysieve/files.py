@@ -28,10 +28,13 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self.file_system.isFile(self.hadoop_path(name))
 
+    def qualified(self, name: str = "") -> str:
+        """The path together with its file system."""
+        return self.file_system.makeQualified(self.hadoop_path(name)).toString()
+
     def holds(self, qualified_path: str) -> bool:
         """Whether a path that names its file system is this folder or lies below it."""
-        own = self.file_system.makeQualified(self.hadoop_path()).toString()
-        return f"{qualified_path}/".startswith(f"{own.rstrip('/')}/")
+        return f"{qualified_path}/".startswith(f"{self.qualified().rstrip('/')}/")
 
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
@@ -59,9 +62,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file as UTF-8. It is an error if the name is taken."""
+        self.write_bytes(name, text.encode("utf-8"))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self.file_system.create(self.hadoop_path(name), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
