@@ -8,16 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("card_transactions", "transaction_feed", "deployed_scores", "export_lines")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+                connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
