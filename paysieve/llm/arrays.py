@@ -31,11 +31,13 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The first place of each run of equal values."""
-    changes = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=changes[1:])
-    return np.flatnonzero(changes)
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The first place of each run of rows that are equal in all ``columns``."""
+    changes = np.zeros(len(columns[0]), bool)
+    changes[:1] = True
+    for values in columns:
+        changes[1:] |= values[1:] != values[:-1]
+    return changes.nonzero()[0]
 
 
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.files import Folder
-from paysieve.llm.arrays import slices
+from paysieve.llm.arrays import SLICE_BYTES, slices
 from paysieve.session import shuffle_partitions
 from paysieve.workspace import Staging, stage
 
 _PACKAGE = __name__.partition(".")[0]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHIPPING = threading.Lock()
 _SHIPPED_TO: set[str] = set()
@@ -63,18 +64,18 @@ def attach(frame: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     Nothing after the join needs a key's rows together, so adaptive execution splits the partition
     of a text with very many copies.
     """
-    own_key, record = unused_name(frame, "result_key"), unused_name(frame, "result")
+    key_name, record = unused_name(frame, "result_key"), unused_name(frame, "result")
     fields = F.struct(*results.drop("key").columns)
-    packed = results.select(F.col("key").alias(own_key), fields.alias(record))
-    joined = frame.join(packed, key == F.col(own_key), "left")
-    return with_fields(joined, F.col(record)).drop(own_key, record)
+    packed = results.select(F.col("key").alias(key_name), fields.alias(record))
+    joined = frame.withColumn(key_name, key).join(packed, key_name, "left")
+    return with_fields(joined, F.col(record)).drop(key_name, record)
 
 
 def map_texts(
     spark: SparkSession, transform: Callable[[pa.Array], pa.Array], returns: str, texts: Column
 ) -> Column:
     """``transform`` applied to ``texts`` in the Python workers, a few megabytes at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def in_slices(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([transform(batch[part]) for part in slices(batch)])
@@ -108,8 +109,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers, whether or not it is installed there.
+
+    Unless the session has a limit of its own, their batches are also limited to a few megabytes.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(SLICE_BYTES)))
     context = spark.sparkContext
     with _SHIPPING:
         if context.applicationId in _SHIPPED_TO:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import run_starts, slices
-from paysieve.llm.frames import map_texts, ship_package, text_or_empty, with_fields
+from paysieve.llm.frames import map_texts, prepare_workers, text_or_empty, with_fields
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -30,7 +30,7 @@ MAX_LANGUAGES = 512
 _SLOTS = 1 << SLOT_BITS
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-3
-# What a further language must gain for each n-gram of the text, on top of the information criterion.
+# What a further language must gain for each n-gram, on top of the information criterion.
 _GAIN_PER_GRAM = 0.005
 # ASCII signs, digits and white space all read as a space.
 _AS_READ = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -55,7 +55,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
         """Count the n-grams of all rows that have a text and a language."""
-        ship_package(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         labelled = labelled.select(text_or_empty(text).alias("text"), F.col(lang).alias("lang"))
         labelled = labelled.where(F.col("lang").isNotNull())
         if labelled.select("lang").distinct().count() > MAX_LANGUAGES:

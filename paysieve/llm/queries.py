@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.decontamination import find_contamination
+from paysieve.llm.exact_search import VectorIndex, quantised
 from paysieve.llm.frames import utf8_or_empty
+from paysieve.llm.html_extraction import ContentModel
 from paysieve.llm.language_id import LanguageModel
+from paysieve.llm.near_duplicates import NearDuplicates
+from paysieve.llm.piece_encoding import encode_pieces
+from paysieve.llm.repeated_spans import find_repeats, kept_bytes
 from paysieve.llm.secret_scan import BASE_KINDS, find_secrets
 from paysieve.llm.sharding import assign_shards, write_shards
+from paysieve.llm.spans import covered
 from paysieve.llm.tables import read_table, read_tokenizer_file
 from paysieve.llm.token_files import write_token_files
 from paysieve.workspace import output_folder
@@ -18,7 +24,9 @@ SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+PIECE_MODEL = "piece_bpe_32k.model"
 FOLDS, HELD_OUT_FOLD = 4, 2
+QUERY_EVERY, NEIGHBOURS = 100, 10
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,14 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, with weights learned from the pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = ContentModel.fit(pages).extract(pages)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def shuffled_shards(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +98,12 @@ def packed_token_ids(
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, named after its least ``doc_id``."""
+    classes = NearDuplicates().classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict them for all.
 
@@ -97,6 +119,21 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest integer inner product."""
+    vectors = quantised(read_table(spark, data_dir, "embeddings"))
+    queries = vectors.where(F.col("id") % QUERY_EVERY == 0)
+    return VectorIndex.build(vectors).search(queries, NEIGHBOURS)
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = read_tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return encode_pieces(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -108,3 +145,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeated strings of 400 bytes, and a digest of what it keeps."""
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length(utf8_or_empty("text")).cast("long").alias("n_bytes"),
+        covered(F.col("repeats")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )

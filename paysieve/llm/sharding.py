@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import scrambled
-from paysieve.llm.frames import freeing_shuffles, ship_package, unused_name
+from paysieve.llm.frames import freeing_shuffles, prepare_workers, unused_name
 from paysieve.operators.ordering import with_row_index
 
 _ROUNDS = 8
@@ -72,7 +72,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     # The task's number lets the range partitioner part very many copies of one row.
     packed = docs.select(F.struct("*").alias("row"), F.spark_partition_id().alias("task"))

@@ -36,7 +36,7 @@ from paysieve.files import Folder
 from paysieve.functions.literals import constant_array
 from paysieve.llm import bit_packing
 from paysieve.llm.arrays import lists, offsets_of, slices, unlisted
-from paysieve.llm.frames import freeing_shuffles, ship_package, text_or_empty
+from paysieve.llm.frames import freeing_shuffles, prepare_workers, text_or_empty
 from paysieve.llm.word_cache import WordCache
 
 BLOCK_IDS = 1 << 15
@@ -71,7 +71,7 @@ def write_token_files(
     written, ordered by a hash of the text. An empty table gives an empty stream.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     highest_id = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
     width = bit_packing.bits_needed(highest_id + 1)
 
@@ -125,7 +125,7 @@ class TokenFiles:
 
         ``ids`` are little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``.
         """
-        ship_package(self.blocks.sparkSession)
+        prepare_workers(self.blocks.sparkSession)
         unpack = partial(_documents, self.bits_per_id)
         columns = "doc_id bigint, start bigint, ids binary"
         return self._placed(self.blocks).mapInArrow(unpack, columns)
@@ -224,7 +224,9 @@ class _Encoder:
         return np.array(encoding.ids, np.int32)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> _Encoder:
+    return _Encoder(tokenizer_json)
 
 
 def _is_wordwise(settings: dict) -> bool:
@@ -237,5 +239,5 @@ def _is_wordwise(settings: dict) -> bool:
         and first_split.get("pattern") == {"Regex": _WORD_PATTERN}
         and (first_split["behavior"], first_split["invert"]) == ("Removed", True)
         and not settings["model"].get("dropout")
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and all(t["content"].split() == [t["content"]] for t in settings["added_tokens"])
     )
