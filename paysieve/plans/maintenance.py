@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.star_schema import fact_month
 from paysieve.sources.tables import read_distinct_history, read_feed
-from paysieve.sources.upserts import StoredCounts, StoredFacts, hash_bucket, signed_count
+from paysieve.sources.upserts import StoredCounts, StoredFacts, signed_count
 from paysieve.workspace import output_folder
 
 __all__ = ["merge_feed_into_fact", "refresh_merchant_dimension", "restate_monthly_fraud"]
@@ -39,17 +39,16 @@ def _count_months(changes: DataFrame) -> DataFrame:
         .agg(
             signed_count().alias("Transactions"),
             signed_count(F.col("IsFraud") == 1).alias("FraudCount"),
+            signed_count(F.col("DeliveryID").isNotNull()).alias("Delivered"),
         )
     )
 
 
 # The dimension stores counts rather than its rate, since only counts can be taken back exactly.
-MERCHANTS = StoredCounts(
-    "Dim_Merchant", ["MerchantID"], _count_merchants, lambda: hash_bucket("MerchantID")
-)
-MONTHS = StoredCounts(
-    "OLAP_Fraud_By_Date", ["YearMonth"], _count_months, lambda: F.substring("YearMonth", 1, 4)
-)
+MERCHANTS = StoredCounts("Dim_Merchant", ["MerchantID"], _count_merchants)
+MONTHS = StoredCounts("OLAP_Fraud_By_Date", ["YearMonth"], _count_months)
+# Counted before the first merge and never again.
+HISTORY_MONTHS = StoredCounts("History_By_Date", ["YearMonth"], _count_months)
 
 
 def merge_feed_into_fact(
@@ -71,29 +70,32 @@ def refresh_merchant_dimension(
     facts = _stored_history(spark, data_dir, output_dir, [MERCHANTS])
     facts.merge(read_feed(spark, data_dir))
     rate = F.try_divide("FraudCount", "LabelledCount").alias("MerchantFraudRate")
-    return facts.tables.read(MERCHANTS.name).select("MerchantID", "MerchantTransactionCount", rate)
+    return MERCHANTS.read(facts.tables).select("MerchantID", "MerchantTransactionCount", rate)
 
 
 def restate_monthly_fraud(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite just the months that the feed touches, and report every month before and after."""
+    """Rewrite just the months that the feed touches, and report every month before and after.
+
+    "Before" is always the history, so a rerun gives the same report. A month is restated if it
+    holds a delivery or has lost a row of the history.
+    """
     facts = _stored_history(spark, data_dir, output_dir, [MONTHS])
+    facts.merge(read_feed(spark, data_dir))
     measures = ("Transactions", "FraudCount")
 
-    def stored_summary(moment: str) -> DataFrame:
-        names = {measure: measure + moment for measure in measures}
-        return facts.tables.read(MONTHS.name).withColumnsRenamed(names)
-
-    before = stored_summary("Before")
-    restated = facts.merge(read_feed(spark, data_dir))
-    after = stored_summary("After")
+    def summary(counts: StoredCounts, moment: str) -> DataFrame:
+        names = {measure: measure + moment for measure in (*measures, "Delivered")}
+        return counts.read(facts.tables).withColumnsRenamed(names)
 
+    restated = F.expr("DeliveredAfter > 0 OR TransactionsAfter != TransactionsBefore")
     counts = [measure + moment for measure in measures for moment in ("Before", "After")]
     return (
-        before.join(after, "YearMonth", "full")
-        .select("YearMonth", *counts, F.col("YearMonth").isin(sorted(restated)).alias("Restated"))
+        summary(HISTORY_MONTHS, "Before")
+        .join(summary(MONTHS, "After"), "YearMonth", "full")
         .fillna(0)
+        .select("YearMonth", *counts, restated.alias("Restated"))
     )
 
 
@@ -106,5 +108,5 @@ def _stored_history(
     """
     facts = StoredFacts(spark, output_folder(spark, output_dir, "warehouse"), [MERCHANTS, MONTHS])
     facts.create(read_distinct_history(spark, data_dir))
-    facts.start_counting(needed)
+    facts.start_counting([HISTORY_MONTHS, *needed])
     return facts

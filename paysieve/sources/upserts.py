@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,53 +14,45 @@ from paysieve.operators.lookups import Lookup
 from paysieve.operators.reshaping import stack
 from paysieve.operators.star_schema import FACT_TABLE, fact_month, fact_rows
 from paysieve.session import run_together
+from paysieve.sources.runs import Runs, key_ranges
 from paysieve.sources.versions import TableChange, VersionedTables, partitions_of
 from paysieve.workspace import Staging
 
 UNDATED = "undated"
-# Part of the stored layout: tables written with one number cannot be updated with another.
-HASH_BUCKETS = 16
+
+_ID = "TransactionID"
 
 
 @dataclass(frozen=True)
 class StoredCounts:
-    """A stored table of counts that changes by adding to it.
+    """A stored table of counts. A change only appends its increments, and reading adds them up.
 
     ``count`` turns input rows into the ``keys`` and the counts to add, which may be negative.
-    ``partition`` names a row's partition from its keys.
     """
 
     name: str
     keys: Sequence[str]
     count: Callable[[DataFrame], DataFrame]
-    partition: Callable[[], Column]
 
     def declare(self, tables: VersionedTables, rows: DataFrame) -> None:
         """Create the table empty, for input shaped like ``rows``, unless it exists."""
         tables.declare(self.name, self.count(rows).schema)
 
     def add(self, tables: VersionedTables, rows: DataFrame) -> TableChange:
-        if not tables.partitions(self.name):
-            return self._write(tables, self.count(rows), replaced=())
-        with Staging(tables.spark) as staging:
-            return self.add_counted(tables, staging.table(self.count(rows)))
+        return Runs(self.name, combine=self._totals).append(tables, self.count(rows))
 
-    def add_counted(self, tables: VersionedTables, increments: DataFrame) -> TableChange:
-        """Rewrite the partitions that are touched. A key whose counts all reach 0 is deleted."""
-        touched = partitions_of(increments, self.partition())
-        return self._write(tables, tables.read(self.name, touched).unionByName(increments), touched)
+    def read(self, tables: VersionedTables) -> DataFrame:
+        """One row for each key, unless its counts have all come to 0."""
+        return self._totals(tables.read(self.name))
 
-    def _write(
-        self, tables: VersionedTables, counts: DataFrame, replaced: Collection[str]
-    ) -> TableChange:
-        measures = [name for name in counts.columns if name not in self.keys]
-        sums = counts.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
-        left = sums.where(sum(F.abs(name) for name in measures) > 0)
-        return tables.write(self.name, left, self.partition(), replaced, compact=True)
+    def _totals(self, increments: DataFrame) -> DataFrame:
+        measures = [name for name in increments.columns if name not in self.keys]
+        sums = increments.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures))
+        return sums.where(sum(F.abs(name) for name in measures) > 0)
 
 
 class StoredFacts:
-    """The fact table, stored by month, and the counts that are kept in step with it.
+    """The fact table, stored by month and sorted by id, and the counts kept in step with it.
 
     A fact remembers the delivery that wrote it, and only a later delivery replaces it. Facts and
     counts are committed as one. So deliveries may be merged again, in any batches and any order,
@@ -88,7 +80,8 @@ class StoredFacts:
                     "received_at": F.lit(None).cast("timestamp_ntz"),
                 }
             )
-            self.tables.commit(self.tables.write(FACT_TABLE, _stamped_facts(undelivered), _month()))
+            facts = _stamped_facts(undelivered)
+            self.tables.commit(self.tables.write(FACT_TABLE, facts, _month(), sort_key=_ID))
 
     def start_counting(self, counts: Sequence[StoredCounts]) -> None:
         """Build those of ``counts`` that are not stored yet from the facts as they stand."""
@@ -96,26 +89,29 @@ class StoredFacts:
         for missing in (each for each in counts if each.name not in self.tables):
             self.tables.commit(missing.add(self.tables, facts))
 
-    def merge(self, deliveries: DataFrame) -> set[str]:
-        """Let each payment's latest delivery replace its rows; returns the rewritten months."""
+    def merge(self, deliveries: DataFrame) -> None:
+        """Let each payment's latest delivery replace its rows.
+
+        Only the months that change are rewritten. Of the others, no more is read than the pages
+        whose ids are near those of the deliveries.
+        """
         with Staging(self._spark) as staging:
-            incoming = staging.table(self._newer(_stamped_facts(latest_deliveries(deliveries))))
-            ids = Lookup.measure(incoming.select("TransactionID"), ["TransactionID"])
+            latest = staging.table(_stamped_facts(latest_deliveries(deliveries)))
+            nearby = self.tables.read(FACT_TABLE).where(key_ranges(latest, _ID))
+            incoming = staging.table(_newer(latest, nearby))
+            ids = Lookup.measure(incoming.select(_ID), [_ID])
 
-            # Of the months that stay as they are, no more than these two columns is read.
-            keys = ["TransactionID", "DateKey"]
-            matches = ids.join(self.tables.read(FACT_TABLE).select(keys), "semi")
-            months = partitions_of(matches.unionByName(incoming.select(keys)), _month())
+            matches = ids.join(nearby.select(_ID, "DateKey"), "semi")
+            months = partitions_of(matches.unionByName(incoming.select(_ID, "DateKey")), _month())
             if months:
                 self._rewrite(months, incoming, ids)
-            return months
 
     def _rewrite(self, months: set[str], incoming: DataFrame, ids: Lookup) -> None:
         stored = self.tables.read(FACT_TABLE, months)
 
         def write_facts() -> TableChange:
             facts = incoming.unionByName(ids.join(stored, "anti"))
-            return self.tables.write(FACT_TABLE, facts, _month(), replaced=months)
+            return self.tables.write(FACT_TABLE, facts, _month(), months, sort_key=_ID)
 
         def write_counts(counts: StoredCounts) -> TableChange:
             outgoing = ids.join(stored, "semi")
@@ -124,24 +120,18 @@ class StoredFacts:
         updates = (partial(write_counts, c) for c in self._counts if c.name in self.tables)
         self.tables.commit(*run_together(self._spark, write_facts, *updates))
 
-    def _newer(self, candidates: DataFrame) -> DataFrame:
-        """Drop the candidates whose payment is stored from the same or a later delivery.
 
-        A delivered payment has one row on either side, so this join has no hot key.
-        """
-        stamp = F.struct("ReceivedAt", "DeliveryID")
-        delivered = (
-            self.tables.read(FACT_TABLE)
-            .where(F.col("DeliveryID").isNotNull())
-            .select(F.col("TransactionID").alias("stored_id"), stamp.alias("stored_stamp"))
-        )
-        outdated = (F.col("TransactionID") == F.col("stored_id")) & (stamp <= F.col("stored_stamp"))
-        return candidates.join(delivered, outdated, "anti")
-
-
-def hash_bucket(*keys: str) -> Column:
-    """A partition for keys without a natural one, so that a small change rewrites little."""
-    return F.pmod(F.xxhash64(*keys), F.lit(HASH_BUCKETS))
+def _newer(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Drop the candidates whose payment is stored from the same or a later delivery.
+
+    A delivered payment has one row on either side, so this join has no hot key.
+    """
+    stamp = F.struct("ReceivedAt", "DeliveryID")
+    delivered = stored.where(F.col("DeliveryID").isNotNull()).select(
+        F.col(_ID).alias("stored_id"), stamp.alias("stored_stamp")
+    )
+    outdated = (F.col(_ID) == F.col("stored_id")) & (stamp <= F.col("stored_stamp"))
+    return candidates.join(delivered, outdated, "anti")
 
 
 def signed_count(where: Column | None = None) -> Column:

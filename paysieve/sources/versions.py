@@ -12,6 +12,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysieve.errors import ConcurrentCommitError
@@ -98,17 +99,19 @@ class VersionedTables:
         rows: DataFrame,
         partition: Column,
         replaced: Collection[str] = (),
-        compact: bool = False,
+        sort_key: str | None = None,
     ) -> TableChange:
         """Write ``rows`` to take the place of the ``replaced`` partitions at the next commit.
 
-        ``partition`` must give a short plain name that is never null, such as a month. With
-        ``compact``, a shuffle gives a small partition one file and spreads a large one over tasks.
+        ``partition`` must give a short plain name that is never null, such as a month. With a
+        ``sort_key``, each file holds one sorted range of it, and each task writes few files.
         """
         folder = self._log.new_subfolder(table)
         placed = rows.withColumn(_PARTITION, partition)
-        if compact:
-            placed = placed.hint("rebalance", _PARTITION)
+        if sort_key:
+            # The hash lets a key with very many rows fill several tasks.
+            placed = placed.repartitionByRange(_PARTITION, sort_key, F.xxhash64(*rows.columns))
+            placed = placed.sortWithinPartitions(_PARTITION, sort_key)
         placed.write.partitionBy(_PARTITION).parquet(f"{self._log.root}/{folder}")
         written = {
             name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}"

@@ -5,5 +5,6 @@ job takes ``(spark, data_dir, output_dir)``, works off whatever has arrived sinc
 that output folder, and returns the stored result.
 
 No job sets a watermark. Corrections arrive months late and some rows are dated a year ahead, so any
-watermark would either drop rows or be pushed past good ones. State is kept in RocksDB instead.
+watermark would either drop rows or be pushed past good ones. What a job must remember is kept in
+tables sorted by id instead, of which a batch reads only the parts near its own ids.
 """

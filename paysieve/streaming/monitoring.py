@@ -35,15 +35,8 @@ def _count_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-HOURLY_VOLUME = StoredCounts(
-    "hourly_volume",
-    ["hour_start", "location"],
-    _count_hours,
-    lambda: dates.year_month("hour_start"),
-)
-DAILY_METRICS = StoredCounts(
-    "daily_metrics", ["model_name", "score_date"], _count_calls, lambda: F.year("score_date")
-)
+HOURLY_VOLUME = StoredCounts("hourly_volume", ["hour_start", "location"], _count_hours)
+DAILY_METRICS = StoredCounts("daily_metrics", ["model_name", "score_date"], _count_calls)
 
 
 def stream_hourly_volume(
@@ -53,7 +46,7 @@ def stream_hourly_volume(
     folder = output_folder(spark, output_dir, "stream_hourly_volume")
     feed = runtime.stream_table(spark, data_dir, FEED_TABLE, schema.FEED)
     runtime.finish(start_hourly_volume(feed, folder), start_setting_aside(feed, folder))
-    return VersionedTables(spark, folder).read(HOURLY_VOLUME.name)
+    return HOURLY_VOLUME.read(VersionedTables(spark, folder))
 
 
 def start_hourly_volume(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -65,7 +58,7 @@ def start_hourly_volume(feed: DataFrame, folder: str, every: str | None = None)
         "location",
         F.explode(roles).alias("as_fraud"),
     )
-    return runtime.start_counting(runtime.first_arrivals(sightings), HOURLY_VOLUME, folder, every)
+    return runtime.start_counting(sightings, "transaction_id", HOURLY_VOLUME, folder, every)
 
 
 def start_setting_aside(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -93,11 +86,11 @@ def stream_model_monitor(
     log = runtime.stream_table(spark, data_dir, SCORE_LOG_TABLE, schema.SCORE_LOG)
     runtime.finish(start_model_monitor(log, folder))
     f1_score = metrics.f1_score(F.col("tp"), F.col("fp"), F.col("fn"))
-    return VersionedTables(spark, folder).read(DAILY_METRICS.name).withColumn("f1_score", f1_score)
+    return DAILY_METRICS.read(VersionedTables(spark, folder)).withColumn("f1_score", f1_score)
 
 
 def start_model_monitor(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """A call counts once, however late it or its copies arrive."""
     day = F.to_date("scored_at").alias("score_date")
     calls = log.select("score_id", "model_name", day, "score", "is_fraud")
-    return runtime.start_counting(runtime.first_arrivals(calls), DAILY_METRICS, folder, every)
+    return runtime.start_counting(calls, "score_id", DAILY_METRICS, folder, every)

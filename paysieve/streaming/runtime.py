@@ -2,37 +2,26 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from paysieve.errors import ConcurrentCommitError, LostProgressError
 from paysieve.files import Folder
+from paysieve.functions.rows import row_digest
 from paysieve.schema import as_struct
-from paysieve.session import is_local, small_table
+from paysieve.session import run_together, small_table
+from paysieve.sources.runs import Runs
 from paysieve.sources.tables import read_parquet
 from paysieve.sources.upserts import StoredCounts
-from paysieve.sources.versions import VersionedTables
+from paysieve.sources.versions import TableChange, VersionedTables
 from paysieve.workspace import Staging
 
 BATCH_BYTES_SETTING = "spark.paysieve.maxBytesPerBatch"
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-# RocksDB keeps state on disk rather than on the heap, and the change log spares each batch the
-# upload of a snapshot.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = threading.Lock()
-
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that cuts a backlog into batches of bounded size."""
@@ -52,21 +41,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     return file_stream(spark).schema(schema).parquet(f"{data_dir}/{source}")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Run it in update mode.
-
-    ``dropDuplicates`` would shuffle every copy of a row to the task that holds its state. As an
-    aggregate, copies collapse before the shuffle. A row is new while its first batch is also its
-    last; Spark logs a batch's timestamp, so a replayed batch decides the same way.
-    """
-    seen = (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    )
-    return seen.where("_is_new").drop("_is_new")
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: str | None
 ) -> StreamingQuery:
@@ -80,26 +54,7 @@ def start(
         raise LostProgressError(f"{folder}/{name} exists but {progress} does not; use a new folder")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/{progress}")
-    with _STARTING:
-        defaults = _query_settings(spark)
-        unset = defaults.keys() - spark.conf.getAll.keys()
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
-def _query_settings(spark: SparkSession) -> dict[str, str]:
-    """What a query starts with, unless the session sets it."""
-    if is_local(spark):
-        # Each partition has a state store of its own, and Spark's 200 would swamp one machine.
-        cores = spark.sparkContext.defaultParallelism
-        return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
-    return _STATE_SETTINGS
+    return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/{progress}").start()
 
 
 def start_batches(
@@ -110,7 +65,7 @@ def start_batches(
     every: str | None,
 ) -> StreamingQuery:
     """Start a query that hands each batch to ``handle``, which must bear seeing one twice."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     return start(stream.sparkSession, writer, folder, name, every)
 
 
@@ -130,8 +85,6 @@ def append_batch(
     """Add a batch to a table as a partition of its own, which appears whole and only once."""
     table, partition = Folder(rows.sparkSession, f"{folder}/{name}"), f"batch_id={batch_id}"
     if table.exists(partition):
-        # A replayed batch must still be run through, or Spark does not save its state.
-        rows.write.format("noop").mode("append").save()
         return
     draft = table.draft_name()
     rows.write.partitionBy(*partition_by).parquet(f"{table.path}/{draft}")
@@ -149,19 +102,48 @@ def read_appended(
     return spark.read.schema(schema).parquet(f"{folder}/{name}").select(schema.names)
 
 
-def start_counting(
-    stream: DataFrame, counts: StoredCounts, folder: str, every: str | None
+def start_first_arrivals(
+    stream: DataFrame,
+    key: str,
+    handle: Callable[[VersionedTables, DataFrame, int], Sequence[TableChange]],
+    folder: str,
+    name: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Start adding a stream's rows to stored counts, committed with each batch's number."""
+    """Start handing each distinct row to ``handle`` once, in the batch that first brings it.
+
+    A row is remembered by its integer ``key`` and a digest, in a table sorted by the key, so a
+    batch looks only at the earlier rows with keys near its own. What ``handle`` returns is
+    committed together with that memory. A batch that was stopped before is handed over again.
+    """
     spark = stream.sparkSession
-    tables = VersionedTables(spark, folder)
-    counts.declare(tables, stream)
+    tables, seen = VersionedTables(spark, folder), Runs(f"{name}_seen", key)
+    digest = row_digest(stream).alias("_digest")
+    tables.declare(seen.name, stream.select(key, digest).schema)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that is already counted must be run through, or its state is not saved.
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.last_batch:
+            return
         with Staging(spark) as staging:
-            increments = staging.table(counts.count(batch))
-            if batch_id > tables.last_batch:
-                tables.commit(counts.add_counted(tables, increments), batch_id=batch_id)
+            rows = staging.table(batch.distinct().select("*", digest))
+            new = staging.table(rows.join(seen.near(tables, rows), "_digest", "anti"))
+            remembered, changes = run_together(
+                spark,
+                lambda: seen.append(tables, new.select(key, "_digest")),
+                lambda: handle(tables, new.drop("_digest"), batch_id),
+            )
+            tables.commit(remembered, *changes, batch_id=batch_id)
+
+    return start_batches(stream, take, folder, name, every)
+
+
+def start_counting(
+    stream: DataFrame, key: str, counts: StoredCounts, folder: str, every: str | None
+) -> StreamingQuery:
+    """Start adding each distinct row of a stream to stored counts, exactly once."""
+    counts.declare(VersionedTables(stream.sparkSession, folder), stream)
+
+    def add(tables: VersionedTables, rows: DataFrame, _: int) -> list[TableChange]:
+        return [counts.add(tables, rows)]
 
-    return start_batches(stream, add, folder, counts.name, every)
+    return start_first_arrivals(stream, key, add, folder, counts.name, every)

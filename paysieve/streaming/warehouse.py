@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,16 +13,16 @@ from paysieve.operators.cleaning import latest_deliveries
 from paysieve.operators.lookups import Lookup
 from paysieve.operators.reshaping import melt_as_text, stack
 from paysieve.session import run_together
+from paysieve.sources.runs import Runs
 from paysieve.sources.tables import FEED_TABLE
-from paysieve.sources.upserts import StoredCounts, hash_bucket, signed_count
+from paysieve.sources.upserts import StoredCounts, signed_count
 from paysieve.sources.versions import TableChange, VersionedTables
 from paysieve.streaming import runtime
 from paysieve.workspace import Staging, output_folder
 
 __all__ = ["stream_fact_append", "stream_olap_summaries"]
 
-COUNTED_VERSIONS = "counted_versions"
-_BATCHES_PER_FOLD = 64
+COUNTED_VERSIONS = Runs("counted_versions", "transaction_id", combine=latest_deliveries)
 
 
 def stream_fact_append(
@@ -38,12 +38,14 @@ def stream_fact_append(
 def start_fact_append(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Every version of a payment is a fact of its own; only exact repeats are dropped."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        runtime.append_batch(batch, folder, star_schema.FACT_TABLE, batch_id)
+    def append(_: VersionedTables, rows: DataFrame, batch_id: int) -> list[TableChange]:
+        runtime.append_batch(star_schema.fact_rows(rows), folder, star_schema.FACT_TABLE, batch_id)
+        return []
 
-    versions = runtime.first_arrivals(feed.select(*schema.TRANSACTION_COLUMNS))
-    facts = star_schema.fact_rows(versions)
-    return runtime.start_batches(facts, append, folder, star_schema.FACT_TABLE, every)
+    versions = feed.select(*schema.TRANSACTION_COLUMNS)
+    return runtime.start_first_arrivals(
+        versions, "transaction_id", append, folder, star_schema.FACT_TABLE, every
+    )
 
 
 def _count_dimensions(changes: DataFrame) -> DataFrame:
@@ -64,14 +66,7 @@ def _count_dimensions(changes: DataFrame) -> DataFrame:
     )
 
 
-def _summary_partition() -> Column:
-    bucket = F.when(F.col("dimension") == "merchant", hash_bucket("dim_value"))
-    return F.concat_ws("-", "dimension", bucket)
-
-
-SUMMARIES = StoredCounts(
-    "fraud_summaries", ["dimension", "dim_value"], _count_dimensions, _summary_partition
-)
+SUMMARIES = StoredCounts("fraud_summaries", ["dimension", "dim_value"], _count_dimensions)
 
 
 def stream_olap_summaries(
@@ -81,18 +76,18 @@ def stream_olap_summaries(
     folder = output_folder(spark, output_dir, "stream_olap_summaries")
     feed = runtime.stream_table(spark, data_dir, FEED_TABLE, schema.FEED)
     runtime.finish(start_olap_summaries(feed, folder))
-    return VersionedTables(spark, folder).read(SUMMARIES.name)
+    return SUMMARIES.read(VersionedTables(spark, folder))
 
 
 def start_olap_summaries(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """A newer version of a payment takes back what the older one added.
 
-    What to take back is looked up in a log of the versions that were ever counted. A batch only
-    appends to it, in the same commit as the summaries, so its writes do not grow with the past.
+    What to take back is looked up in a log of the counted versions that is sorted by id. A batch
+    reads the parts near its own ids and appends to it, in the same commit as the summaries.
     """
     spark = feed.sparkSession
     tables = VersionedTables(spark, folder)
-    tables.declare(COUNTED_VERSIONS, feed.schema)
+    tables.declare(COUNTED_VERSIONS.name, feed.schema)
     SUMMARIES.declare(tables, feed.withColumn("Sign", F.lit(1)))
 
     def apply(deliveries: DataFrame, batch_id: int) -> None:
@@ -101,23 +96,14 @@ def start_olap_summaries(feed: DataFrame, folder: str, every: str | None = None)
         with Staging(spark) as staging:
             incoming = staging.table(latest_deliveries(deliveries))
             ids = Lookup.measure(incoming.select("transaction_id"), ["transaction_id"])
-            known = ids.join(tables.read(COUNTED_VERSIONS), "semi")
+            known = ids.join(COUNTED_VERSIONS.near(tables, incoming), "semi")
             before = staging.table(latest_deliveries(known))
             after = latest_deliveries(before.unionByName(incoming))
             written = run_together(
                 spark,
-                lambda: _log_versions(tables, after, batch_id),
+                lambda: COUNTED_VERSIONS.append(tables, after),
                 lambda: SUMMARIES.add(tables, stack({1: after, -1: before}, "Sign")),
             )
             tables.commit(*written, batch_id=batch_id)
 
     return runtime.start_batches(feed, apply, folder, SUMMARIES.name, every)
-
-
-def _log_versions(tables: VersionedTables, versions: DataFrame, batch_id: int) -> TableChange:
-    """Add a batch's versions to the log. A long log is cut down to the latest ones meanwhile."""
-    folded = set(tables.partitions(COUNTED_VERSIONS))
-    if len(folded) < _BATCHES_PER_FOLD:
-        return tables.write(COUNTED_VERSIONS, versions, F.lit(batch_id))
-    latest = latest_deliveries(tables.read(COUNTED_VERSIONS).unionByName(versions))
-    return tables.write(COUNTED_VERSIONS, latest, F.lit(batch_id), replaced=folded)

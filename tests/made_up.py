@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -61,6 +61,15 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def spoil_rows(files: Iterable[Path]) -> None:
+    """Overwrite the rows of Parquet files but not their statistics, so that reading one fails."""
+    for file in files:
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4].ljust(footer, b"\xff") + content[footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+
 def payments(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     return small_table(spark, rows, schema.TRANSACTIONS)
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from paysieve.operators.star_schema import FACT_TABLE
 from paysieve.plans import maintenance, maintenance_sql
+from paysieve.session import small_table
+from paysieve.sources.runs import key_ranges
 from paysieve.sources.versions import VersionedTables
 from tests import made_up
 from tests.comparison import assert_matches_sql
@@ -50,16 +53,43 @@ def test_a_correction_empties_its_old_month_and_merchant_and_leaves_other_months
 
     correction = made_up.payment(1, None, transaction_date=MARCH, merchant_id=30)
     made_up.write_tables(data, transaction_feed=[(100, APRIL, *correction)])
-    report = maintenance.restate_monthly_fraud(spark, str(data), out)
-
-    assert sorted(report.collect()) == [
-        ("2024-01", 1, 0, 1, 0, True),
-        ("2024-02", 1, 1, 1, 1, False),
-        ("2024-03", 0, 1, 0, 0, True),
-    ]
+    for _ in range(2):
+        assert sorted(maintenance.restate_monthly_fraud(spark, str(data), out).collect()) == [
+            ("2024-01", 1, 0, 1, 0, True),
+            ("2024-02", 1, 1, 1, 1, False),
+            ("2024-03", 0, 1, 0, 0, True),
+        ]
     tables = VersionedTables(spark, out)
     after = tables.partitions(FACT_TABLE)
     assert set(after) == {"2024-02", "2024-03", "undated"}
     assert (after["2024-02"], after["undated"]) == (before["2024-02"], before["undated"])
-    merchants = tables.read(maintenance.MERCHANTS.name)
+    merchants = maintenance.MERCHANTS.read(tables)
     assert sorted(merchants.collect()) == [(20, 2, 2, 1), (30, 1, 0, 0)]
+
+
+def test_one_correction_reads_one_month_and_adds_two_rows_to_the_dimension(spark, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "out"
+    history = [
+        made_up.payment(n, transaction_date=datetime(2023, 1 + n // 100, 5), merchant_id=n)
+        for n in range(1200)
+    ]
+    made_up.write_tables(data, card_transactions=history, transaction_feed=[])
+    maintenance.refresh_merchant_dimension(spark, str(data), str(out))
+    stored = set(out.rglob("*.parquet"))
+    made_up.spoil_rows(file for file in stored if not file.parent.name.endswith("2023-06"))
+
+    correction = made_up.payment(555, transaction_date=datetime(2023, 6, 9), merchant_id=7)
+    made_up.write_tables(data, transaction_feed=[(1, APRIL, *correction)])
+    maintenance.refresh_merchant_dimension(spark, str(data), str(out))
+
+    written = set(out.rglob("*.parquet")) - stored
+    assert sorted(pq.read_metadata(file).num_rows for file in written) == [2, 100]
+
+
+@pytest.mark.parametrize(
+    "keys", [[], [None], [7], [-(2**63), -1, 0, None, 2**63 - 1], [n**3 for n in range(-99, 99)]]
+)
+def test_key_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, keys):
+    batch = small_table(spark, [(key,) for key in keys], "key bigint")
+    stored = batch.union(small_table(spark, [(930_000,)], "key bigint"))
+    assert [row.key for row in stored.where(key_ranges(batch, "key")).collect()] == keys

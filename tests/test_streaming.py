@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from paysieve import schema
 from paysieve.errors import LostProgressError, MissingColumnsError
 from paysieve.plans import ingest_sql
+from paysieve.sources import runs
 from paysieve.sources.tables import FEED_TABLE
 from paysieve.sources.versions import VersionedTables
 from paysieve.streaming import final_results_sql, ingest, monitoring, runtime, scoring, warehouse
@@ -79,15 +82,36 @@ def test_deliveries_that_are_not_on_time_are_set_aside_with_their_reason(spark,
     assert_same_rows(set_aside.select("delivery_id", "reason").collect(), rows_of(expected))
 
 
-def test_summaries_stay_right_when_the_version_log_is_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "_BATCHES_PER_FOLD", 1)
+def test_summaries_stay_right_when_the_stored_runs_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "RUNS_PER_MERGE", 2)
     data, output, feed = tmp_path / "data", str(tmp_path / "output"), made_up.odd_feed()
-    for start in range(3):
-        made_up.write_tables(data, transaction_feed=feed[start::3])
+    for start in range(5):
+        made_up.write_tables(data, transaction_feed=feed[start::5])
         summaries = warehouse.stream_olap_summaries(spark, str(data), output)
 
     assert_matches_sql(summaries.toArrow(), final_results_sql.LIVE_SUMMARIES_SQL, str(data))
-    assert list(VersionedTables(spark, output).partitions(warehouse.COUNTED_VERSIONS)) == ["2"]
+    for table in (warehouse.COUNTED_VERSIONS, warehouse.SUMMARIES):
+        assert sorted(VersionedTables(spark, output).partitions(table.name)) == ["0-0", "2-0"]
+
+
+@pytest.mark.parametrize(
+    "start", [warehouse.start_fact_append, warehouse.start_olap_summaries], ids=["facts", "olap"]
+)
+def test_a_batch_of_new_ids_neither_reads_nor_rewrites_what_is_stored(spark, tmp_path, start):
+    data, output = tmp_path / "data", tmp_path / "output"
+
+    def deliver(*ids: int) -> None:
+        deliveries = [(n, datetime(2024, 4, 3, 10), *made_up.payment(n)) for n in ids]
+        made_up.write_tables(data, transaction_feed=deliveries)
+        feed = runtime.stream_table(spark, str(data), FEED_TABLE, schema.FEED)
+        runtime.finish(start(feed, str(output)))
+
+    deliver(*range(1000, 3000))
+    stored = set(output.rglob("*.parquet"))
+    made_up.spoil_rows(stored)
+    deliver(5, 9000)
+    written = set(output.rglob("*.parquet")) - stored
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 6
 
 
 def test_export_files_load_once_across_a_stop(spark, tmp_path, odd_dir):
@@ -145,5 +169,5 @@ def test_a_polling_query_picks_up_new_files_and_leaves_the_session_as_it_was(spa
         query.stop()
 
     assert spark.read.parquet(str(output / "Fact_Transactions")).count() == 2
-    assert "RocksDB" in (output / "progress/Fact_Transactions/offsets/0").read_text()
+    assert not (output / "progress/Fact_Transactions/state").exists()
     assert spark.conf.getAll == settings
