@@ -11,7 +11,14 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.frames import attach, content_key, settle, text_or_empty, unused_name
+from paysieve.llm.frames import (
+    attach,
+    content_key,
+    once_per_row,
+    settle,
+    text_or_empty,
+    unused_name,
+)
 from paysieve.llm.spans import covered, gaps, merged_spans, or_no_spans
 from paysieve.operators.lookups import Lookup
 from paysieve.workspace import Staging
@@ -131,7 +138,7 @@ def _occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
     )
     start, length = F.col("start"), F.col("length")
     candidates = (
-        texts.select(content_key(F.col("text")).alias("key"), _words(F.col("text")))
+        texts.select(once_per_row(content_key(F.col("text")).alias("key"), _words(F.col("text"))))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"))))
         .select("*", opening(F.col("words"), start))
         .join(F.broadcast(openings), "opening")

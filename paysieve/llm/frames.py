@@ -58,6 +58,14 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return holding.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def once_per_row(*columns: Column | str) -> Column:
+    """``columns``, computed before a later ``explode`` instead of again for each of its rows.
+
+    Generated code puts off an expression until it is used, except for the input of a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def attach(frame: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has one row per ``key``; null where it has none.
 

@@ -28,6 +28,7 @@ from paysieve.llm.frames import (
     attach,
     content_key,
     group_count,
+    once_per_row,
     settle,
     prepare_workers,
     utf8_or_empty,
@@ -69,12 +70,15 @@ def find_repeats(
 
 def kept_bytes(text: str = "text", repeats: str = "repeats") -> Column:
     """The bytes outside the repeats. They are no string, as a cut may fall inside a character."""
-    whole = utf8_or_empty(text)
-    kept = F.transform(
-        gaps(F.col(repeats), F.length(whole)),
-        lambda gap: F.substring(whole, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"),
-    )
-    return F.array_join(kept, "").cast("binary")
+
+    def cut(whole: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            return F.substring(whole, gap["start"] + 1, gap["end"] - gap["start"]).cast("string")
+
+        return F.array_join(F.transform(gaps(F.col(repeats), F.length(whole)), piece), "")
+
+    # As the argument of a lambda, the text is turned into bytes once rather than for every gap.
+    return F.transform(F.array(utf8_or_empty(text)), cut)[0].cast("binary")
 
 
 @dataclass(frozen=True)
@@ -118,7 +122,8 @@ class _Search:
             strings.select("key", "bytes")
             .join(wanted, "key")
             .dropDuplicates(["key"])
-            .select(F.col("key").alias("owner"), "bytes", "copies", F.inline("pieces"))
+            .select(once_per_row(F.col("key").alias("owner"), "bytes", "copies", "pieces"))
+            .select("*", F.inline("pieces"))
             .select("owner", F.col("start").alias("offset"), "anchor", "copies", content)
             .withColumn("key", content_key(F.col("bytes")))
         )
