@@ -24,7 +24,7 @@ from paysieve.sources.tables import publish_parquet
 from paysieve.workspace import output_folder
 
 # The part of a text that must be in learned languages, be it one or several.
-LEAST_KNOWN_SHARE = 0.5
+LEAST_KNOWN_SHARE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

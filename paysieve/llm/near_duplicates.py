@@ -65,17 +65,21 @@ class NearDuplicates:
 
         Of rows that tie in their key, repeated rows included, exactly one stays.
         """
+
+        def identity(text_key: Column, own_key: Column) -> Column:
+            return F.concat(text_key, F.to_json(F.array(own_key)).cast("binary")).alias("identity")
+
         with Staging(docs.sparkSession) as staging:
-            texts = self._rooted_texts(docs, key, text, staging)
-            choice = F.min(F.struct(F.isnull("least_id"), "least_id", "key")).alias("kept")
-            kept = settle(texts.groupBy("root").agg(choice).select("kept.key", "kept.least_id"))
+            choice = F.min(F.struct(F.isnull("least_id"), "least_id", "key"))
+            classes = self._rooted_texts(docs, key, text, staging).groupBy("root")
+            kept = settle(classes.agg(identity(choice["key"], choice["least_id"])).drop("root"))
 
-        rows = docs.select(_text_key(text), F.struct("*").alias("row"))
+        # Copies with their own keys spread over the tasks, and repeated rows merge before moving.
         return (
-            rows.join(kept, "key")
-            .where(F.col("row")[key].eqNullSafe(F.col("least_id")))
-            .groupBy("key")
+            docs.select(identity(_text_key(text), F.col(key)), F.struct("*").alias("row"))
+            .groupBy("identity")
             .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+            .join(kept, "identity")
             .select("row.*")
         )
 
