@@ -28,6 +28,8 @@ MODEL_FEATURES = 100_000
 
 # How many observations the more general estimate is worth.
 _SMOOTHING = 2
+# Any kind of block may hold the article of some site, even if it never does in the labelled pages.
+_LEAST_FOR_WORDS = 0.5
 _LEAST_SCORE = 0.5
 _UNMARKED, _INSIDE, _OUTSIDE = "", "inside", "outside"
 
@@ -90,6 +92,8 @@ class ContentModel:
         for feature in _features(kind, container, zone):
             in_content, seen = self.counts.get(feature, (0, 0))
             estimate = (in_content + _SMOOTHING * estimate) / (seen + _SMOOTHING)
+            if feature in BLOCK_TAGS:
+                estimate = max(estimate, _LEAST_FOR_WORDS)
         return estimate
 
 

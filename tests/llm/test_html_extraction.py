@@ -93,3 +93,9 @@ def test_odd_pages(spark, tmp_path):
 
 def test_no_pages(spark, tmp_path):
     assert queries.main_text(spark, corpus.write_tables(tmp_path, pages=[])).collect() == []
+
+
+def test_an_article_may_stand_in_a_kind_of_block_that_labelled_pages_use_for_clutter():
+    model = ContentModel({"td": (0, 10_000), "<td>": (0, 1000), "</td>": (0, 1000)})
+    markup = f'<table><tr><td><a href="/">Home</a><td>{LONG}<br><br>{LONG}</table>'
+    assert model.main_texts([markup]) == [f"{LONG} {LONG}"]
