@@ -19,8 +19,12 @@ class Folder:
     def hadoop_path(self, name: str = "") -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
 
-    def create(self) -> None:
-        self.file_system.mkdirs(self.hadoop_path())
+    def create(self, name: str = "") -> None:
+        self.file_system.mkdirs(self.hadoop_path(name))
+
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for a folder that the same run has made."""
+        self.file_system.delete(self.hadoop_path(), True)
 
     def exists(self, name: str = "") -> bool:
         return self.file_system.exists(self.hadoop_path(name))

@@ -91,14 +91,16 @@ class Staging:
         self.remove()
 
     def remove(self) -> None:
-        self._folder.file_system.delete(self._folder.hadoop_path(), True)
+        self._folder.remove()
 
     def keep_until_exit(self) -> None:
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path())
 
-    def table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def table(
+        self, frame: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> DataFrame:
         path = f"{self.path}/{uuid.uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(path)
+        frame.write.partitionBy(*partition_by).parquet(path, compression=compression)
         return self._spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
