@@ -51,10 +51,21 @@ class Lookup:
         A large table takes a pass over the keys of ``rows``. When those are costly to compute, pass
         as ``source`` a cheaper table that has all their keys in much the same proportions.
         """
+        self._check_keys(rows)
         if self.size_bytes <= broadcast_limit(self.table.sparkSession):
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         return self._salted_join(rows, how, rows if source is None else source)
 
+    def _check_keys(self, rows: DataFrame) -> None:
+        """Salts come from a hash of the key, so keys that join must also hash alike."""
+        for key in self.keys:
+            own, other = self.table.schema[key].dataType, rows.schema[key].dataType
+            if own != other or (isinstance(own, T.StringType) and own != T.StringType()):
+                raise TypeError(
+                    f"the key {key} must have one type on both sides and no collation, "
+                    f"not {own.simpleString()} and {other.simpleString()}"
+                )
+
     def _salted_join(self, rows: DataFrame, how: str, source: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*self.keys).alias(_KEY_HASH)
         left, right = rows.select("*", key_hash), self.table.select("*", key_hash)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators import star_schema
-from paysieve.operators.lookups import Lookup
 from paysieve.operators.reshaping import melt_as_text, stack
 from paysieve.plans.warehouse import build_warehouse
 from paysieve.schema import FACTS
@@ -82,9 +81,9 @@ def category_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(spelling, F.struct(-F.col("row_count"), spelling)).alias("usual_spelling"),
         F.max("row_count").alias("usual_row_count"),
     )
+    # Both sides have one row for each spelling at most, and Spark's own join knows the collation.
     return (
-        Lookup.of(usual, family)
-        .join(spellings, "inner")
+        spellings.join(usual, family)
         .where(spelling != F.col("usual_spelling"))
         .select("column_name", spelling, "row_count", "usual_spelling", "usual_row_count")
     )

@@ -68,3 +68,10 @@ def test_size_counts_the_length_of_texts(spark):
         return Lookup.measure(table, ["id"]).size_bytes
 
     assert size(1001) - size(1) == 10_000
+
+
+@pytest.mark.parametrize(("own", "other"), [("int", "bigint"), ("string collate utf8_lcase",) * 2])
+def test_keys_that_could_join_without_hashing_alike_are_refused(spark, own, other):
+    table, rows = (spark.range(3).selectExpr(f"cast(id AS {kind}) AS key") for kind in (own, other))
+    with pytest.raises(TypeError, match="key"):
+        Lookup(table, ["key"], size_bytes=0).join(rows)
