@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from paysieve import errors, plans, streaming
+from paysieve.models.learners import LEARNERS_BY_NAME, adjusted
 from paysieve.session import get_session
 
 # The kinds of job parameter that can be given as an option. Others need the Python API.
@@ -24,6 +25,12 @@ _HELP = {
     "output_dir": "where the job writes; default: a new folder in spark.checkpoint.dir",
     "bundle_dir": "the folder of the saved model bundle",
     "warehouse_dir": "the folder that holds the nine CSV tables",
+    "date_format": "the layout of CSV dates, such as dd/MM/yyyy; default: inferred for each file",
+    "quarantine": "set unreadable CSV lines aside instead of failing",
+    "fail_on_bad_date": "fail on an unreadable date instead of setting its line aside",
+    "keep_extra": "keep the source's further columns and use them as features",
+    "remove_superseded": "delete the publication that this run makes and then replaces",
+    "model": "the name of the one saved model to use",
 }
 
 
@@ -43,25 +50,46 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, argument_default=argparse.SUPPRESS
+        )
         command.set_defaults(job=job)
 
         _, source, *parameters = inspect.signature(job).parameters.values()
         command.add_argument(source.name, help=_HELP[source.name])
         for parameter in parameters:
-            if parameter.annotation in _OPTION_TYPES:
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    type=_OPTION_TYPES[parameter.annotation],
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                    help=_HELP.get(parameter.name, f"default: {parameter.default}"),
-                )
-        command.add_argument("--save", metavar="PATH", help="store the result as Parquet")
+            _add_options(command, parameter)
+        command.add_argument("--save", metavar="PATH", default="", help="store the result there")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+    text = _HELP.get(parameter.name, f"default: {parameter.default}")
+    if kind in _OPTION_TYPES:
+        required = parameter.default is parameter.empty
+        command.add_argument(flag, type=_OPTION_TYPES[kind], required=required, help=text)
+    elif kind == "bool":
+        command.add_argument(flag, action="store_true", help=text)
+    elif parameter.name in ("learner", "learners") and kind != "Logistic":
+        command.add_argument("--depth", type=int, help="the depth of the trees")
+        if "Learner" in kind:
+            command.add_argument("--learner", choices=LEARNERS_BY_NAME, help="the kind to train")
+
+
+def _with_learners(job: Callable[..., DataFrame], options: dict) -> dict:
+    """The options, with ``--learner`` and ``--depth`` turned into the job's own parameter."""
+    name, depth = options.pop("learner", None), options.pop("depth", None)
+    if not (name or depth):
+        return options
+    parameters = inspect.signature(job).parameters
+    if "learner" in parameters:
+        return options | {"learner": adjusted(parameters["learner"].default, name, depth)}
+    wanted = (each for each in parameters["learners"].default if name in (None, each.name))
+    return options | {"learners": [adjusted(each, depth=depth) for each in wanted]}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
@@ -71,7 +99,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("paysieve").setLevel(logging.INFO)
     spark = get_session()
     try:
-        result = job(spark, **options)
+        result = job(spark, **_with_learners(job, options))
     except errors.PaysieveError as error:
         parser.exit(1, f"paysieve: {error}\n")
     if save:

@@ -13,6 +13,14 @@ class MissingColumnsError(PaysieveError, ValueError):
     """A table or export file lacks a column that the job needs."""
 
 
+class UnreadableLinesError(PaysieveError, ValueError):
+    """Lines of an export cannot be loaded, and the caller did not allow setting them aside."""
+
+
+class NoHoldOutError(PaysieveError, ValueError):
+    """A bundle was trained on all rows, so none of them can show how good it is."""
+
+
 class SingleClassError(PaysieveError, ValueError):
     """The training rows do not hold both fraudulent and legitimate payments."""
 

@@ -6,6 +6,8 @@ that must say which lines are damaged, and why, needs the exact formats stated h
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ _INTEGER = r"-?[0-9]++"
 _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_LOOSE_TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?"
+_DAY_PARTS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{1,2})",
+}
+
+# The layouts among which a file's own is inferred; the earlier one wins a tie.
+DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "MM-dd-yyyy", "dd-MM-yyyy")
 
 
 def split_fields(line: Column) -> Column:
@@ -63,6 +74,20 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(_is(text, f"{_DAY}[ T]{_TIME}"), text.try_cast("timestamp_ntz"))
 
 
+def parse_in_layout(text: Column, layout: str) -> Column:
+    """A real day in a layout such as ``dd/MM/yyyy``, with or without a time of day; else null.
+
+    Month, day and hour may have one digit. The time follows a space or T, and may lack its seconds.
+    """
+    parts = re.split(f"({'|'.join(_DAY_PARTS)})", layout)
+    if sorted(parts[1::2]) != sorted(_DAY_PARTS):
+        raise ValueError(f"a date layout names yyyy, MM and dd once each, unlike {layout!r}")
+    day = "".join(_DAY_PARTS.get(part) or re.escape(part) for part in parts)
+    pattern = f"{day}(?<time>(?:[ T]{_LOOSE_TIME})?)"
+    reordered = F.regexp_replace(text, rf"\A{pattern}\z", "${year}-${month}-${day}${time}")
+    return F.when(_is(text, pattern), reordered.try_cast("timestamp_ntz"))
+
+
 def parse_label(text: Column) -> Column:
     return F.when(text == "0", 0).when(text == "1", 1)
 

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.errors import BundleNotFoundError
-from paysieve.functions import metrics
+from paysieve.functions import csv_fields, metrics
 from paysieve.models.features import FeatureStatistics
 from paysieve.models.key_profiles import KeyProfiles
 from paysieve.models.preprocessing import FEATURES, Preprocessor
 from paysieve.operators.splitting import StratifiedSplit
+from paysieve.schema import EXTRA_PREFIX
 from paysieve.session import run_together
 from paysieve.sources.versions import VersionLog
 
@@ -36,9 +37,23 @@ class Encoder:
 
     def vectors(self, rows: DataFrame, fall_back: Column | bool = True) -> DataFrame:
         """``rows`` with their ``features``. See ``KeyProfiles.attach`` for ``fall_back``."""
+        return self.encode(rows, fall_back).select(*rows.columns, FEATURES)
+
+    def encode(self, rows: DataFrame, fall_back: Column | bool = True) -> DataFrame:
+        """``vectors`` with every column that they are made from.
+
+        An extra column that ``rows`` lack is null, and a numeric one may come as text.
+        """
         numeric = [column.name for column in self.preprocessor.numeric]
-        derived = self.statistics.derive(rows, numeric, fall_back)
-        return self.preprocessor.transform(derived).select(*rows.columns, FEATURES)
+        inputs = [*numeric, *(column.name for column in self.preprocessor.categorical)]
+        given, extras = dict(rows.dtypes), {}
+        for name in (name for name in inputs if name.startswith(EXTRA_PREFIX)):
+            if name not in given:
+                extras[name] = F.lit(None).cast("double" if name in numeric else "string")
+            elif name in numeric and given[name] == "string":
+                extras[name] = csv_fields.parse_amount(F.col(name))
+        derived = self.statistics.derive(rows.withColumns(extras), numeric, fall_back)
+        return self.preprocessor.transform(derived)
 
 
 @dataclass(frozen=True)
@@ -51,6 +66,7 @@ class Bundle:
     train_rows: int
     threshold: float = metrics.DEFAULT_THRESHOLD
     split: StratifiedSplit | None = None
+    train_tasks: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -90,6 +106,7 @@ class Bundle:
                 "path": subfolder,
                 "classifier": type(self.classifier).__name__,
                 "train_rows": self.train_rows,
+                "train_tasks": self.train_tasks,
                 "threshold": self.threshold,
                 "high_value_cutoff": self.encoder.statistics.high_value_cutoff,
                 "split": self.split and asdict(self.split),
@@ -117,4 +134,5 @@ class Bundle:
             saved["train_rows"],
             saved["threshold"],
             saved["split"] and StratifiedSplit(**saved["split"]),
+            saved.get("train_tasks"),
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,15 @@ class FeatureSet:
     raw: bool = False
 
     def with_extra_columns(self, rows: DataFrame) -> FeatureSet:
-        """Also use the numbers and texts that ``rows`` holds beyond a payment's seven columns."""
+        """Also use the numbers and texts that ``rows`` holds beyond a payment's seven columns.
+
+        A column without any value is left out.
+        """
         extra = rows.drop(*TRANSACTION_COLUMNS, *self.numeric, *self.categorical)
+        if not extra.columns:
+            return self
+        values = extra.agg(*map(F.count, extra.columns)).first()
+        extra = extra.select(*compress(extra.columns, values))
         numeric, categorical = columns_by_type(extra)
         return FeatureSet((*self.numeric, *numeric), (*self.categorical, *categorical), self.raw)
 
@@ -64,6 +72,15 @@ SERVING = FeatureSet(
     ("amount", "amount_log", *_CALENDAR, *PROFILE_FEATURES), ("transaction_type", "location")
 )
 
+# The input from which each column of STANDARD derives.
+STANDARD_INPUTS = {
+    "date": (*_CALENDAR, "year_month"),
+    "amount": ("amount", "amount_log", "high_value_transaction"),
+    "merchant": ("merchant_id", "merchant_transaction_count", "merchant_fraud_rate"),
+    "type": ("transaction_type",),
+    "location": ("location", "location_fraud_rate"),
+}
+
 
 @dataclass(frozen=True)
 class FeatureStatistics:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import classification
 from pyspark.sql import Column
 
-from paysieve.models.features import BOOSTING, STANDARD, FeatureSet
+from paysieve.models.features import BOOSTING, SERVING, STANDARD, FeatureSet
 from paysieve.models.preprocessing import FEATURES, Preprocessor
 from paysieve.models.weights import ClassCounts
 from paysieve.operators.splitting import SEED
@@ -23,15 +23,16 @@ class TaskSizing:
     """How finely to cut the training rows, which are read by one job for every iteration or level.
 
     Scheduling a task costs as much as processing ``overhead_rows``, so t tasks take a time of
-    t * overhead_rows + rows / t. ``max_rows`` is what the memory of one task can take.
+    t * overhead_rows + rows / t. ``max_rows`` is what the memory of one task can take. Trees draw
+    their samples task by task, so the count must not depend on the cluster.
     """
 
     overhead_rows: int
     max_rows: int
 
-    def count(self, rows: int, cores: int) -> int:
+    def count(self, rows: int) -> int:
         fastest = math.ceil(math.sqrt(rows / self.overhead_rows))
-        return max(min(fastest, cores), math.ceil(rows / self.max_rows))
+        return max(fastest, math.ceil(rows / self.max_rows))
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,7 @@ class Logistic:
     features: FeatureSet = STANDARD
 
     name: ClassVar[str] = "LogisticRegression"
+    needs_fixed_order: ClassVar[bool] = False
     tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=30_000, max_rows=2_000_000)
 
     def weight(self, classes: ClassCounts) -> Column:
@@ -79,8 +81,9 @@ class Forest:
     features: FeatureSet = STANDARD
 
     name: ClassVar[str] = "RandomForest"
+    needs_fixed_order: ClassVar[bool] = True
     # Training keeps a sample count and a node for every row and tree: kilobytes a row.
-    tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=300, max_rows=200_000)
+    tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=4_000, max_rows=200_000)
 
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
@@ -102,7 +105,10 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees on the log loss, with categories as unordered features."""
+    """Gradient-boosted trees on the log loss, with categories as unordered features.
+
+    MLlib has one bin count for all features, so more than 32 categories also refine the numbers.
+    """
 
     rounds: int = 300
     depth: int = 6
@@ -112,6 +118,7 @@ class Boosting:
     features: FeatureSet = BOOSTING
 
     name: ClassVar[str] = "GradientBoostedTrees"
+    needs_fixed_order: ClassVar[bool] = True
     tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=15_000, max_rows=2_000_000)
     min_bins: ClassVar[int] = 32
 
@@ -138,3 +145,13 @@ class Boosting:
 Learner = Logistic | Forest | Boosting
 
 ALL_LEARNERS: tuple[Learner, ...] = (Logistic(), Forest(), Boosting())
+LEARNERS_BY_NAME = {learner.name: learner for learner in ALL_LEARNERS}
+
+
+def adjusted(default: Learner, name: str | None = None, depth: int | None = None) -> Learner:
+    """A job's ``default`` learner as another kind or at another depth, which only trees have."""
+    learner = LEARNERS_BY_NAME[name] if name and name != default.name else default
+    if default.features == SERVING:
+        learner = replace(learner, features=replace(SERVING, raw=learner.features.raw))
+    setting = {Forest: "max_depth", Boosting: "depth"}.get(type(learner))
+    return replace(learner, **{setting: depth}) if setting and depth else learner

@@ -31,9 +31,9 @@ MISSING_CATEGORY = "Missing"
 NUMERIC_PREFIX, CATEGORY_PREFIX = "num__", "cat__"
 
 _VOCABULARY, _SETTINGS = "vocabulary", "preprocessor.json"
-_VOCABULARY_SCHEMA = "block int, value string, position bigint"
+_VOCABULARY_SCHEMA = "block int, value string, count bigint, position bigint"
 _SLOTS = """slot int, feature string, fill_value double, mean_value double, std_value double,
-    is_mode boolean"""
+    is_mode boolean, column_name string, value_rows bigint"""
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,7 @@ class NumericColumn:
     median: float | None = None
     mean: float | None = None
     deviation: float | None = None
+    value_rows: int = 0
 
     @classmethod
     def from_moments(cls, name: str, median: float | None, seen: Row) -> NumericColumn:
@@ -51,10 +52,10 @@ class NumericColumn:
         if median is None:
             return cls(name)
         if seen.variance == 0:
-            return cls(name, median, median, 0.0)
+            return cls(name, median, median, 0.0, seen.values)
         filled_share, gap = seen.nulls / (seen.nulls + seen.values), median - seen.mean
         variance = (1 - filled_share) * (seen.variance + filled_share * gap * gap)
-        return cls(name, median, seen.mean + filled_share * gap, math.sqrt(variance))
+        return cls(name, median, seen.mean + filled_share * gap, math.sqrt(variance), seen.values)
 
     def filled(self) -> Column:
         return F.coalesce(F.col(self.name).cast("double"), number(self.median))
@@ -110,8 +111,7 @@ class Preprocessor:
             lambda: _fit_categories(train, categorical, MISSING_CATEGORY if raw else None),
         )
         numeric_columns = [
-            NumericColumn.from_moments(name, medians[name], moments.get(place))
-            for place, name in enumerate(numeric)
+            NumericColumn.from_moments(name, medians[name], moments[name]) for name in numeric
         ]
         return cls(numeric_columns, category_columns, vocabulary, raw)
 
@@ -148,28 +148,34 @@ class Preprocessor:
         return F.col(column.index_name) + (len(self.numeric) + column.first_position)
 
     def slots(self) -> DataFrame:
-        """One row for each slot of the vector: its name, fill value and scaling."""
+        """One row for each slot of the vector: its name, origin, fill value and scaling.
+
+        ``value_rows`` counts the training rows that had the ``category``, or any number.
+        """
         spark = self.vocabulary.sparkSession
         described = [
-            (NUMERIC_PREFIX + column.name, column.median, column.mean, column.deviation, None)
-            for column in self.numeric
+            (NUMERIC_PREFIX + c.name, c.median, c.mean, c.deviation, None, c.name, c.value_rows)
+            for c in self.numeric
         ]
         if self.raw:
             described += [
-                (CATEGORY_PREFIX + column.name, None, None, None, None)
-                for column in self.categorical
+                (CATEGORY_PREFIX + c.name, None, None, None, None, c.name, None)
+                for c in self.categorical
             ]
         fixed = small_table(spark, [(slot, *row) for slot, row in enumerate(described)], _SLOTS)
         if self.raw:
             return fixed
 
         block, value = F.col("block"), F.col("value")
-        prefix = F.lit([f"{CATEGORY_PREFIX}{column.name}_" for column in self.categorical])[block]
+        name = F.lit([column.name for column in self.categorical])[block]
         mode = F.lit([column.fill for column in self.categorical])[block]
         one_hot = self.vocabulary.select(
             (F.col("position") + len(self.numeric)).cast("int").alias("slot"),
-            F.concat(prefix, value).alias("feature"),
+            F.concat(F.lit(CATEGORY_PREFIX), name, F.lit("_"), value).alias("feature"),
             (value == mode).alias("is_mode"),
+            name.alias("column_name"),
+            F.col("count").alias("value_rows"),
+            value.alias("category"),
         )
         return fixed.unionByName(one_hot, allowMissingColumns=True)
 
@@ -211,19 +217,17 @@ def _part(column: NumericColumn | CategoryColumn) -> str:
     return f"_{column.name}_part"
 
 
-def _moments(train: DataFrame, columns: Sequence[str]) -> dict[int, Row]:
-    numbers = F.array(*(F.col(name).cast("double") for name in columns))
-    moments = (
-        train.select(F.posexplode(numbers).alias("place", "value"))
-        .groupBy("place")
-        .agg(
-            F.count_if(F.col("value").isNull()).alias("nulls"),
-            F.count("value").alias("values"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
+def _moments(train: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    def of(value: Column) -> Column:
+        return F.struct(
+            (F.count("*") - F.count(value)).alias("nulls"),
+            F.count(value).alias("values"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
         )
-    )
-    return {row.place: row for row in moments.collect()}
+
+    moments = train.select(*(of(F.col(name).cast("double")) for name in columns)).first()
+    return dict(zip(columns, moments or ()))
 
 
 def _fit_categories(
@@ -248,4 +252,4 @@ def _fit_categories(
     for block, mode, first_position, size, size_bytes in summary.collect():
         fill = null_as or mode
         fitted[block] = CategoryColumn(columns[block], fill, first_position, size, size_bytes)
-    return numbered.drop("count"), fitted
+    return numbered, fitted

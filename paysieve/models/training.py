@@ -38,37 +38,37 @@ def train(
     feature_sets = list(dict.fromkeys(learner.features for learner in learners))
     inputs = [name for each in feature_sets for name in (*each.numeric, *each.categorical)]
     derived = statistics.derive(rows, inputs, fall_back=False)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = {learner: learner.tasks.count(classes.rows, cores) for learner in learners}
 
-    def most_tasks(features: FeatureSet) -> int:
-        return max(count for learner, count in tasks.items() if learner.features == features)
-
-    with Staging(spark) as staging:
-        table = staging.table(derived.select(*dict.fromkeys([*TRANSACTION_COLUMNS, *inputs])))
-        encoded = map_together(spark, lambda f: _encode(table, f, most_tasks(f)), feature_sets)
-    prepared = dict(zip(feature_sets, encoded))
+    def prepare(features: FeatureSet) -> Preprocessor:
+        return Preprocessor.fit(table, features.numeric, features.categorical, features.raw)
 
     def fit(learner: Learner) -> Bundle:
-        preprocessor, vectors = prepared[learner.features]
-        weighted = vectors.withColumn(WEIGHT, learner.weight(classes)).coalesce(tasks[learner])
+        preprocessor, tasks = preprocessors[learner.features], learner.tasks.count(classes.rows)
+        if learner.needs_fixed_order:
+            vectors = _vectors_in_fixed_order(table, preprocessor, tasks)
+        else:
+            vectors = preprocessor.transform(table).select("is_fraud", FEATURES).coalesce(tasks)
+        weighted = vectors.withColumn(WEIGHT, learner.weight(classes))
         classifier = learner.estimator(classes, preprocessor).fit(weighted)
-        return Bundle(learner.name, Encoder(statistics, preprocessor), classifier, classes.rows)
+        encoder = Encoder(statistics, preprocessor)
+        return Bundle(learner.name, encoder, classifier, classes.rows, train_tasks=tasks)
 
-    return map_together(spark, fit, learners)
+    with Staging(spark) as staging:
+        table = staging.table(derived.select(*dict.fromkeys([*TRANSACTION_COLUMNS, *inputs])))
+        preprocessors = dict(zip(feature_sets, map_together(spark, prepare, feature_sets)))
+        return map_together(spark, fit, learners)
 
 
-def _encode(table: DataFrame, features: FeatureSet, tasks: int) -> tuple[Preprocessor, DataFrame]:
-    """Fit the preprocessor and lay the vectors out for training.
+def _vectors_in_fixed_order(table: DataFrame, preprocessor: Preprocessor, tasks: int) -> DataFrame:
+    """MLlib's trees draw bootstrap samples and line up residuals by a row's position.
 
-    MLlib draws bootstrap samples and lines up residuals by a row's position. A fixed order makes
-    training repeatable, and the checkpoint gives a lost executor's rows back in that same order.
+    A fixed order makes training repeatable, and the checkpoint gives a lost executor's rows back in
+    that same order.
     """
-    preprocessor = Preprocessor.fit(table, features.numeric, features.categorical, features.raw)
     # Like rows take the same branches of a tree, and are faster to process side by side.
-    order = ["location", "transaction_type", "amount", *TRANSACTION_COLUMNS]
+    order = dict.fromkeys(["location", "transaction_type", "amount", *table.columns])
     laid_out = table.repartition(tasks, *TRANSACTION_COLUMNS).sortWithinPartitions(*order)
-    return preprocessor, checkpoint(preprocessor.transform(laid_out).select("is_fraud", FEATURES))
+    return checkpoint(preprocessor.transform(laid_out).select("is_fraud", FEATURES))
 
 
 @dataclass(frozen=True)
@@ -131,6 +131,12 @@ def compare(bundles: Sequence[Bundle], rows: DataFrame) -> DataFrame:
     return small_table(rows.sparkSession, results, measured.schema)
 
 
+def with_tuned_thresholds(bundles: Sequence[Bundle], comparison: DataFrame) -> list[Bundle]:
+    """The bundles, each with the threshold that ``compare`` found for it."""
+    thresholds = {row.model: row.threshold for row in comparison.collect()}
+    return [replace(bundle, threshold=thresholds[bundle.name]) for bundle in bundles]
+
+
 def _scores_by_model(bundles: Sequence[Bundle], rows: DataFrame) -> DataFrame:
     """``model``, ``is_fraud`` and ``score``. Bundles with one encoder share its pass."""
     parts = []

@@ -7,6 +7,8 @@ for each fold or calendar day of a key, so a busy key costs no more than a quiet
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +36,16 @@ def with_out_of_fold_rate(rows: DataFrame, key: str, name: str, source: DataFram
     return Lookup.measure(rates, [key, "fold"]).join(rows, source=source)
 
 
-def with_earlier_counts(rows: DataFrame, key: str, delay_days: int) -> DataFrame:
+def with_earlier_counts(rows: DataFrame, key: str, delay_days: int, earliest: date) -> DataFrame:
     """Add ``known_transactions`` and ``known_frauds``: the key's, ``delay_days`` or more before.
 
-    Both are 0 for a row without a date or a key.
+    Both are 0 for a row without a date or a key. A row dated before ``earliest`` counts as undated:
+    its clock was reset, and its label may really be younger than any other.
     """
     if delay_days < 1:
         raise ValueError("a delay of less than one day would let a row see its own label")
-    dated = rows.withColumn("_day", F.unix_date(F.to_date("transaction_date")))
+    day = F.to_date("transaction_date")
+    dated = rows.withColumn("_day", F.when(day >= earliest, F.unix_date(day)))
     daily = dated.dropna(subset=[key, "_day"]).groupBy(key, "_day").agg(*fraud_counts())
 
     settled = (

@@ -33,6 +33,7 @@ SUMMARIES = {
     "location": ("OLAP_Fraud_By_Location", "Location"),
     "type": ("OLAP_Fraud_By_TransactionType", "TransactionType"),
 }
+TABLES = (FACT_TABLE, *DIMENSIONS.values(), *(table for table, _ in SUMMARIES.values()))
 
 
 def fact_rows(transactions: DataFrame, *also: Column) -> DataFrame:
@@ -47,8 +48,8 @@ def fact_month() -> Column:
 
 
 def key_totals(fact: DataFrame, key: str) -> DataFrame:
-    """``TransactionCount`` and ``FraudCount`` for each value of a fact key, null included."""
-    return fact.groupBy(key).agg(*fact_counts())
+    """The ``fact_counts`` and ``FraudRate`` for each value of a fact key, null included."""
+    return fact.groupBy(key).agg(*fact_counts(), _fraud_rate())
 
 
 def fact_counts() -> list[Column]:
@@ -77,13 +78,13 @@ def merchant_dimension(totals: DataFrame) -> DataFrame:
     return _known(totals, "MerchantID").select(
         "MerchantID",
         F.col("TransactionCount").alias("MerchantTransactionCount"),
-        (F.col("FraudCount") / F.col("TransactionCount")).alias("MerchantFraudRate"),
+        F.col("FraudRate").alias("MerchantFraudRate"),
     )
 
 
 def location_dimension(totals: DataFrame) -> DataFrame:
     return _known(totals, "Location").select(
-        "Location", (F.col("FraudCount") / F.col("TransactionCount")).alias("LocationFraudRate")
+        "Location", F.col("FraudRate").alias("LocationFraudRate")
     )
 
 
@@ -113,7 +114,8 @@ def warehouse_tables(fact: DataFrame) -> dict[str, DataFrame]:
     """All nine tables by name. One pass over ``fact`` serves the eight that aggregate it."""
     grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in FACT_KEYS))
     grouped = fact.groupingSets([[key] for key in FACT_KEYS], *FACT_KEYS)
-    stored = stage(grouped.agg(grouped_by.alias("grouped_by"), *fact_counts()), ["grouped_by"])
+    measured = grouped.agg(grouped_by.alias("grouped_by"), *fact_counts(), _fraud_rate())
+    stored = stage(measured, ["grouped_by"])
 
     totals = {key: stored.where(F.col("grouped_by") == key) for key in FACT_KEYS}
     days = totals["DateKey"].withColumn("YearMonth", fact_month())
@@ -145,5 +147,10 @@ def stack_summaries(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _fraud_rate() -> Column:
+    """Aggregate: the share of frauds among the labelled rows; null if there are none."""
+    return F.avg("IsFraud").alias("FraudRate")
+
+
 def _known(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull())

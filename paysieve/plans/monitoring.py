@@ -16,8 +16,7 @@ from paysieve.operators.calibration import isotonic_calibration
 from paysieve.operators.cleaning import latest_scores
 from paysieve.operators.lookups import Lookup
 from paysieve.operators.ordering import running_totals, top_per_group
-from paysieve.sources.csv_tables import publish_csv
-from paysieve.sources.publishing import publishing
+from paysieve.sources.publishing import publish_as_csv
 from paysieve.sources.tables import read_history, read_score_log
 from paysieve.workspace import checkpoint, stage
 
@@ -42,8 +41,8 @@ _MODEL = ["model_name"]
 def evaluate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune each model's threshold for F1, and publish the models' metrics in one table."""
     measured = curves.evaluate(_judged_calls(spark, data_dir), _MODEL)
-    with publishing(spark, output_dir, "evaluate_scores") as folder:
-        return publish_csv(measured.drop("scored_rows", "frauds"), folder, "model_metrics")
+    published = measured.drop("scored_rows", "frauds")
+    return publish_as_csv(published, output_dir, "evaluate_scores", "model_metrics")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +133,9 @@ def metrics_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     A score counts once in every location that its payment has in the history.
     """
     log = curves.judged(read_score_log(spark, data_dir))
-    places = read_history(spark, data_dir).select("transaction_id", "location").dropna().distinct()
+    history = read_history(spark, data_dir).select("transaction_id", "location").dropna()
+    scored = Lookup.of(log.select("transaction_id").distinct(), ["transaction_id"])
+    places = scored.join(history, "semi").distinct()
     placed = Lookup.measure(stage(places), ["transaction_id"]).join(
         log.drop("scored_at").distinct(), "inner", source=log
     )
@@ -163,9 +164,10 @@ def cost_optimal_threshold(
 ) -> DataFrame:
     """Each model's threshold that saves the most money, where F1 would count all frauds alike.
 
-    The saving is the amount of the frauds caught less a fixed cost for every alert; it is negative
-    for a model that is not worth running. Payments count as in ``fraud_amount_caught``. Sums are in
-    whole cents, so that ties are exact, and the threshold with fewer alerts wins them.
+    The saving is the amount of the frauds caught less a fixed cost for every alert. A model that is
+    not worth running gets a null threshold, no alerts and a saving of 0. Payments count as in
+    ``fraud_amount_caught``. Sums are in whole cents, so that ties are exact, and the choice with
+    fewer alerts wins them.
     """
     cents = F.round(F.col("amount") * 100).cast("long")
     points = (
@@ -175,18 +177,20 @@ def cost_optimal_threshold(
     )
     alerts, caught = F.col("alerts_so_far"), F.col("cents_so_far")
     saving = caught - alerts * round(cost_per_alert * 100)
-    choice = F.struct(
-        F.col("score").alias("threshold"),
-        alerts.alias("alerts"),
-        (caught / 100).alias("caught_amount"),
-        ((F.col("cents_total") - caught) / 100).alias("missed_amount"),
-        (saving / 100).alias("net_saving"),
-    )
+    choice = F.struct("score", alerts.alias("alerts"), caught.alias("caught"), saving.alias("net"))
+    best = F.max_by(choice, F.when(saving > 0, F.struct(saving, "score"))).alias("best")
     return (
         running_totals(points, _MODEL, F.desc("score"), ["alerts", "cents"])
         .groupBy(*_MODEL)
-        .agg(F.max_by(choice, F.struct(saving, "score")).alias("best"))
-        .select(*_MODEL, "best.*")
+        .agg(best, F.max("cents_total").alias("at_stake"))
+        .select(
+            *_MODEL,
+            F.col("best.score").alias("threshold"),
+            F.zeroifnull("best.alerts").alias("alerts"),
+            (F.zeroifnull("best.caught") / 100).alias("caught_amount"),
+            ((F.col("at_stake") - F.zeroifnull("best.caught")) / 100).alias("missed_amount"),
+            (F.zeroifnull("best.net") / 100).alias("net_saving"),
+        )
     )
 
 

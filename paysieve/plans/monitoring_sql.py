@@ -119,11 +119,14 @@ options AS (
            sum(round(amount * 100)::BIGINT * is_fraud) OVER flagged AS caught,
            sum(round(amount * 100)::BIGINT * is_fraud) OVER (PARTITION BY model_name) AS total
     FROM priced WINDOW flagged AS (PARTITION BY model_name ORDER BY score DESC)
+    UNION ALL
+    SELECT model_name, NULL, 0, 0, sum(round(amount * 100)::BIGINT * is_fraud)
+    FROM priced GROUP BY model_name
 )
 SELECT model_name, threshold, alerts, caught / 100 AS caught_amount,
        (total - caught) / 100 AS missed_amount, (caught - 2500 * alerts) / 100 AS net_saving
 FROM options
-QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY net_saving DESC, threshold DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY net_saving DESC, alerts) = 1
 """
 
 ROC_AUC_CONFIDENCE_SQL = f"""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ from paysieve.operators import risk_encoding
 from paysieve.operators.splitting import SEED, TEST_SHARE, stratified_fold
 from paysieve.schema import TRANSACTION_COLUMNS
 from paysieve.session import small_table
-from paysieve.sources.publishing import publishing
-from paysieve.sources.tables import publish_parquet, read_distinct_history, read_feed
+from paysieve.sources.publishing import publish_as_parquet, publishing
+from paysieve.sources.tables import read_distinct_history, read_feed
 from paysieve.workspace import Staging, stage
 
 __all__ = [
@@ -48,8 +48,7 @@ def stratified_split(
     """Split each label 80/20, repeatably, and store the sides as ``set=train`` and ``set=test``."""
     marked = HoldOut.of(read_distinct_history(spark, data_dir), test_share, seed).marked_rows
     sets = marked.withColumn("set", F.when(F.col("is_test"), "test").otherwise("train"))
-    with publishing(spark, output_dir, "stratified_split") as folder:
-        return publish_parquet(sets, folder, "split", "set").drop("set")
+    return publish_as_parquet(sets, output_dir, "stratified_split", "split", "set").drop("set")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +92,16 @@ def out_of_fold_encoding(spark: SparkSession, data_dir: str, folds: int = 5) ->
     return encoded.select(*folded.columns, *rates)
 
 
-def point_in_time_risk(spark: SparkSession, data_dir: str, delay_days: int = 7) -> DataFrame:
-    """Give every payment its merchant's record as it was known then, given slow fraud labels."""
+def point_in_time_risk(
+    spark: SparkSession, data_dir: str, delay_days: int = 7, earliest_date: str = "2001-01-01"
+) -> DataFrame:
+    """Give every payment its merchant's record as it was known then, given slow fraud labels.
+
+    Payments dated before ``earliest_date`` come from a reset clock and enter no record.
+    """
     rows = stage(read_distinct_history(spark, data_dir))
-    return risk_encoding.with_earlier_counts(rows, "merchant_id", delay_days).withColumn(
+    earliest = date.fromisoformat(earliest_date)
+    return risk_encoding.with_earlier_counts(rows, "merchant_id", delay_days, earliest).withColumn(
         "known_fraud_rate", F.try_divide("known_frauds", "known_transactions")
     )
 
@@ -104,41 +109,28 @@ def point_in_time_risk(spark: SparkSession, data_dir: str, delay_days: int = 7)
 def key_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the training statistics of each merchant, location and type."""
     profiles = KeyProfiles.fit(HoldOut.of(read_distinct_history(spark, data_dir)).train_rows)
-    with publishing(spark, output_dir, "key_profiles") as folder:
-        profiles.save(folder)
-    return KeyProfiles.load(spark, folder).listing()
+    with publishing(spark, output_dir, "key_profiles") as output:
+        profiles.save(output.draft)
+    return KeyProfiles.load(spark, output.current).listing()
 
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fitted preprocessor: every slot of the vector with its name, fill and scaling."""
     _, preprocessor, _ = _fit_on_split(spark, data_dir, features.STANDARD)
-    return preprocessor.slots()
+    return preprocessor.slots().drop("column_name", "value_rows", "category")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn every payment into a feature vector, and show its numbers and its one-hot slots.
-
-    With ``output_dir``, the vectors themselves are stored there too.
-    """
+    """Store every payment's feature vector, and show its numbers and its one-hot slots."""
     rows, preprocessor, _ = _fit_on_split(spark, data_dir, features.STANDARD)
-    slots = dict(zip(("type_slot", "location_slot", "month_slot"), features.STANDARD.categorical))
+    slots = zip(("type_slot", "location_slot", "month_slot"), features.STANDARD.categorical)
     vectors = preprocessor.transform(rows).select(
         *_ROW_IDENTITY,
+        *(F.zeroifnull(c.scaled()).alias(NUMERIC_PREFIX + c.name) for c in preprocessor.numeric),
+        *(preprocessor.slot_of(column).alias(name) for name, column in slots),
         FEATURES,
-        *(preprocessor.slot_of(column).alias(name) for name, column in slots.items()),
-    )
-    if output_dir:
-        with publishing(spark, output_dir, "feature_matrix") as folder:
-            vectors = publish_parquet(vectors, folder, "vectors")
-
-    numeric = features.STANDARD.numeric
-    slicer = VectorSlicer(inputCol=FEATURES, outputCol="numbers", indices=[*range(len(numeric))])
-    numbers = (F.col("numbers")[slot].alias(NUMERIC_PREFIX + c) for slot, c in enumerate(numeric))
-    return (
-        slicer.transform(vectors)
-        .withColumn("numbers", vector_to_array("numbers"))
-        .select(*_ROW_IDENTITY, *numbers, *slots)
     )
+    return publish_as_parquet(vectors, output_dir, "feature_matrix", "vectors").drop(FEATURES)
 
 
 def boosting_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +164,10 @@ def apply_saved_preprocessor(
     history = read_distinct_history(spark, data_dir).select(numeric + categorical)
     with Staging(spark) as staging:
         fitted = Preprocessor.fit(staging.table(history), numeric, categorical)
-    with publishing(spark, output_dir, "apply_saved_preprocessor") as folder:
-        fitted.save(folder)
+    with publishing(spark, output_dir, "apply_saved_preprocessor") as output:
+        fitted.save(output.draft)
 
-    saved = Preprocessor.load(spark, folder)
+    saved = Preprocessor.load(spark, output.current)
     return saved.with_indices(read_feed(spark, data_dir)).select(
         "delivery_id",
         saved["amount"].filled().alias("amount_filled"),

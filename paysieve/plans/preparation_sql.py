@@ -117,7 +117,10 @@ FROM folded AS own
 
 POINT_IN_TIME_RISK_SQL = f"""
 WITH {HISTORY},
-dated AS (SELECT *, transaction_date::DATE AS paid_on FROM history),
+dated AS (
+    SELECT *, if(year(transaction_date) > 2000, transaction_date::DATE, NULL) AS paid_on
+    FROM history
+),
 known AS (
     SELECT merchant_id, later.paid_on, count(*) AS n, sum(is_fraud)::BIGINT AS frauds
     FROM (SELECT DISTINCT merchant_id, paid_on FROM dated) AS later JOIN dated USING (merchant_id)

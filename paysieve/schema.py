@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +58,7 @@ EXPORT_NAMES = {
     "location": "Location",
     "is_fraud": "IsFraud",
 }
+EXTRA_PREFIX = "extra_"
 
 
 def as_struct(columns: T.StructType | str) -> T.StructType:
@@ -66,7 +70,7 @@ def conform(frame: DataFrame, schema: T.StructType, keep_extra: bool = False) ->
     """Select the columns of ``schema`` by name and cast them; NaN becomes null.
 
     A transaction column may also go by its export name. Other columns are dropped, unless
-    ``keep_extra`` lets them follow unchanged.
+    ``keep_extra`` lets them follow under the names that ``extra_column`` gives them.
     """
     found = {field.name: field.dataType for field in frame.schema}
     sources = {name: name if name in found else EXPORT_NAMES.get(name) for name in schema.names}
@@ -84,10 +88,20 @@ def conform(frame: DataFrame, schema: T.StructType, keep_extra: bool = False) ->
             return name
         return frame[source].cast(declared).alias(name)
 
-    extra = [name for name in found if keep_extra and name not in sources.values()]
+    def renamed(name: str) -> Column:
+        column = F.col(f"`{name.replace('`', '``')}`")
+        is_float = isinstance(found[name], (T.FloatType, T.DoubleType))
+        return (F.nanvl(column, F.lit(None)) if is_float else column).alias(extra_column(name))
+
+    extra = [renamed(name) for name in found if keep_extra and name not in sources.values()]
     return frame.select(*(bound(field.name, field.dataType) for field in schema), *extra)
 
 
+def extra_column(name: str) -> str:
+    """What a source's further column is called here: a plain name that no other column has."""
+    return f"{EXTRA_PREFIX}{re.sub('[^A-Za-z0-9]', '_', name)}_{zlib.crc32(name.encode()):08x}"
+
+
 def columns_by_type(frame: DataFrame) -> tuple[list[str], list[str]]:
     """The names of the numeric columns and of the text columns. Other types are in neither."""
     return tuple(

@@ -1,38 +1,79 @@
 """How a batch job's output replaces that of its previous run.
 
-Overwriting tables in place would destroy the last good output before the new one exists, and show
-readers a mix of both. Instead each run writes to a new folder below ``<output_dir>/<job>/runs``,
-and the newest file in ``<output_dir>/<job>/manifests`` names the run that counts.
+Other tools always find it in ``<output_dir>/<job>/current``. Overwriting that in place would
+destroy the last good output before the new one exists, and show readers a mix of both. So a run
+writes a folder in ``drafts``, and only when that is complete does it take the name ``current``.
+The output that had the name is kept in ``superseded``.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.sources.versions import VersionLog
+from paysieve.errors import ConcurrentCommitError
+from paysieve.files import Folder
+from paysieve.sources.csv_tables import read_csv, write_csv
+from paysieve.sources.tables import read_back_parquet
 from paysieve.workspace import output_folder
 
+CURRENT, DRAFTS, SUPERSEDED = "current", "drafts", "superseded"
+
 _LOG = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Publication:
+    """Where a run writes, where its output is afterwards, and where the earlier output goes."""
+
+    draft: str
+    current: str
+    superseded: str
+
+
 @contextmanager
-def publishing(spark: SparkSession, output_dir: str | None, job: str) -> Iterator[str]:
-    """A new folder that replaces all the job's earlier output when the block ends without error.
+def publishing(spark: SparkSession, output_dir: str | None, job: str) -> Iterator[Publication]:
+    """A draft that replaces all the job's earlier output when the block ends without error.
 
     What a stopped run left behind is never published, so it needs no cleaning before a rerun.
     """
-    log = VersionLog(spark, f"{output_folder(spark, output_dir, 'output')}/{job}")
-    run = log.new_subfolder("runs")
-    yield f"{log.root}/{run}"
-    log.commit({"path": run})
-    _LOG.info("published %s/%s", log.root, run)
+    root = Folder(spark, f"{output_folder(spark, output_dir, 'output')}/{job}")
+    run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    draft, superseded = f"{DRAFTS}/{run}", f"{SUPERSEDED}/until-{run}"
+    root.create(draft)
+    yield Publication(*(f"{root.path}/{name}" for name in (draft, CURRENT, superseded)))
+
+    if root.exists(CURRENT):
+        root.create(SUPERSEDED)
+        root.reveal(CURRENT, superseded)
+    if not root.reveal(draft, CURRENT):
+        raise ConcurrentCommitError(f"another run published {root.path}/{CURRENT}")
+    _LOG.info("published %s/%s", root.path, CURRENT)
 
 
 def published_folder(spark: SparkSession, output_dir: str, job: str) -> str | None:
     """The folder of the job's last complete run, if there is one."""
-    log = VersionLog(spark, f"{output_dir}/{job}")
-    return f"{log.root}/{log.manifest['path']}" if log.version else None
+    current = Folder(spark, f"{output_dir}/{job}/{CURRENT}")
+    return current.path if current.exists() else None
+
+
+def publish_as_parquet(
+    frame: DataFrame, output_dir: str | None, job: str, name: str, *partition_by: str
+) -> DataFrame:
+    """Publish one table as all of a job's output, and read it back."""
+    with publishing(frame.sparkSession, output_dir, job) as output:
+        frame.write.partitionBy(*partition_by).parquet(f"{output.draft}/{name}")
+    return read_back_parquet(frame, f"{output.current}/{name}")
+
+
+def publish_as_csv(frame: DataFrame, output_dir: str | None, job: str, name: str) -> DataFrame:
+    """Publish one table as all of a job's output, and read it back."""
+    with publishing(frame.sparkSession, output_dir, job) as output:
+        write_csv(frame, output.draft, name)
+    return read_csv(frame.sparkSession, output.current, name, frame.schema)

@@ -35,14 +35,21 @@ def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{SCORE_LOG_TABLE}", schema.SCORE_LOG)
 
 
-def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, declared: StructType, keep_extra: bool = False
+) -> DataFrame:
     if not Folder(spark, path).exists():
         raise SourceNotFoundError(f"{path} does not exist")
-    return schema.conform(spark.read.parquet(path), declared)
+    return schema.conform(spark.read.parquet(path), declared, keep_extra)
 
 
 def publish_parquet(frame: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write the new table ``name`` in ``folder``, and read it back."""
     path = f"{folder}/{name}"
     frame.write.partitionBy(*partition_by).parquet(path)
+    return read_back_parquet(frame, path)
+
+
+def read_back_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """The stored copy of ``frame``, with the same columns even if it is empty or partitioned."""
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)

@@ -17,9 +17,8 @@ from paysieve.models.bundle import Bundle
 from paysieve.models.features import RISK_LOOKUPS
 from paysieve.models.key_profiles import KeyProfiles
 from paysieve.models.learners import Learner
-from paysieve.models.training import train
 from paysieve.operators.cleaning import with_derived_columns
-from paysieve.plans.serving import SERVING_LOGISTIC, load_or_train
+from paysieve.plans.serving import SERVING_LOGISTIC, fit_on_all_rows, load_or_train
 from paysieve.sources.publishing import published_folder, publishing
 from paysieve.sources.tables import FEED_TABLE, read_distinct_history
 from paysieve.streaming import runtime
@@ -43,8 +42,8 @@ def stream_risk_features(
     """
     folder = output_folder(spark, output_dir, "stream_risk_features")
     if not published_folder(spark, folder, "statistics"):
-        with publishing(spark, folder, "statistics") as new_folder:
-            KeyProfiles.fit(read_distinct_history(spark, data_dir)).save(new_folder)
+        with publishing(spark, folder, "statistics") as output:
+            KeyProfiles.fit(read_distinct_history(spark, data_dir)).save(output.draft)
     profiles = KeyProfiles.load(spark, published_folder(spark, folder, "statistics"))
 
     feed = runtime.stream_table(spark, data_dir, FEED_TABLE, schema.FEED)
@@ -79,7 +78,7 @@ def stream_score_transactions(
 
     def fit() -> Bundle:
         with Staging(spark) as staging:
-            return train(staging.table(read_distinct_history(spark, data_dir)), [learner])[0]
+            return fit_on_all_rows(staging.table(read_distinct_history(spark, data_dir)), learner)
 
     bundle, _ = load_or_train(spark, bundle_dir or f"{folder}/bundle", fit)
     feed = runtime.stream_table(spark, data_dir, FEED_TABLE, schema.FEED)

@@ -11,19 +11,21 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from paysieve.errors import SingleClassError
 from paysieve.models import inspection
+from paysieve.models.bundle import Bundle
 from paysieve.models.features import STANDARD
 from paysieve.models.learners import Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import HoldOut, train
 from paysieve.plans import modelling, preparation_sql, validation
 from paysieve.plans.shared_sql import SPLIT
-from paysieve.schema import TRANSACTIONS, conform
+from paysieve.schema import TRANSACTIONS, conform, extra_column
 from paysieve.sources.tables import read_distinct_history
 from tests import brute_force, made_up
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 SMALL_FOREST, SHORT_BOOSTING = Forest(trees=20), Boosting(rounds=6)
 REQUIRED_AUC = 0.87
@@ -40,6 +42,7 @@ def results(spark, larger_dir, sample_dir, output, in_background):
     calls = {
         modelling.logistic_coefficients: (larger_dir,),
         modelling.logistic_scores: (larger_dir,),
+        modelling.explain_scores: (larger_dir,),
         modelling.random_forest_scores: (larger_dir, SMALL_FOREST),
         modelling.boosted_trees_scores: (larger_dir, SHORT_BOOSTING),
         modelling.forest_feature_importance: (larger_dir, str(output), SMALL_FOREST),
@@ -93,8 +96,8 @@ def test_default_models_have_their_full_size():
 
 def test_training_tasks_grow_with_the_rows_and_never_get_too_large():
     sizing = TaskSizing(overhead_rows=100, max_rows=10_000)
-    counts = [sizing.count(rows, cores=8) for rows in (2, 1_600, 50_000, 10**9)]
-    assert counts == [1, 4, 8, 100_000]
+    counts = [sizing.count(rows) for rows in (2, 1_600, 50_000, 10**9)]
+    assert counts == [1, 4, 23, 100_000]
 
 
 def test_logistic_coefficients_reach_the_minimum(results, problem, slot_names):
@@ -113,6 +116,46 @@ def test_logistic_scores_are_those_of_the_optimum(results, matrix, problem):
     assert np.abs(found - expected.sort_values(order).score.to_numpy()).mean() < 0.005
 
 
+def test_effects_add_up_to_each_deliverys_score(results, matrix, larger_dir):
+    found = results(modelling.explain_scores)
+    effects = found.filter(like="_effect")
+    assert len(found) == len(run_sql("FROM transaction_feed", larger_dir))
+    log_odds = found.base_log_odds + effects.sum(axis=1, skipna=False)
+    assert np.allclose(1 / (1 + np.exp(-log_odds)), found.score, rtol=0, atol=1e-9)
+    assert (found.main_reason + "_effect").equals(effects.idxmax(axis=1))
+
+    rows, features = matrix
+    *slopes, intercept = results(modelling.logistic_coefficients).sort_values("slot").coefficient
+    mean = (features[~rows.is_test] @ slopes).mean() + intercept
+    assert found.base_log_odds.unique() == pytest.approx([mean], abs=0.02)
+
+
+def test_a_model_from_exports_uses_their_extra_columns(spark, tmp_path):
+    def line(n: int, tries: str) -> str:
+        return f"{n},2024-04-03 09:15:00,5,7,purchase,NORTH,{n % 2},{tries}"
+
+    full = [f"{line(n, 1 + n % 2)},{('till', 'web')[n % 2]},NA,ignored" for n in range(40)]
+    exports = {
+        "full.csv": [f"{made_up.HEADER},amount,Sales.Channel,Unused,amount", *full],
+        "again.csv": [f"{made_up.HEADER},amount,Sales.Channel", f"{line(0, '1.0')},till"],
+    }
+    source, out = made_up.write_exports(tmp_path / "in", exports), str(tmp_path / "out")
+    slots = modelling.csv_to_model(spark, source, out).collect()
+
+    extras = {(row.column_name, row.category): row for row in slots if row.is_extra}
+    assert {key: row[3:7] for key, row in extras.items()} == {
+        ("amount", None): pytest.approx((32, 1.5, 1.5, 0.5)),
+        ("Sales.Channel", "till"): (16, None, None, None),
+        ("Sales.Channel", "web"): (16, None, None, None),
+    }
+    assert len(slots) == 12 + 3 + 3 + 1 and extras["Sales.Channel", "web"].coefficient > 0
+
+    bundle = Bundle.load(spark, f"{out}/csv_to_model/current/models/{Logistic.name}")
+    new = made_up.payments(spark, [made_up.payment(99, merchant_id=7)])
+    tried_twice = new.withColumn(extra_column("amount"), F.lit("2"))
+    assert bundle.score(new).first().score < 0.5 < bundle.score(tried_twice).first().score
+
+
 SCORING_JOBS = {
     "LogisticRegression": modelling.logistic_scores,
     "RandomForest": modelling.random_forest_scores,
@@ -141,7 +184,7 @@ def test_comparison_reports_the_same_model_as_its_own_job(results, output, name)
     best = brute_force.f1_score(labels, scores, brute_force.best_threshold(labels, scores))
     assert row.f1_score == pytest.approx(best, abs=0.002)
     assert row.roc_auc == pytest.approx(brute_force.roc_auc(labels, scores), abs=1e-4)
-    (file,) = output.glob("train_and_compare_models/runs/*/model_metrics/*.csv")
+    (file,) = output.glob("train_and_compare_models/current/model_metrics/*.csv")
     assert file.read_text().startswith("model,test_rows,") and name in file.read_text()
 
 
@@ -155,7 +198,7 @@ def test_importances_cover_every_slot_and_are_exported_in_rank_order(results, ou
     for rate in ("num__location_fraud_rate", "num__merchant_fraud_rate"):
         assert rank[rate] < min(16, rank["num__day_of_week"])
 
-    (file,) = output.glob("*/runs/*/random_forest_feature_importance/*.csv")
+    (file,) = output.glob("*/current/random_forest_feature_importance/*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         assert [row["feature"] for row in csv.DictReader(lines)] == list(rank.sort_values().index)
 
@@ -259,6 +302,25 @@ def test_odd_rows_get_scores_that_do_not_depend_on_their_labels(odd_hold_out, od
         assert scored.groupby(inputs, dropna=False).score.nunique().max() == 1
 
 
+def test_every_kind_of_bundle_scores_the_same_after_saving(odd_hold_out, odd_bundles, tmp_path):
+    rows = odd_hold_out.test_rows
+    for bundle in odd_bundles:
+        bundle.save(str(tmp_path))
+        reloaded = Bundle.load(bundle.spark, str(tmp_path))
+        assert reloaded.train_tasks == bundle.train_tasks == 1
+        assert reloaded.score(rows).collect() == bundle.score(rows).collect()
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(odd_hold_out, monkeypatch):
+    monkeypatch.setattr(Forest, "tasks", TaskSizing(overhead_rows=20, max_rows=1000))
+    statistics, scores = odd_hold_out.statistics(), []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        (forest,) = train(odd_hold_out.train_rows.repartition(cores), [Forest(3)], statistics)
+        scores.append(forest.score(odd_hold_out.test_rows).collect())
+    assert_same_rows(*scores)
+
+
 def test_changing_the_test_rows_changes_nothing_that_is_fitted(odd_hold_out, odd_bundles):
     # The ids and labels decide the split, and the amounts the shared high-value cutoff.
     changed = odd_hold_out.test_rows.withColumns(
@@ -304,5 +366,6 @@ def test_extra_columns_become_features_by_their_type(spark):
     (bundle,) = train(rows, [learner])
 
     found = {row.feature: row.coefficient for row in inspection.coefficients(bundle).collect()}
-    assert found["num__retries"] > 0 and found["cat__channel_web"] > 0 > found["cat__channel_till"]
+    retries, channel = f"num__{extra_column('retries')}", f"cat__{extra_column('channel')}"
+    assert found[retries] > 0 and found[f"{channel}_web"] > 0 > found[f"{channel}_till"]
     assert not [name for name in found if "flag" in name]

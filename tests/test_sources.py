@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import csv
 import gzip
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
-from pathlib import Path
 
 import pytest
 from hypothesis import example, given
@@ -14,11 +13,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paysieve import schema
-from paysieve.errors import ConcurrentCommitError, MissingColumnsError, SourceNotFoundError
+from paysieve.errors import (
+    ConcurrentCommitError,
+    MissingColumnsError,
+    SourceNotFoundError,
+    UnreadableLinesError,
+)
 from paysieve.files import Folder
 from paysieve.plans import ingest, profiling
 from paysieve.session import small_table
-from paysieve.sources.csv_tables import publish_csv
+from paysieve.sources.csv_tables import read_csv, write_csv
 from paysieve.sources.export_files import read_export_lines
 from paysieve.sources.publishing import published_folder, publishing
 from paysieve.sources.versions import VersionLog, VersionedTables
@@ -61,12 +65,13 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path_factory, width, text
     rows = [(text, place)[:width] for place, text in enumerate(texts)]
     table = small_table(spark, rows, ", ".join(["text string", "place int"][:width]))
     folder = str(tmp_path_factory.mktemp("csv"))
-    assert_same_rows(publish_csv(table, folder, "texts").collect(), rows)
+    write_csv(table, folder, "texts")
+    assert_same_rows(read_csv(spark, folder, "texts", table.schema).collect(), rows)
 
 
 def test_csv_tables_are_readable_by_other_programs(spark, tmp_path):
     table = small_table(spark, [(' THE "HUB", EAST\\', None)], "Location string, Amount double")
-    publish_csv(table, str(tmp_path), "places")
+    write_csv(table, str(tmp_path), "places")
     (file,) = (tmp_path / "places").glob("*.csv")
     with file.open(newline="") as lines:
         assert list(csv.reader(lines)) == [["Location", "Amount"], [' THE "HUB", EAST\\', ""]]
@@ -104,6 +109,44 @@ def test_one_compressed_file_with_a_byte_order_mark_loads(spark, tmp_path):
     assert (line.line_no, line.line_text, line.reason) == (3, "2,oops", "bad_shape")
 
 
+def dated_lines(*dates: str) -> list[str]:
+    return [made_up.HEADER, *(f"{n},{date},1,7,purchase,NORTH,0" for n, date in enumerate(dates))]
+
+
+def test_each_file_is_read_in_the_date_layout_that_fits_most_of_its_lines(strained, tmp_path):
+    # The lines with a bad label, an impossible day or a zone are damaged on purpose.
+    exports = {
+        "day_first.csv": dated_lines("13/4/2024 9:05", "3/4/2024", "NA", "31/4/2024"),
+        "tie.csv": [*dated_lines("03-04-2024T23:59:58.5"), "9,13-04-2024,1,7,purchase,NORTH,2"],
+        "none.csv": dated_lines("2024-04-03 10:00Z", "0000-01-01", "2024-04-03 24:00", ""),
+    }
+    source, out = made_up.write_exports(tmp_path / "in", exports), str(tmp_path / "out")
+    fits = ingest.csv_date_formats(strained, source, out).collect()
+
+    march, april, later = datetime(2024, 3, 4), datetime(2024, 4, 3), datetime(2024, 4, 13, 9, 5)
+    night = timedelta(days=1, seconds=-1.5)
+    assert sorted(fits) == [
+        ("day_first.csv", "MM/dd/yyyy", 1, march, march, False, None),
+        ("day_first.csv", "dd/MM/yyyy", 2, april, later, True, 3),
+        ("tie.csv", "MM-dd-yyyy", 1, march + night, march + night, True, 1),
+        ("tie.csv", "dd-MM-yyyy", 1, april + night, april + night, False, None),
+    ]
+    stored = strained.read.parquet(f"{out}/csv_date_formats/current/lines")
+    dates = stored.where("verdict = 'accepted'").select("transaction_date").collect()
+    assert_same_rows(dates, [(later,), (april,), (None,), (march + night,), (None,)])
+    assert stored.where("verdict = 'quarantined'").count() == 5
+
+
+def test_a_named_date_layout_is_used_and_may_be_insisted_on(spark, tmp_path):
+    source = made_up.write_exports(tmp_path / "in", {"dots.csv": dated_lines("3.4.2024 10:30")})
+    with pytest.raises(UnreadableLinesError, match="line 2 of dots.csv"):
+        ingest.csv_date_formats(spark, source, fail_on_bad_date=True)
+
+    ingest.csv_date_formats(spark, source, str(tmp_path), "dd.MM.yyyy", fail_on_bad_date=True)
+    (line,) = spark.read.parquet(str(tmp_path / "csv_date_formats/current/lines")).collect()
+    assert line.transaction_date == datetime(2024, 4, 3, 10, 30)
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     with pytest.raises(SourceNotFoundError):
         ingest.csv_ingest(spark, str(tmp_path))
@@ -111,12 +154,12 @@ def test_a_folder_without_exports_is_an_error(spark, tmp_path):
 
 def test_only_a_finished_run_replaces_the_published_one(spark, tmp_path):
     def run(text: str, divisor: int) -> None:
-        with publishing(spark, str(tmp_path), "report") as folder:
-            Folder(spark, folder).write_text("report.txt", text)
+        with publishing(spark, str(tmp_path), "report") as output:
+            Folder(spark, output.draft).write_text("report.txt", text)
             assert 1 / divisor
 
     def current() -> str:
-        return Path(published_folder(spark, str(tmp_path), "report"), "report.txt").read_text()
+        return (tmp_path / "report/current/report.txt").read_text()
 
     assert published_folder(spark, str(tmp_path), "report") is None
     run("first", 1)
@@ -125,6 +168,7 @@ def test_only_a_finished_run_replaces_the_published_one(spark, tmp_path):
     assert current() == "first"
     run("second", 1)
     assert current() == "second"
+    assert [file.read_text() for file in tmp_path.glob("report/superseded/*/*.txt")] == ["first"]
 
 
 def months(spark, *rows):
