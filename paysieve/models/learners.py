@@ -45,7 +45,7 @@ class Logistic:
     features: FeatureSet = STANDARD
 
     name: ClassVar[str] = "LogisticRegression"
-    needs_fixed_order: ClassVar[bool] = False
+    grows_trees: ClassVar[bool] = False
     tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=30_000, max_rows=2_000_000)
 
     def weight(self, classes: ClassCounts) -> Column:
@@ -81,7 +81,7 @@ class Forest:
     features: FeatureSet = STANDARD
 
     name: ClassVar[str] = "RandomForest"
-    needs_fixed_order: ClassVar[bool] = True
+    grows_trees: ClassVar[bool] = True
     # Training keeps a sample count and a node for every row and tree: kilobytes a row.
     tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=4_000, max_rows=200_000)
 
@@ -118,7 +118,7 @@ class Boosting:
     features: FeatureSet = BOOSTING
 
     name: ClassVar[str] = "GradientBoostedTrees"
-    needs_fixed_order: ClassVar[bool] = True
+    grows_trees: ClassVar[bool] = True
     tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=15_000, max_rows=2_000_000)
     min_bins: ClassVar[int] = 32
 

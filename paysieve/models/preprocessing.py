@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -118,6 +118,14 @@ class Preprocessor:
     def __getitem__(self, name: str) -> NumericColumn | CategoryColumn:
         return {column.name: column for column in (*self.numeric, *self.categorical)}[name]
 
+    def unscaled(self) -> Preprocessor:
+        """The same slots without standardising, which changes no order and so no split of a tree.
+
+        The last digits of a mean depend on how the rows were partitioned, and would decide on which
+        side a value falls that lies exactly between two training values.
+        """
+        return replace(self, numeric=[replace(c, mean=0.0, deviation=1.0) for c in self.numeric])
+
     def with_indices(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index``: the filled category's place from 0, or null if it is unseen."""
         for block, column in enumerate(self.categorical):

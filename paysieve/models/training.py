@@ -44,7 +44,8 @@ def train(
 
     def fit(learner: Learner) -> Bundle:
         preprocessor, tasks = preprocessors[learner.features], learner.tasks.count(classes.rows)
-        if learner.needs_fixed_order:
+        if learner.grows_trees:
+            preprocessor = preprocessor.unscaled()
             vectors = _vectors_in_fixed_order(table, preprocessor, tasks)
         else:
             vectors = preprocessor.transform(table).select("is_fraud", FEATURES).coalesce(tasks)
@@ -66,9 +67,10 @@ def _vectors_in_fixed_order(table: DataFrame, preprocessor: Preprocessor, tasks:
     that same order.
     """
     # Like rows take the same branches of a tree, and are faster to process side by side.
-    order = dict.fromkeys(["location", "transaction_type", "amount", *table.columns])
-    laid_out = table.repartition(tasks, *TRANSACTION_COLUMNS).sortWithinPartitions(*order)
-    return checkpoint(preprocessor.transform(laid_out).select("is_fraud", FEATURES))
+    order = ["location", "transaction_type", "amount", *TRANSACTION_COLUMNS, FEATURES]
+    # The sort comes last, because the optimizer drops one that lies below a join.
+    vectors = preprocessor.transform(table).repartition(tasks, *TRANSACTION_COLUMNS)
+    return checkpoint(vectors.sortWithinPartitions(*order).select("is_fraud", FEATURES))
 
 
 @dataclass(frozen=True)
