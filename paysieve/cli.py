@@ -7,7 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,8 @@ from paysieve import errors, plans, streaming
 from paysieve.models.learners import LEARNERS_BY_NAME, adjusted
 from paysieve.session import get_session
 
+Job = Callable[..., DataFrame]
+
 # The kinds of job parameter that can be given as an option. Others need the Python API.
 _OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 
@@ -34,7 +36,7 @@ _HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """Every job by name: whatever the modules of ``plans`` and ``streaming`` export."""
     modules = (
         importlib.import_module(f"{package.__name__}.{module.name}")
@@ -44,10 +46,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("paysieve", description="Fraud analytics for card payments.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("paysieve", description="Run a job and show its result.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -78,7 +80,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--learner", choices=LEARNERS_BY_NAME, help="the kind to train")
 
 
-def _with_learners(job: Callable[..., DataFrame], options: dict) -> dict:
+def _with_learners(job: Job, options: dict) -> dict:
     """The options, with ``--learner`` and ``--depth`` turned into the job's own parameter."""
     name, depth = options.pop("learner", None), options.pop("depth", None)
     if not (name or depth):
@@ -90,8 +92,8 @@ def _with_learners(job: Callable[..., DataFrame], options: dict) -> dict:
     return options | {"learners": [adjusted(each, depth=depth) for each in wanted]}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
 

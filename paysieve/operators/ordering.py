@@ -7,7 +7,7 @@ add up to is carried in from a table with one row per slice and group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,9 +77,14 @@ def running_totals(
     )
 
 
-def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_row_index(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    materialize: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Number all rows from 0 along ``order``."""
-    placed = checkpoint(
+    placed = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})

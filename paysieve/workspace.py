@@ -55,7 +55,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    frame: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write ``frame`` as a table that lasts until the application ends or ``release_staged``.
 
     Unlike a checkpoint it is columnar, so a later pass reads only the columns it needs.
@@ -63,7 +65,7 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     staging = Staging(frame.sparkSession)
     staging.keep_until_exit()
     _LASTING.append(staging)
-    return staging.table(frame, partition_by)
+    return staging.table(frame, partition_by, compression)
 
 
 def release_staged() -> None:
