@@ -20,6 +20,19 @@ from paysieve.llm.tables import read_table, read_tokenizer_file
 from paysieve.llm.token_files import write_token_files
 from paysieve.workspace import output_folder
 
+__all__ = [
+    "benchmark_contamination",
+    "language_mixtures",
+    "main_text",
+    "near_duplicate_classes",
+    "nearest_vectors",
+    "packed_token_ids",
+    "piece_ids",
+    "repeated_bytes",
+    "secret_scan",
+    "shuffled_shards",
+]
+
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 WORD_TOKENIZER = "word_bpe_49k.json"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import scrambled
-from paysieve.llm.frames import freeing_shuffles, prepare_workers, unused_name
+from paysieve.llm.frames import freeing_shuffles, prepare_workers, settle, unused_name
 from paysieve.operators.ordering import with_row_index
 
 _ROUNDS = 8
@@ -77,8 +77,7 @@ def assign_shards(
     # The task's number lets the range partitioner part very many copies of one row.
     packed = docs.select(F.struct("*").alias("row"), F.spark_partition_id().alias("task"))
     order = [F.col("row")[key], F.xxhash64(F.col("row")[text]), "task"]
-    with freeing_shuffles(spark):
-        numbered = with_row_index(packed, order, "number")
+    numbered = with_row_index(packed, order, "number", materialize=settle)
     permutation = FeistelPermutation(numbered.count(), seed)
 
     position = unused_name(docs, "position")

@@ -46,7 +46,7 @@ _BLOCKS = (
     "part int, offset bigint, n_ids int, doc_ids array<bigint>, doc_offsets array<int>, "
     "packed binary"
 )
-# A reader holds one row group at a time, and a range read skips those that it does not need.
+# A reader holds one row group at a time, so this bounds its memory.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 # The word pattern of the tokenizers that drop white space and never look across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -131,7 +131,10 @@ class TokenFiles:
         return self._placed(self.blocks).mapInArrow(unpack, columns)
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` to before ``stop``, or to the end. Only their blocks are read."""
+        """The ids from ``start`` to before ``stop``, or to the end of the stream.
+
+        Only the parts that hold them are read, and only their own bits are unpacked.
+        """
         start, stop = max(start, 0), min(stop, self.n_ids)
         if start >= stop:
             return np.empty(0, np.uint32)
