@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.frames import settle
+from paysieve.llm.frames import settle, splittable
 from paysieve.workspace import Staging
 
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return splittable(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:

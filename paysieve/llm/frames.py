@@ -66,6 +66,15 @@ def once_per_row(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate, for a join on its own key in which one key may have very many partners.
+
+    Adaptive execution splits a crowded partition only if both sides come straight from a shuffle.
+    This hides that the aggregate is already partitioned, so it gets one.
+    """
+    return totals.select(once_per_row(*totals.columns))
+
+
 def attach(frame: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has one row per ``key``; null where it has none.
 

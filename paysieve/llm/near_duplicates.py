@@ -213,6 +213,8 @@ def _key_of(node: str) -> Column:
 
 def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare each probe with the other rows; give a link only if it joins two classes."""
+    # In a fixed order, a task that runs again gives the very same links.
+    tile = tile.sort_by("node")
     offsets, shingles = unlisted(tile["shingles"])
     _, weights = unlisted(tile["weights"])
     totals = tile["total"].to_numpy()
