@@ -28,7 +28,7 @@ _FURNITURE_NAMES = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo
     sidebar complementary widget related share social ad ads advert adverts advertisement sponsor
     sponsored promo banner cookie cookies consent notice newsletter subscribe popup modal dialog
-    comment comments replies""".split()
+    comment comments reply replies aside side foot copyright signup recommended""".split()
 )
 
 _MARKUP = re.compile(
@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Build tools make names such as c3ad9f, whose letters mean nothing.
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -113,6 +115,7 @@ class Page:
 
         name, is_furniture, is_header, is_main = _declared(tag, attributes)
         in_article = self._open_tags["article"] or self._open_tags["main"]
+        is_reply = tag == "article" and self._open_tags[tag] > 0
         if is_main or (tag == "h1" and in_article):
             # A form or an element with a misleading class may wrap the whole page.
             for element in self._open:
@@ -123,7 +126,7 @@ class Page:
             tag if is_block else around.block,
             tag if is_block or tag == "a" else around.word_kind,
             name if is_block and name else around.container,
-            is_furniture or (is_header and not in_article),
+            is_furniture or is_reply or (is_header and not in_article),
             is_main,
         )
         self._open.append(element)
@@ -157,25 +160,27 @@ class Page:
         return tag
 
     def _marked(self) -> range | None:
-        """The article with most of all articles' words, or else the main element."""
-        sizes = [sum(self.tokens[place].words for place in article) for article in self._articles]
+        """The article with the headline or with most of the words, or else the main element."""
+        titled = [a for a in self._articles if any(self.tokens[at].kind == "<h1>" for at in a)]
+        articles = titled or self._articles
+        sizes = [sum(self.tokens[at].words for at in article) for article in articles]
         if sizes and 2 * max(sizes) >= sum(sizes):
-            return self._articles[sizes.index(max(sizes))]
+            return articles[sizes.index(max(sizes))]
         return self._mains[-1] if self._mains else None
 
 
 @lru_cache(maxsize=4096)
 def _declared(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     """An element's first class or id, and whether it is furniture, a header or the main part."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     if tag in ("html", "body"):
         names = []
     parts = {
-        part
+        part.lower()
         for name in names
         if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))
-        for part in re.findall("[a-z]+", name)
+        for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", _GENERATED_NAME.sub("", name))
     }
     is_main = tag == "main" or values.get("role") == "main"
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

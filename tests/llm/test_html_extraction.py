@@ -48,10 +48,12 @@ def test_the_scan_finds_the_greatest_sum(scores):
         (f'<p class="notice">we use cookies<p>{LONG}<p hidden>{LONG}', LONG),
         (f'<main><p>short</main><div id="comments"><article><p>{LONG}</article></div>', "short"),
         (f"<form><header>site</header><main><header><h1>{LONG}</h1></header></main></form>", LONG),
+        (f'<div class="c3ad9f"><p>{LONG}</p></div><div id="cookieBar">{LONG}</div>', LONG),
+        (f"<article><h1>news</h1><p>short</p><article>{LONG}</article></article>", "news short"),
         ("<p>cut short <a hre", "cut short"),
         (f"<p>wide &#{'9' * 5000};", "wide �"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_pages_without_any_training(markup, text):
     assert ContentModel().main_texts([markup]) == [text]
