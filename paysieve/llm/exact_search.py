@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import unlisted
-from paysieve.llm.frames import group_count, settle, prepare_workers
+from paysieve.llm.frames import group_count, prepare_workers, settle
 from paysieve.llm.mtree import MTree, Page
 from paysieve.operators.ordering import top_per_group
 

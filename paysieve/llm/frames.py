@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -141,7 +142,7 @@ def prepare_workers(spark: SparkSession) -> None:
             for path, source in _sources(resources.files(_PACKAGE), _PACKAGE):
                 zipped.writestr(path, source)
 
-        staging, name = Staging(spark), f"{_PACKAGE}-for-workers.zip"
+        staging, name = Staging(spark), f"{_PACKAGE}-{uuid.uuid4().hex}.zip"
         staging.keep_until_exit()
         folder = Folder(spark, staging.path)
         folder.write_bytes(name, archive.getvalue())

@@ -31,6 +31,9 @@ _FURNITURE_NAMES = frozenset(
     comment comments reply replies aside side foot copyright signup recommended""".split()
 )
 
+# Names become features of a model that is broadcast, so their length is bounded.
+_LONGEST_NAME = 40
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|iframe)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
@@ -86,9 +89,9 @@ class Page:
             at = match.end()
             _, slash, tag, attributes = match.groups()
             if slash:
-                self._close(tag.lower())
+                self._close(tag[:_LONGEST_NAME].lower())
             elif tag:
-                self._start(tag.lower(), attributes)
+                self._start(tag[:_LONGEST_NAME].lower(), attributes)
         self._add_text(markup[at:])
         while len(self._open) > 1:
             self._close_innermost()
@@ -169,7 +172,7 @@ class Page:
         return self._mains[-1] if self._mains else None
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=256)
 def _declared(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     """An element's first class or id, and whether it is furniture, a header or the main part."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -186,4 +189,4 @@ def _declared(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_furniture = tag in _FURNITURE_TAGS or is_hidden or not parts.isdisjoint(_FURNITURE_NAMES)
     is_header = tag == "header" or not {"header", "site-header", "topbar"}.isdisjoint(names)
-    return names[0][:40] if names else "", is_furniture and not is_main, is_header, is_main
+    return "".join(names[:1])[:_LONGEST_NAME], is_furniture and not is_main, is_header, is_main

@@ -24,8 +24,8 @@ from paysieve.llm.frames import (
     attach,
     content_key,
     map_texts,
-    settle,
     prepare_workers,
+    settle,
     text_or_empty,
     with_fields,
 )
