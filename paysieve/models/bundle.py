@@ -35,6 +35,11 @@ class Encoder:
     statistics: FeatureStatistics
     preprocessor: Preprocessor
 
+    @property
+    def extra_columns(self) -> list[str]:
+        inputs = (*self.preprocessor.numeric, *self.preprocessor.categorical)
+        return [column.name for column in inputs if column.name.startswith(EXTRA_PREFIX)]
+
     def vectors(self, rows: DataFrame, fall_back: Column | bool = True) -> DataFrame:
         """``rows`` with their ``features``. See ``KeyProfiles.attach`` for ``fall_back``."""
         return self.encode(rows, fall_back).select(*rows.columns, FEATURES)
@@ -45,9 +50,8 @@ class Encoder:
         An extra column that ``rows`` lack is null, and a numeric one may come as text.
         """
         numeric = [column.name for column in self.preprocessor.numeric]
-        inputs = [*numeric, *(column.name for column in self.preprocessor.categorical)]
         given, extras = dict(rows.dtypes), {}
-        for name in (name for name in inputs if name.startswith(EXTRA_PREFIX)):
+        for name in self.extra_columns:
             if name not in given:
                 extras[name] = F.lit(None).cast("double" if name in numeric else "string")
             elif name in numeric and given[name] == "string":
