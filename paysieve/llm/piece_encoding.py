@@ -113,16 +113,16 @@ def transfer_matrix(
     entered_at, entering = np.zeros(1, np.int64), np.array([vocabulary.unknown])
     if before:
         _, entered_at, entering = _states(vocabulary, before, body[:margin])
-    lattice = Lattice(vocabulary, [body[start:] for start in entered_at], entering)
-    ends = lattice.offsets[1:, None] - 1
+    shape, entries = (len(body) + 1, len(entering)), (entered_at, np.arange(len(entering)))
+    best, last = np.full(shape, -np.inf), np.full(shape, vocabulary.unknown, np.int32)
+    best[entries], last[entries] = 0, entering
+    Lattice(vocabulary, [body]).forward(best, last)
     if not after:
-        return lattice.best[ends], np.zeros(1, np.int64)
+        return best[[-1]].T, np.zeros(1, np.int64)
 
     starts, overhangs, leaving = _states(vocabulary, body[-margin:], after)
-    places = np.maximum(ends + starts, 0)
-    steps = vocabulary.weights(lattice.last[places], leaving)
-    reachable = ends + starts >= lattice.offsets[:-1, None]
-    return np.where(reachable, lattice.best[places] + steps, -np.inf), overhangs
+    places = len(body) + starts
+    return (best[places] + vocabulary.weights(last[places], leaving[:, None])).T, overhangs
 
 
 @lru_cache(maxsize=1)

@@ -119,8 +119,8 @@ class Vocabulary:
         return pa.concat_arrays([self._ids_on_best_paths(lattice) for lattice in lattices])
 
     def _ids_on_best_paths(self, lattice: Lattice) -> pa.ListArray:
-        ends = lattice.backtrace()
-        ids, offsets = lattice.last[ends], np.searchsorted(ends, lattice.offsets)
+        ids, ends = lattice.best_paths()
+        offsets = np.searchsorted(ends, lattice.offsets)
         unknown = np.flatnonzero(ids == self.unknown)
         if self._byte_ids and len(unknown):
             spelled = [chr(code).encode() for code in lattice.characters[ends[unknown] - 1]]
@@ -166,46 +166,49 @@ class Vocabulary:
 
 
 class Lattice:
-    """The forward pass over many texts at once, laid end to end with a separator after each.
+    """The edges of many texts at once, laid end to end with a separator after each."""
 
-    ``best[place]`` is the weight of the best path from the text's start, and ``last[place]`` the
-    piece that it ends in. ``preceding`` gives the piece that stands before each text, if any.
-    """
-
-    def __init__(
-        self, vocabulary: Vocabulary, texts: Sequence[str], preceding: np.ndarray | None = None
-    ) -> None:
-        self._lengths = vocabulary.lengths
+    def __init__(self, vocabulary: Vocabulary, texts: Sequence[str]) -> None:
+        self._vocabulary = vocabulary
         sizes = [len(text) + 1 for text in texts]
         self.offsets = offsets_of(sizes)
         self.characters = characters_of("\0".join(texts))
         self.characters[self.offsets[1:] - 1] = _NO_CHARACTER
 
-        self.best = np.full(len(self.characters), -np.inf)
-        self.last = np.full(len(self.characters), vocabulary.unknown, np.int32)
-        self.best[self.offsets[:-1]] = 0
-        if preceding is not None:
-            self.last[self.offsets[:-1]] = preceding
-
+        # A step takes the edges that start equally far into their texts.
         starts, ends, pieces = vocabulary.occurrences(self.characters)
         steps = starts - np.repeat(self.offsets[:-1], sizes)[starts]
         order = np.argsort(steps.astype(np.min_scalar_type(max(sizes))), kind="stable")
-        starts, ends, pieces = starts[order], ends[order], pieces[order]
-        for first, after in pairwise([*run_starts(steps[order]).tolist(), len(order)]):
-            start, end, piece = starts[first:after], ends[first:after], pieces[first:after]
-            weights = self.best[start] + vocabulary.weights(self.last[start], piece)
-            better = weights > self.best[end]
-            self.best[end[better]], self.last[end[better]] = weights[better], piece[better]
-
-    def backtrace(self) -> np.ndarray:
-        """The places at which the pieces of each text's best path end."""
-        on_path = np.zeros(len(self.characters), bool)
+        self._edges = starts[order], ends[order], pieces[order]
+        self._steps = [*run_starts(steps[order]).tolist(), len(order)]
+
+    def forward(self, best: np.ndarray, last: np.ndarray) -> None:
+        """Fill in, for each place, the weight of the best path to it and that path's last piece.
+
+        Both arrays come with the places set at which paths begin. With a second axis, each column
+        is a search of its own over the same edges.
+        """
+        for first, after in pairwise(self._steps):
+            start, end, piece = (edges[first:after] for edges in self._edges)
+            piece = piece[:, None] if best.ndim > 1 else piece
+            weights = best[start] + self._vocabulary.weights(last[start], piece)
+            last[end] = np.where(weights > best[end], piece, last[end])
+            best[end] = np.maximum(weights, best[end])
+
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces on the best path through each whole text, and the places where they end."""
         origins, places = self.offsets[:-1], self.offsets[1:] - 1
+        best = np.full(len(self.characters), -np.inf)
+        last = np.full(len(self.characters), self._vocabulary.unknown, np.int32)
+        best[origins] = 0
+        self.forward(best, last)
+
+        on_path = np.zeros(len(self.characters), bool)
         while (going := places > origins).any():
             origins, places = origins[going], places[going]
             on_path[places] = True
-            places = places - self._lengths[self.last[places]]
-        return np.flatnonzero(on_path)
+            places = places - self._vocabulary.lengths[last[places]]
+        return last[on_path], np.flatnonzero(on_path)
 
 
 def characters_of(text: str) -> np.ndarray:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from functools import reduce
 from itertools import product
@@ -12,7 +13,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from paysieve.llm import queries, word_cache
-from paysieve.llm.piece_encoding import best_states, decode_pieces, encode_pieces, max_plus
+from paysieve.llm.piece_encoding import (
+    best_states,
+    decode_pieces,
+    encode_pieces,
+    max_plus,
+    transfer_matrix,
+)
 from paysieve.llm.piece_lattice import Vocabulary
 from paysieve.llm.tables import read_tokenizer_file
 from paysieve.session import small_table
@@ -75,6 +82,14 @@ def test_chunks_cut_anywhere_give_the_ids_of_the_whole(strained, model, library,
     assert all(r["ids"] == library.encode(r["text"] or "") and r["round_trip"] for r in rows)
 
 
+def test_the_many_states_within_a_run_of_spaces_share_one_lattice(vocabulary):
+    tracemalloc.start()
+    matrix, _ = transfer_matrix(vocabulary, " " * 16, " " * 2000, " " * 16)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(matrix) > 100 and peak_bytes < 20_000_000
+
+
 def test_a_unigram_model_gets_its_highest_scoring_path(spark, model, library):
     texts = [f"the{corpus.prose(seed, 60).replace(' ', '')} of the" for seed in range(4)]
     docs = corpus.documents(spark, enumerate(texts))
