@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -53,13 +53,30 @@ class Segment(NamedTuple):
     cost: float
 
 
-def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
-    """The explanation of ``value`` with the lowest ``total_cost``, in time linear in its length.
+class Dictionary:
+    """Lower-case words, each with its best place, from 1, in the lists that an attacker tries."""
 
-    ``ranks`` gives lower-case words their place, from 1, in the order that an attacker tries them.
-    """
+    def __init__(self, *rankings: Sequence[str]) -> None:
+        self._ranks: dict[str, int] = {}
+        for ranking in rankings:
+            for rank, word in enumerate(ranking, 1):
+                self._ranks[word] = min(rank, self._ranks.get(word, rank))
+        self._prefixes = {word[: end + 1] for word in self._ranks for end in range(len(word))}
+
+    def words_in(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The start, end and rank of every word of two or more letters within ``text``."""
+        for start in range(len(text)):
+            for end in range(start + 2, len(text) + 1):
+                if (word := text[start:end]) not in self._prefixes:
+                    break
+                if word in self._ranks:
+                    yield start, end, self._ranks[word]
+
+
+def cheapest_segments(value: str, dictionary: Dictionary) -> list[Segment]:
+    """The explanation of ``value`` with the lowest ``total_cost``, in linear time."""
     ending_at = defaultdict(list)
-    for pattern in patterns(value, ranks):
+    for pattern in patterns(value, dictionary):
         ending_at[pattern.end].append(pattern)
 
     costs, last_segments = [0.0], [None]
@@ -83,22 +100,25 @@ def total_cost(segments: list[Segment]) -> float:
     return sum(segment.cost for segment in segments) + SEGMENT_COST * max(len(segments) - 1, 0)
 
 
-def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def patterns(value: str, dictionary: Dictionary) -> Iterator[Segment]:
     """Every part of ``value`` that has an explanation other than brute force."""
-    return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value))
+    yield from _words(value, dictionary)
+    yield from _dates(value)
+    yield from _repeats(value, dictionary)
+    yield from _walks(value)
 
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def _words(value: str, dictionary: Dictionary) -> Iterator[Segment]:
     """Ranked words; capitals, lookalike signs and reversal each cost extra."""
     lower = "".join(character.lower()[0] for character in value)
-    plain = lower.translate(_LOOKALIKES)
-    for start in range(len(value)):
-        for end in range(start + 2, min(start + LONGEST_PATTERN, len(value)) + 1):
-            word = lower[start:end]
-            spellings = ((word, 1), (plain[start:end], 2), (word[::-1], 2))
-            if guesses := [ranks[form] * factor for form, factor in spellings if form in ranks]:
-                cost = math.log10(min(guesses) * _capitalisations(value[start:end]))
-                yield Segment("word", start, end, cost)
+    size = len(value)
+    found = chain(
+        dictionary.words_in(lower),
+        ((a, b, 2 * rank) for a, b, rank in dictionary.words_in(lower.translate(_LOOKALIKES))),
+        ((size - b, size - a, 2 * rank) for a, b, rank in dictionary.words_in(lower[::-1])),
+    )
+    for start, end, guesses in found:
+        yield Segment("word", start, end, math.log10(guesses * _capitalisations(value[start:end])))
 
 
 def _capitalisations(word: str) -> int:
@@ -121,14 +141,14 @@ def _dates(value: str) -> Iterator[Segment]:
                 yield Segment("date", start, end, math.log10(_YEARS * _DAYS * separators))
 
 
-def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def _repeats(value: str, dictionary: Dictionary) -> Iterator[Segment]:
     """Runs of one unit: they cost the unit's guesses times the number of copies."""
     for width in range(1, min(LONGEST_PATTERN, len(value) // 2) + 1):
         for run in re.finditer(rf"(.{{{width}}})\1++", value, re.DOTALL):
             unit = run[1]
             if unit not in (unit + unit)[1:-1]:
-                cost = total_cost(cheapest_segments(unit, ranks)) + math.log10(len(run[0]) / width)
-                yield Segment("repeat", run.start(), run.end(), cost)
+                unit_cost = total_cost(cheapest_segments(unit, dictionary))
+                yield Segment("repeat", *run.span(), unit_cost + math.log10(len(run[0]) / width))
 
 
 def _walks(value: str) -> Iterator[Segment]:

@@ -79,6 +79,7 @@ class Page:
         self.tokens: list[Token] = []
         self._open = [_Element("", 0, "body", "body", "")]
         self._open_tags: Counter[str] = Counter()
+        self._suspects: list[_Element] = []
         self._articles: list[range] = []
         self._mains: list[range] = []
 
@@ -121,8 +122,8 @@ class Page:
         is_reply = tag == "article" and self._open_tags[tag] > 0
         if is_main or (tag == "h1" and in_article):
             # A form or an element with a misleading class may wrap the whole page.
-            for element in self._open:
-                element.is_furniture &= element.tag in _FURNITURE_TAGS and element.tag != "form"
+            while self._suspects:
+                self._suspects.pop().is_furniture = False
         element = _Element(
             tag,
             len(self.tokens),
@@ -132,6 +133,8 @@ class Page:
             is_furniture or is_reply or (is_header and not in_article),
             is_main,
         )
+        if element.is_furniture and (tag == "form" or tag not in _FURNITURE_TAGS):
+            self._suspects.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
         self.tokens.append(Token(f"<{tag}>", element.container, 0, " " * is_block, is_block))
