@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.decontamination import find_contamination, remove_contamination
 from paysieve.llm.frames import freeing_shuffles
-from paysieve.llm.language_id import LanguageModel
+from paysieve.llm.language_id import LETTER, LanguageModel
 from paysieve.llm.near_duplicates import NearDuplicates
 from paysieve.llm.piece_encoding import encode_pieces
 from paysieve.llm.queries import PIECE_MODEL
@@ -30,10 +30,13 @@ LEAST_KNOWN_SHARE = 1 / 3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop those that are mostly in none.
 
-    Null texts and texts without a letter go, and so does everything if no document has a label.
-    A kept document without a label gets its predicted language.
+    Null texts and texts without a letter always go; if no document has a label, only they do. A
+    kept document without a label gets its predicted language.
     """
-    identified = LanguageModel.fit(docs).identify(_set_aside(docs))
+    model = LanguageModel.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    identified = model.identify(_set_aside(docs))
     known = F.aggregate("languages.share", F.lit(0.0), lambda total, share: total + share)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     kept = identified.where(known >= LEAST_KNOWN_SHARE)

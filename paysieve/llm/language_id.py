@@ -1,6 +1,6 @@
 """The languages of a text and their shares (after Lui, Lau and Baldwin, TACL 2014).
 
-A language is a distribution over hashed byte n-grams, and a text is drawn from a mixture of
+A language is a distribution over hashed byte trigrams, and a text is drawn from a mixture of
 languages. Expectation-maximisation estimates the mixture, and a language stays in it only if it
 raises the likelihood by more than a penalty. A flat distribution takes part as one more language,
 so that text in an unknown script is not forced on a known one.
@@ -22,11 +22,12 @@ from paysieve.llm.arrays import run_starts, slices
 from paysieve.llm.frames import map_texts, prepare_workers, text_or_empty, with_fields
 
 UNDETERMINED = "und"
-ORDER = 3
+LETTER = r"\pL"
 SLOT_BITS = 16
 # With the slots, this bounds the model at 128 MB however large the corpus is.
 MAX_LANGUAGES = 512
 
+_GRAM_BYTES = 3
 _SLOTS = 1 << SLOT_BITS
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-3
@@ -89,7 +90,7 @@ class LanguageModel:
         model = spark.sparkContext.broadcast(self)
 
         def verdicts(texts: pa.Array) -> pa.Array:
-            has_letters = pc.match_substring_regex(texts, r"\pL").to_pylist()
+            has_letters = pc.match_substring_regex(texts, LETTER).to_pylist()
             return pa.array(
                 [
                     model.value.verdict(_slots(utf8) if lettered else None)
@@ -125,8 +126,8 @@ def select_mixture(likelihoods: np.ndarray, counts: np.ndarray) -> dict[int, flo
     at once.
     """
     total = counts.sum()
-    # Each byte lies in ORDER n-grams, so their evidence counts that many times over.
-    penalty = ORDER * math.log(total + 1) / 2 + _GAIN_PER_GRAM * total
+    # Each byte lies in several n-grams, so their evidence counts that many times over.
+    penalty = _GRAM_BYTES * math.log(total + 1) / 2 + _GAIN_PER_GRAM * total
     alone = np.log(likelihoods) @ counts
     chosen, shares, fit = [int(alone.argmax())], np.ones(1), alone.max()
 
@@ -159,7 +160,7 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             rows = batch[part]
-            rows = rows.filter(pc.match_substring_regex(rows["text"], r"\pL"))
+            rows = rows.filter(pc.match_substring_regex(rows["text"], LETTER))
             for lang in pc.unique(rows["lang"]):
                 texts = _lower_case_bytes(rows["text"].filter(pc.equal(rows["lang"], lang)))
                 found = np.bincount(_slots(b" ".join(texts)), minlength=_SLOTS)

@@ -54,3 +54,9 @@ def test_each_stage_takes_nulls_clashing_columns_and_no_rows(spark, tmp_path, na
     assert len(kept) == (len(rows[:1]) if name == "language_id" else len(rows))
     assert all(row[column] == "mine" for row in kept for column in extra)
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
+
+
+def test_without_any_label_only_texts_without_letters_are_rejected(spark):
+    docs = corpus.documents(spark, enumerate(["some words", "12 + 3", None]))
+    kept = corpus.collect_intact(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert [(row["text"], row["lang"]) for row in kept] == [("some words", None)]
