@@ -44,6 +44,12 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binaries(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Like ``lists``, as the raw bytes of each list. Spark moves those without looking inside."""
+    buffers = map(pa.py_buffer, ((offsets * values.itemsize).astype(np.int32), values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
 def unlisted(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``lists``, for numbers."""
     sizes = pc.list_value_length(column).fill_null(0).to_numpy()

@@ -113,7 +113,7 @@ def settle(frame: DataFrame, staging: Staging | None = None) -> DataFrame:
     The table lasts as long as ``staging``, or else until the application ends.
     """
     with freeing_shuffles(frame.sparkSession):
-        return staging.table(frame) if staging else stage(frame)
+        return (staging.table if staging else stage)(frame, compression="zstd")
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 Texts are grouped into blocks. Each block sends its different shingles once, with their counts, to
 the buckets that own them; a bucket adds the counts up and answers for those shingles that more than
 one text has. So a shingle that every text has costs one entry per block, and the great majority,
-which one text alone has, cost eight bytes and no answer.
+which one text alone has, cost one hash and no answer.
 """
 
 from __future__ import annotations
@@ -18,7 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from paysieve.llm.arrays import lists, offsets_of, run_starts, slices, unlisted, window_hashes
+from paysieve.llm.arrays import (
+    binaries,
+    lists,
+    offsets_of,
+    run_starts,
+    slices,
+    unlisted,
+    window_hashes,
+)
 from paysieve.llm.frames import group_count, prepare_workers
 
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -94,27 +102,50 @@ def _block_counts(block: pa.Table, shingle_words: int, n_buckets: int) -> pa.Tab
     per_text = shingles_of(block["text"].combine_chunks(), shingle_words)
     occurrences = np.sort(np.concatenate([own[run_starts(own)] for own in per_text]))
     starts = run_starts(occurrences)
-    shingles, counts = occurrences[starts], np.diff(starts, append=len(occurrences))
+    shingles = occurrences[starts]
+    counts = np.diff(starts, append=len(occurrences)).astype(np.int32)
 
     buckets = shingles // math.ceil(2**64 / max(n_buckets, 3))
     firsts = run_starts(buckets)
-
-    def by_bucket(values: np.ndarray) -> pa.Array:
-        return pa.array([own.tobytes() for own in np.split(values, firsts)[1:]], pa.binary())
-
+    offsets = np.append(firsts, len(buckets))
     return pa.table(
         {
             "bucket": buckets[firsts],
             "asker": pa.repeat(block["block"][0], len(firsts)),
-            "shingles": by_bucket(shingles),
-            "counts": by_bucket(counts.astype(np.int32)),
+            "shingles": binaries(offsets, _as_gap_planes(shingles, offsets)),
+            "counts": binaries(offsets, counts),
         }
     )
 
 
+def _as_gap_planes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each ascending run as its differences, by byte plane. The high planes then compress away."""
+    gaps = np.diff(values, prepend=0)
+    gaps[offsets[:-1]] = values[offsets[:-1]]
+    planes = np.empty_like(gaps)
+    for plane, places in enumerate(_plane_places(offsets)):
+        planes.view(np.uint8)[places] = gaps.view(np.uint8)[plane::8]
+    return planes
+
+
+def _from_gap_planes(planes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    gaps = np.column_stack([planes[places] for places in _plane_places(offsets)]).view(np.int64)
+    sums = offsets_of(gaps.ravel())
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+
+
+def _plane_places(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    sizes = np.diff(offsets)
+    first, stride = np.repeat(7 * offsets[:-1], sizes), np.repeat(sizes, sizes)
+    first += np.arange(len(first))
+    return (first + plane * stride for plane in range(8))
+
+
 def _answers(bucket: pa.Table) -> pa.Table:
     """For each block, those of its shingles that several texts have, and how many."""
-    shingles = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), np.int64)
+    asked = offsets_of(pc.binary_length(bucket["shingles"]).to_numpy() // 8)
+    planes = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), np.uint8)
+    shingles = _from_gap_planes(planes, asked)
     counts = np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.int32)
     order = np.argsort(shingles)
     starts = run_starts(shingles[order])
@@ -123,7 +154,6 @@ def _answers(bucket: pa.Table) -> pa.Table:
     totals[order] = np.repeat(sums, np.diff(starts, append=len(shingles)))
 
     shared = np.flatnonzero(totals > 1)
-    asked = offsets_of(pc.binary_length(bucket["shingles"]).to_numpy() // shingles.itemsize)
     offsets = np.searchsorted(shared, asked)
     answers = {
         "asker": bucket["asker"],
