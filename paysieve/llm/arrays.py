@@ -56,6 +56,11 @@ def unlisted(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return offsets_of(sizes), pc.list_flatten(column).to_numpy()
 
 
+def python_values(column: pa.Array | pa.ChunkedArray) -> list:
+    """``to_pylist`` for many short strings, without making an Arrow scalar of each first."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a bijection of 64-bit numbers whose bits look independent."""
     mixed = values ^ (values >> np.uint64(30))

@@ -22,6 +22,7 @@ from paysieve.llm.arrays import (
     binaries,
     lists,
     offsets_of,
+    python_values,
     run_starts,
     slices,
     unlisted,
@@ -86,7 +87,7 @@ def shingles_of(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             pc.ascii_trim_whitespace(pa.StringArray.from_buffers(len(lower), offsets, spaced))
         )
         words = split.flatten().cast(pa.binary()).dictionary_encode()
-        different = words.dictionary.to_pylist()
+        different = python_values(words.dictionary)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, different), np.uint64, len(different))
         no_word = xxhash.xxh3_64_intdigest(b"")
 
@@ -144,9 +145,9 @@ def _plane_places(offsets: np.ndarray) -> Iterator[np.ndarray]:
 def _answers(bucket: pa.Table) -> pa.Table:
     """For each block, those of its shingles that several texts have, and how many."""
     asked = offsets_of(pc.binary_length(bucket["shingles"]).to_numpy() // 8)
-    planes = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), np.uint8)
+    planes = np.frombuffer(b"".join(python_values(bucket["shingles"])), np.uint8)
     shingles = _from_gap_planes(planes, asked)
-    counts = np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.int32)
+    counts = np.frombuffer(b"".join(python_values(bucket["counts"])), np.int32)
     order = np.argsort(shingles)
     starts = run_starts(shingles[order])
     sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
