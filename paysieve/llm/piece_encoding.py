@@ -180,10 +180,11 @@ def _chunks(
 
 
 def _matrices(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary = _vocabulary(model.value)
+    # A run of one character has the costliest chunks of all, and they are all alike.
+    matrix_of = lru_cache(maxsize=16)(partial(transfer_matrix, _vocabulary(model.value)))
     for batch in batches:
         chunks = batch.select(["before", "body", "after"]).to_pylist()
-        matrices, overhangs = zip(*(transfer_matrix(vocabulary, **chunk) for chunk in chunks))
+        matrices, overhangs = zip(*(matrix_of(**chunk) for chunk in chunks))
         yield pa.record_batch(
             {
                 "key": batch["key"],
