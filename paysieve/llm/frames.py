@@ -13,7 +13,7 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.files import Folder
@@ -24,6 +24,7 @@ from paysieve.workspace import Staging, stage
 _PACKAGE = __name__.partition(".")[0]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RANKING_TASKS = 8
 _SHIPPING = threading.Lock()
 _SHIPPED_TO: set[str] = set()
 
@@ -102,6 +103,22 @@ def map_texts(
     return F.arrow_udf(in_slices, returns).asNondeterministic()(texts)
 
 
+def most_frequent(totals: DataFrame, key: str, measure: str, count: int) -> list[Row]:
+    """The ``count`` rows with the greatest positive ``measure``, ties to the least ``key``.
+
+    A plain limit would collect that many from every partition. Here a histogram by powers of two
+    first rules out the rare rows, and a fixed number of tasks ranks the others.
+    """
+    with Staging(totals.sparkSession) as staging:
+        stored, octave = settle(totals, staging), F.floor(F.log2(measure))
+        lowest, above = 0, 0
+        for number, rows in sorted(stored.groupBy(octave).count().collect(), reverse=True):
+            if above < count:
+                lowest, above = number, above + rows
+        contenders = stored.where(octave >= lowest).repartition(_RANKING_TASKS)
+        return contenders.orderBy(F.desc(measure), key).limit(count).collect()
+
+
 def group_count(spark: SparkSession, total: float, per_group: float) -> int:
     """Enough groups to keep each near ``per_group``, and every shuffle partition busy."""
     return max(math.ceil(total / per_group), shuffle_partitions(spark))

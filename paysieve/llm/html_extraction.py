@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.frames import map_texts, prepare_workers, text_or_empty
+from paysieve.llm.frames import map_texts, most_frequent, prepare_workers, text_or_empty
 from paysieve.llm.html_tokens import BLOCK_TAGS, FURNITURE, PARAGRAPH_TAGS, Page
 
 TAG_COST = 3.25
@@ -44,15 +44,14 @@ class ContentModel:
     def fit(cls, pages: DataFrame, html: str = "html") -> ContentModel:
         """Count the tokens of all pages that mark their article."""
         prepare_workers(pages.sparkSession)
-        features = (
+        totals = (
             pages.select(text_or_empty(html))
             .mapInArrow(_feature_counts, "feature string, in_content bigint, seen bigint")
             .groupBy("feature")
-            .agg(F.sum("in_content"), F.sum("seen").alias("seen"))
-            .orderBy(F.desc("seen"), "feature")
-            .limit(MODEL_FEATURES)
+            .agg(F.sum("in_content").alias("in_content"), F.sum("seen").alias("seen"))
         )
-        return cls({name: (in_content, seen) for name, in_content, seen in features.collect()})
+        features = most_frequent(totals, "feature", "seen", MODEL_FEATURES)
+        return cls({name: (in_content, seen) for name, in_content, seen in features})
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
         """Add ``text``: the main text with references decoded and single spaces between words.

@@ -5,10 +5,11 @@ from __future__ import annotations
 import runpy
 import sys
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.frames import attach, content_key, settle, splittable
+from paysieve.llm.frames import attach, content_key, most_frequent, settle, splittable
 from paysieve.llm.html_extraction import ContentModel
 from paysieve.llm.secret_scan import find_secrets
 from paysieve.llm.tables import read_table
@@ -42,6 +43,12 @@ def test_the_join_of_a_text_with_very_many_copies_is_split(spark):
         assert "skew=true" in executed_plan(attach(docs, key, results))
 
 
+@pytest.mark.parametrize("count", [1, 30, 500])
+def test_the_most_frequent_rows_are_those_of_a_full_sort(spark, count):
+    totals = spark.range(200).selectExpr("id", "1 + 1000 DIV (1 + id * 37 % 101) AS n")
+    assert most_frequent(totals, "id", "n", count) == totals.orderBy(F.desc("n"), "id").take(count)
+
+
 def test_the_command_line_runs_a_corpus_query(spark, sample_dir, monkeypatch, capsys):
     monkeypatch.setattr(sys, "argv", ["paysieve.llm", "main_text", sample_dir, "--show", "1"])
     runpy.run_module("paysieve.llm", run_name="__main__")
