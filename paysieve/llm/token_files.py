@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -35,7 +36,7 @@ from paysieve.errors import SourceNotFoundError
 from paysieve.files import Folder
 from paysieve.functions.literals import constant_array
 from paysieve.llm import bit_packing
-from paysieve.llm.arrays import lists, offsets_of, slices, unlisted
+from paysieve.llm.arrays import lists, offsets_of, python_values, slices, unlisted
 from paysieve.llm.frames import freeing_shuffles, prepare_workers, text_or_empty
 from paysieve.llm.word_cache import WordCache
 
@@ -207,7 +208,8 @@ class _Encoder:
         self._cache = None
         if _is_wordwise(json.loads(tokenizer_json)):
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-            self._cache = WordCache(self._encode_words)
+            parts = WordCache(self._encode_words)
+            self._cache = WordCache(lambda words: parts.encode(_without_punctuation(words)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:
@@ -216,7 +218,7 @@ class _Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in a call, with a line break after each to tell where its ids end."""
-        lines = ("\n".join([*words[part].to_pylist(), ""]) for part in slices(words, 8192))
+        lines = ("\n".join([*python_values(words[part]), ""]) for part in slices(words, 8192))
         ids = np.concatenate([self._ids(text) for text in lines])
         breaks = ids == self._tokenizer.token_to_id("\n")
         ends = np.flatnonzero(breaks) - np.arange(len(words))
@@ -232,6 +234,11 @@ def _encoder(tokenizer_json: str) -> _Encoder:
     return _Encoder(tokenizer_json)
 
 
+def _without_punctuation(words: pa.Array) -> pa.ListArray:
+    """Each word apart from its final comma or full stop, where the word pattern parts them too."""
+    return pc.split_pattern(pc.replace_substring_regex(words, r"([A-Za-z])([.,])$", r"\1 \2"), " ")
+
+
 def _is_wordwise(settings: dict) -> bool:
     """Whether the ids of a text are known to be those of its space-separated words in turn."""
     normalizer = settings["normalizer"] or {"normalizers": []}
@@ -242,5 +249,5 @@ def _is_wordwise(settings: dict) -> bool:
         and first_split.get("pattern") == {"Regex": _WORD_PATTERN}
         and (first_split["behavior"], first_split["invert"]) == ("Removed", True)
         and not settings["model"].get("dropout")
-        and all(t["content"].split() == [t["content"]] for t in settings["added_tokens"])
+        and not any(re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
     )
