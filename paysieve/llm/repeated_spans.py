@@ -29,8 +29,9 @@ from paysieve.llm.frames import (
     content_key,
     group_count,
     once_per_row,
-    settle,
     prepare_workers,
+    settle,
+    splittable,
     utf8_or_empty,
 )
 from paysieve.llm.spans import gaps, merged_spans, or_no_spans
@@ -113,15 +114,15 @@ class _Search:
         pieces = cuts.select("key", "copies", F.inline("pieces"))
         recurring = pieces.groupBy("anchor").agg(F.sum("places").alias("n")).where("n > 1")
         wanted = (
-            pieces.join(recurring, "anchor", "semi")
+            pieces.join(splittable(recurring), "anchor", "semi")
             .groupBy("key", "copies")
             .agg(F.collect_list(F.struct("anchor", "start", "size")).alias("pieces"))
         )
         content = F.substring("bytes", F.col("start") + 1, F.col("size")).alias("bytes")
         return (
             strings.select("key", "bytes")
-            .join(wanted, "key")
             .dropDuplicates(["key"])
+            .join(wanted, "key")
             .select(once_per_row(F.col("key").alias("owner"), "bytes", "copies", "pieces"))
             .select("*", F.inline("pieces"))
             .select("owner", F.col("start").alias("offset"), "anchor", "copies", content)
@@ -135,7 +136,7 @@ class _Search:
         length = self.length
         is_heavy = (F.col("load") > self.shard_bytes // 2) & (F.col("n") > 1) & (width < length)
         total, n_heavy = loads.agg(F.sum("load"), F.count_if(is_heavy)).first()
-        heavy = loads.where(is_heavy)
+        heavy = splittable(loads.where(is_heavy))
 
         shards = group_count(pieces.sparkSession, total or 0, self.shard_bytes)
         found = (
