@@ -80,13 +80,13 @@ def splittable(totals: DataFrame) -> DataFrame:
 def attach(frame: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has one row per ``key``; null where it has none.
 
-    Nothing after the join needs a key's rows together, so adaptive execution splits the partition
-    of a text with very many copies.
+    Results grow with the corpus, so they are joined by a shuffle at every size. Nothing after it
+    needs a key's rows together, so adaptive execution splits a text with very many copies.
     """
     key_name, record = unused_name(frame, "result_key"), unused_name(frame, "result")
     fields = F.struct(*results.drop("key").columns)
     packed = results.select(F.col("key").alias(key_name), fields.alias(record))
-    joined = frame.withColumn(key_name, key).join(packed, key_name, "left")
+    joined = frame.withColumn(key_name, key).join(packed.hint("merge"), key_name, "left")
     return with_fields(joined, F.col(record)).drop(key_name, record)
 
 
