@@ -61,12 +61,13 @@ def find_contamination(
         spans = merged_spans(hits).withColumnRenamed("spans", "hit_spans")
         findings = settle(spans.join(items, "key"))
 
+    # Words are counted before the join, so that a report without the texts does not shuffle them.
+    n_words = F.regexp_count(text_or_empty(text), F.lit(_WORD)).cast("long")
     n_hit = F.col("n_hit")
     return (
-        attach(docs, content_key(text_or_empty(text)), findings)
+        attach(docs.withColumn("n_words", n_words), content_key(text_or_empty(text)), findings)
         .withColumns(
             {
-                "n_words": F.regexp_count(text_or_empty(text), F.lit(_WORD)).cast("long"),
                 "hit_spans": or_no_spans("hit_spans"),
                 "item_ids": F.coalesce("item_ids", F.array().cast("array<string>")),
             }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import runpy
 import sys
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.frames import attach, content_key, most_frequent, settle, splittable
 from paysieve.llm.html_extraction import ContentModel
+from paysieve.llm.queries import benchmark_contamination
 from paysieve.llm.secret_scan import find_secrets
 from paysieve.llm.tables import read_table
 
@@ -30,6 +32,12 @@ def test_a_filter_on_a_scan_neither_repeats_it_nor_shuffles(spark, sample_dir):
         assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_the_contamination_report_shuffles_no_text(spark, sample_dir, capsys):
+    benchmark_contamination(spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_the_join_of_a_text_with_very_many_copies_is_split(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
