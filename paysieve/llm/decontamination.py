@@ -28,7 +28,8 @@ WINDOW_WORDS = 13
 ONE_WORD_IN = 20
 FINDINGS = ("n_words", "hit_spans", "n_hit", "item_ids", "contaminated")
 
-_NOT_IN_WORD = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tests ranges in turn.
+_NOT_IN_WORD = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = rf"[^{_NOT_IN_WORD}]+"
 _OPENING_WORDS = 5
 # The most rows that the table of openings can have, whatever the size of the benchmark.
