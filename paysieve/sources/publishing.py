@@ -3,7 +3,8 @@
 Other tools always find it in ``<output_dir>/<job>/current``. Overwriting that in place would
 destroy the last good output before the new one exists, and show readers a mix of both. So a run
 writes a folder in ``drafts``, and only when that is complete does it take the name ``current``.
-The output that had the name is kept in ``superseded``.
+The output that had the name is kept in ``superseded``. If a run stops between those two renames,
+the next one first gives its draft the name.
 """
 
 from __future__ import annotations
@@ -41,11 +42,13 @@ class Publication:
 def publishing(spark: SparkSession, output_dir: str | None, job: str) -> Iterator[Publication]:
     """A draft that replaces all the job's earlier output when the block ends without error.
 
-    What a stopped run left behind is never published, so it needs no cleaning before a rerun.
+    An unfinished draft is never published, so a stopped run needs no cleaning before a rerun.
     """
     root = Folder(spark, f"{output_folder(spark, output_dir, 'output')}/{job}")
+    if finished := _finished_draft(spark, root):
+        root.reveal(finished, CURRENT)
     run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:12]}"
-    draft, superseded = f"{DRAFTS}/{run}", f"{SUPERSEDED}/until-{run}"
+    draft, superseded = _folders_of(run)
     root.create(draft)
     yield Publication(*(f"{root.path}/{name}" for name in (draft, CURRENT, superseded)))
 
@@ -59,8 +62,9 @@ def publishing(spark: SparkSession, output_dir: str | None, job: str) -> Iterato
 
 def published_folder(spark: SparkSession, output_dir: str, job: str) -> str | None:
     """The folder of the job's last complete run, if there is one."""
-    current = Folder(spark, f"{output_dir}/{job}/{CURRENT}")
-    return current.path if current.exists() else None
+    root = Folder(spark, f"{output_dir}/{job}")
+    name = _finished_draft(spark, root) or CURRENT
+    return f"{root.path}/{name}" if root.exists(name) else None
 
 
 def publish_as_parquet(
@@ -77,3 +81,17 @@ def publish_as_csv(frame: DataFrame, output_dir: str | None, job: str, name: str
     with publishing(frame.sparkSession, output_dir, job) as output:
         write_csv(frame, output.draft, name)
     return read_csv(frame.sparkSession, output.current, name, frame.schema)
+
+
+def _folders_of(run: str) -> tuple[str, str]:
+    return f"{DRAFTS}/{run}", f"{SUPERSEDED}/until-{run}"
+
+
+def _finished_draft(spark: SparkSession, root: Folder) -> str | None:
+    """The draft of a run that set the earlier output aside and stopped before taking its name."""
+    if not root.exists(CURRENT):
+        for run in reversed(Folder(spark, f"{root.path}/{DRAFTS}").names()):
+            draft, superseded = _folders_of(run)
+            if root.exists(superseded):
+                return draft
+    return None
