@@ -40,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     known = F.aggregate("languages.share", F.lit(0.0), lambda total, share: total + share)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     kept = identified.where(known >= LEAST_KNOWN_SHARE)
-    return kept.select(labelled.alias("row")).select("row.*")
+    return _with_new_text(kept.withColumn("row", labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,12 +86,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """The text, and the whole row in a struct, where an operator's columns cannot replace any."""
-    return docs.select("text", F.struct("*").alias("row"))
+    """The text, and the row in a struct, where an operator's columns cannot replace any.
+
+    The struct holds a hash in place of the text, so that no shuffle carries the text twice.
+    """
+    return docs.select("text", F.struct("*").withField("text", F.xxhash64("text")).alias("row"))
 
 
 def _with_new_text(rows: DataFrame) -> DataFrame:
-    unchanged = F.col("text").eqNullSafe(F.col("row.text"))
+    unchanged = F.xxhash64("text") == F.col("row.text")
     n_chars = F.when(unchanged, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("n_chars", n_chars).withField("text", F.col("text"))
     return rows.select(row.alias("row")).select("row.*")

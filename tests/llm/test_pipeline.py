@@ -56,6 +56,17 @@ def test_each_stage_takes_nulls_clashing_columns_and_no_rows(spark, tmp_path, na
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
 
 
+def test_only_a_changed_text_gets_a_new_length(spark, tmp_path):
+    clean = corpus.prose(52, 600)
+    texts = [clean, f"{ITEM} {clean}", None]
+    docs = corpus.documents(spark, [(i, text, "en", "made up", -1) for i, text in enumerate(texts)])
+    data_dir = corpus.write_tables(tmp_path, benchmark=[(1, ITEM)])
+
+    kept = corpus.collect_intact(corpus_pipeline.decontaminate(spark, docs, data_dir))
+    found = {row["doc_id"]: (row["text"], row["n_chars"]) for row in kept}
+    assert found == {0: (clean, -1), 1: (clean, len(clean)), 2: (None, -1)}
+
+
 def test_without_any_label_only_texts_without_letters_are_rejected(spark):
     docs = corpus.documents(spark, enumerate(["some words", "12 + 3", None]))
     kept = corpus.collect_intact(corpus_pipeline.keep_known_languages(spark, docs, ""))
