@@ -1,4 +1,4 @@
-"""The three class-weighted classifiers, as settings for MLlib's estimators."""
+"""The three class-weighted classifiers: their settings, and how each becomes an MLlib model."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import classification
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
+from paysieve.models import mllib_models
+from paysieve.models.binning import Bins
 from paysieve.models.features import BOOSTING, SERVING, STANDARD, FeatureSet
+from paysieve.models.forest import grow_forest
 from paysieve.models.preprocessing import FEATURES, Preprocessor
 from paysieve.models.weights import ClassCounts
 from paysieve.operators.splitting import SEED
@@ -82,8 +85,7 @@ class Forest:
 
     name: ClassVar[str] = "RandomForest"
     grows_trees: ClassVar[bool] = True
-    # Training keeps a sample count and a node for every row and tree: kilobytes a row.
-    tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=4_000, max_rows=200_000)
+    tasks: ClassVar[TaskSizing] = TaskSizing(overhead_rows=12_000, max_rows=1_000_000)
 
     def weight(self, classes: ClassCounts) -> Column:
         return classes.balanced_weight()
@@ -98,10 +100,18 @@ class Forest:
             impurity="gini",
             featureSubsetStrategy="sqrt",
             bootstrap=True,
-            cacheNodeIds=True,
             **_COLUMNS,
         )
 
+    def fit(
+        self, table: DataFrame, classes: ClassCounts, preprocessor: Preprocessor, tasks: int
+    ) -> classification.RandomForestClassificationModel:
+        bins = Bins.fit(table, preprocessor, classes.rows, classes.balanced)
+        blocks = bins.blocks(table, preprocessor, tasks)
+        trees = grow_forest(blocks, bins, classes.balanced, self.trees, self.max_depth, self.seed)
+        settings = self.estimator(classes, preprocessor)
+        return mllib_models.forest_model(table.sparkSession, settings, bins, trees)
+
 
 @dataclass(frozen=True)
 class Boosting:

@@ -150,6 +150,16 @@ class Preprocessor:
         assembler = VectorAssembler(inputCols=numbers + categories, outputCol=FEATURES)
         return assembler.transform(parts).select(*indexed.columns, FEATURES)
 
+    def inputs(self, rows: DataFrame, *kept: Column | str) -> DataFrame:
+        """``kept``, then the vector in short: its numbers, and the code of each category."""
+        filled = [*self.numeric, *(column for column in self.categorical if column.size)]
+        return self.with_indices(rows).select("*", *self._parts).select(*kept, *map(_part, filled))
+
+    @property
+    def category_sizes(self) -> list[int]:
+        """How many values each code of ``inputs`` has in the training rows."""
+        return [column.size for column in self.categorical if column.size]
+
     def slot_of(self, name: str) -> Column:
         """The one-hot slot that holds 1 for a category column of transformed rows."""
         column = self[name]

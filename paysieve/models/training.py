@@ -10,10 +10,10 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.models.bundle import Bundle, Encoder
+from paysieve.models.bundle import Bundle, Classifier, Encoder
 from paysieve.models.features import FeatureSet, FeatureStatistics
 from paysieve.models.key_profiles import KeyProfiles
-from paysieve.models.learners import WEIGHT, Learner
+from paysieve.models.learners import WEIGHT, Forest, Learner
 from paysieve.models.preprocessing import FEATURES, Preprocessor
 from paysieve.operators import curves
 from paysieve.operators.cleaning import high_value_cutoff
@@ -46,13 +46,19 @@ def train(
         preprocessor, tasks = preprocessors[learner.features], learner.tasks.count(classes.rows)
         if learner.grows_trees:
             preprocessor = preprocessor.unscaled()
+        classifier = classify(learner, preprocessor, tasks)
+        encoder = Encoder(statistics, preprocessor)
+        return Bundle(learner.name, encoder, classifier, classes.rows, train_tasks=tasks)
+
+    def classify(learner: Learner, preprocessor: Preprocessor, tasks: int) -> Classifier:
+        if isinstance(learner, Forest):
+            return learner.fit(table, classes, preprocessor, tasks)
+        if learner.grows_trees:
             vectors = _vectors_in_fixed_order(table, preprocessor, tasks)
         else:
             vectors = preprocessor.transform(table).select("is_fraud", FEATURES).coalesce(tasks)
         weighted = vectors.withColumn(WEIGHT, learner.weight(classes))
-        classifier = learner.estimator(classes, preprocessor).fit(weighted)
-        encoder = Encoder(statistics, preprocessor)
-        return Bundle(learner.name, encoder, classifier, classes.rows, train_tasks=tasks)
+        return learner.estimator(classes, preprocessor).fit(weighted)
 
     with Staging(spark) as staging:
         table = staging.table(derived.select(*dict.fromkeys([*TRANSACTION_COLUMNS, *inputs])))

@@ -41,15 +41,21 @@ class ClassCounts:
                 f"{self.legitimate} with is_fraud 0 and {self.frauds} with is_fraud 1"
             )
 
+    @property
+    def balanced(self) -> tuple[float | None, float | None]:
+        return _quotient(self.rows, 2 * self.legitimate), _quotient(self.rows, 2 * self.frauds)
+
+    @property
+    def ratio(self) -> tuple[float, float | None]:
+        return 1.0, _quotient(self.legitimate, self.frauds)
+
     def balanced_weight(self) -> Column:
         """All rows divided by twice the rows with this row's label."""
-        return _by_label(
-            _quotient(self.rows, 2 * self.legitimate), _quotient(self.rows, 2 * self.frauds)
-        )
+        return _by_label(*self.balanced)
 
     def ratio_weight(self) -> Column:
         """1 for a legitimate row; legitimate rows divided by frauds for a fraud."""
-        return _by_label(1.0, _quotient(self.legitimate, self.frauds))
+        return _by_label(*self.ratio)
 
 
 def counts_by(rows: DataFrame, key: str) -> dict[object, ClassCounts]:
