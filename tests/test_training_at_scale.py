@@ -10,8 +10,8 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from paysieve.models import binning
-from paysieve.models.learners import Forest
+from paysieve.models import binning, boosting
+from paysieve.models.learners import WEIGHT, Boosting, Forest, TaskSizing
 from paysieve.models.training import train
 from paysieve.models.trees import Tree
 from paysieve.plans import modelling
@@ -82,3 +82,22 @@ def test_every_row_is_binned_and_every_tree_draws_as_many(spark, data_dir, monke
     (bundle,) = train(read_history(spark, data_dir), [Forest(2)])
     roots = [tree._java_obj.rootNode() for tree in bundle.classifier.trees]
     assert [root.impurityStats().rawCount() for root in roots] == [ROWS, ROWS]
+
+
+def test_boosting_reads_a_few_bytes_a_row_in_each_pass(cached_per_row, data_dir):
+    cached = cached_per_row(modelling.boosted_trees_scores, data_dir, Boosting(rounds=4))
+    assert 0 < cached < MOST_BYTES_PER_ROW
+
+
+def test_boosted_trees_equal_those_of_mllib_across_checkpoints(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Boosting, "tasks", TaskSizing(overhead_rows=500, max_rows=ROWS))
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 700)
+    monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 2)
+    rows, learner = read_history(spark, data_dir), Boosting(rounds=6, depth=4)
+    (bundle,) = train(rows, [learner])
+
+    classes = bundle.encoder.statistics.profiles.classes
+    vectors = bundle.encoder.vectors(rows, False).withColumn(WEIGHT, learner.weight(classes))
+    expected = learner.estimator(classes, bundle.encoder.preprocessor).fit(vectors)
+    losses = [model.evaluateEachIteration(vectors) for model in (bundle.classifier, expected)]
+    assert list(losses[0]) == pytest.approx(list(losses[1]), rel=1e-9)
