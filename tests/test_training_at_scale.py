@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import random
 import time
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
-from paysieve.models import binning, boosting
-from paysieve.models.learners import WEIGHT, Boosting, Forest, TaskSizing
+from paysieve.models import binning, boosting, newton
+from paysieve.models.learners import WEIGHT, Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import train
 from paysieve.models.trees import Tree
-from paysieve.plans import modelling
+from paysieve.plans import modelling, serving
 from paysieve.sources.tables import read_history
 from tests import made_up
 
 ROWS = 4000
 MOST_BYTES_PER_ROW = 100
+MOST_PASSES = 8
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +103,31 @@ def test_boosted_trees_equal_those_of_mllib_across_checkpoints(spark, data_dir,
     expected = learner.estimator(classes, bundle.encoder.preprocessor).fit(vectors)
     losses = [model.evaluateEachIteration(vectors) for model in (bundle.classifier, expected)]
     assert list(losses[0]) == pytest.approx(list(losses[1]), rel=1e-9)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """For each logistic fit, how often it has gone through its training rows."""
+    counts, total = Counter(), newton.LogLoss.total
+
+    def counted(loss, packed, coefficients):
+        counts[packed.id()] += 1
+        return total(loss, packed, coefficients)
+
+    monkeypatch.setattr(newton.LogLoss, "total", counted)
+    return counts
+
+
+def test_newton_reaches_the_optimum_of_lbfgs(spark, data_dir, monkeypatch):
+    rows = read_history(spark, data_dir)
+    (found,) = train(rows, [Logistic()])
+    monkeypatch.setattr(newton, "MOST_COEFFICIENTS", 0)
+    (wide,) = train(rows, [Logistic(tolerance=1e-12)], found.encoder.statistics)
+    assert found.objective == pytest.approx(wide.objective, rel=1e-6)
+    expected = wide.classifier.coefficients.toArray()
+    assert found.classifier.coefficients.toArray() == pytest.approx(expected, abs=1e-3)
+
+
+def test_retraining_takes_few_passes(spark, data_dir, passes):
+    serving.retrain_and_promote(spark, data_dir)
+    assert len(passes) == 4 and max(passes.values()) <= MOST_PASSES
