@@ -131,3 +131,7 @@ def test_newton_reaches_the_optimum_of_lbfgs(spark, data_dir, monkeypatch):
 def test_retraining_takes_few_passes(spark, data_dir, passes):
     serving.retrain_and_promote(spark, data_dir)
     assert len(passes) == 4 and max(passes.values()) <= MOST_PASSES
+
+
+def test_scoring_with_a_forest_caches_little(cached_per_row, data_dir):
+    assert cached_per_row(modelling.random_forest_scores, data_dir, Forest(40)) < MOST_BYTES_PER_ROW
