@@ -6,12 +6,13 @@ import random
 import time
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
-from paysieve.models import binning, boosting, newton
+from paysieve.models import binning, boosting, forest, newton
 from paysieve.models.learners import WEIGHT, Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import train
 from paysieve.models.trees import Tree
@@ -135,3 +136,10 @@ def test_retraining_takes_few_passes(spark, data_dir, passes):
 
 def test_scoring_with_a_forest_caches_little(cached_per_row, data_dir):
     assert cached_per_row(modelling.random_forest_scores, data_dir, Forest(40)) < MOST_BYTES_PER_ROW
+
+
+def test_a_deep_forest_grows_in_groups_and_caches_little(cached_per_row, data_dir, monkeypatch):
+    monkeypatch.setattr(forest, "NODES_PER_PASS", 500)
+    learner = replace(serving.SERVING_FOREST, trees=40)
+    cached = cached_per_row(serving.evaluate_saved_bundle, data_dir, learner=learner)
+    assert cached < MOST_BYTES_PER_ROW
