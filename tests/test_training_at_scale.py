@@ -16,7 +16,7 @@ from paysieve.models import binning, boosting, forest, newton
 from paysieve.models.learners import WEIGHT, Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import train
 from paysieve.models.trees import Tree
-from paysieve.plans import modelling, serving, validation
+from paysieve.plans import batch_run, modelling, serving, validation
 from paysieve.sources.tables import read_history
 from tests import made_up
 
@@ -148,3 +148,8 @@ def test_a_deep_forest_grows_in_groups_and_caches_little(cached_per_row, data_di
 def test_the_learning_curve_reads_a_few_bytes_a_row_in_each_pass(cached_per_row, data_dir):
     cached = cached_per_row(validation.boosting_learning_curve, data_dir, Boosting(rounds=2))
     assert cached < MOST_BYTES_PER_ROW
+
+
+def test_the_batch_run_caches_little(cached_per_row, data_dir):
+    cached = cached_per_row(batch_run.fraud_batch_run, data_dir, learners=[Forest(40)])
+    assert cached < MOST_BYTES_PER_ROW
