@@ -153,3 +153,8 @@ def test_the_learning_curve_reads_a_few_bytes_a_row_in_each_pass(cached_per_row,
 def test_the_batch_run_caches_little(cached_per_row, data_dir):
     cached = cached_per_row(batch_run.fraud_batch_run, data_dir, learners=[Forest(40)])
     assert cached < MOST_BYTES_PER_ROW
+
+
+def test_serving_new_models_caches_little(cached_per_row, data_dir):
+    cached = cached_per_row(serving.serve_trained_models, data_dir, learners=[Forest(40)])
+    assert cached < MOST_BYTES_PER_ROW
