@@ -158,3 +158,8 @@ def test_the_batch_run_caches_little(cached_per_row, data_dir):
 def test_serving_new_models_caches_little(cached_per_row, data_dir):
     cached = cached_per_row(serving.serve_trained_models, data_dir, learners=[Forest(40)])
     assert cached < MOST_BYTES_PER_ROW
+
+
+def test_comparing_models_caches_little(cached_per_row, data_dir):
+    cached = cached_per_row(modelling.train_and_compare_models, data_dir, learners=[Forest(40)])
+    assert cached < MOST_BYTES_PER_ROW
