@@ -18,6 +18,7 @@ from paysieve.models.training import train
 from paysieve.models.trees import Tree
 from paysieve.plans import batch_run, modelling, serving, validation
 from paysieve.sources.tables import read_history
+from paysieve.streaming import scoring
 from tests import made_up
 
 ROWS = 4000
@@ -163,3 +164,8 @@ def test_serving_new_models_caches_little(cached_per_row, data_dir):
 def test_comparing_models_caches_little(cached_per_row, data_dir):
     cached = cached_per_row(modelling.train_and_compare_models, data_dir, learners=[Forest(40)])
     assert cached < MOST_BYTES_PER_ROW
+
+
+def test_training_for_a_stream_takes_few_passes(spark, data_dir, passes):
+    scoring.stream_score_transactions(spark, data_dir)
+    assert len(passes) == 2 and max(passes.values()) <= MOST_PASSES
