@@ -169,3 +169,8 @@ def test_comparing_models_caches_little(cached_per_row, data_dir):
 def test_training_for_a_stream_takes_few_passes(spark, data_dir, passes):
     scoring.stream_score_transactions(spark, data_dir)
     assert len(passes) == 2 and max(passes.values()) <= MOST_PASSES
+
+
+def test_each_fold_takes_few_passes(spark, data_dir, passes):
+    validation.cross_validate_logistic(spark, data_dir)
+    assert len(passes) == 5 and max(passes.values()) <= MOST_PASSES
