@@ -174,3 +174,8 @@ def test_training_for_a_stream_takes_few_passes(spark, data_dir, passes):
 def test_each_fold_takes_few_passes(spark, data_dir, passes):
     validation.cross_validate_logistic(spark, data_dir)
     assert len(passes) == 5 and max(passes.values()) <= MOST_PASSES
+
+
+def test_each_quarter_takes_few_passes(spark, data_dir, passes):
+    validation.quarterly_backtest(spark, data_dir)
+    assert len(passes) == 2 and max(passes.values()) <= MOST_PASSES
