@@ -23,6 +23,8 @@ MIN_BINS = 32
 EDGE_SAMPLE_ROWS = 10_000
 BLOCK_ROWS = 250_000
 
+_ROW_HASH = "_row_hash"
+
 
 class Slot(NamedTuple):
     """Where a slot of the vector comes from; ``category`` is set for a one-hot slot."""
@@ -124,13 +126,19 @@ def bin_count(preprocessor: Preprocessor) -> int:
     return max([MIN_BINS, *(preprocessor.category_sizes if preprocessor.raw else ())])
 
 
+def training_columns(derived: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """All that a learner reads: label, inputs, and a hash of the payment to sample and deal by."""
+    row_hash = F.xxhash64(*TRANSACTION_COLUMNS).alias(_ROW_HASH)
+    return derived.select("is_fraud", *dict.fromkeys(inputs), row_hash)
+
+
 def repeatable_sample(table: DataFrame, share: float) -> DataFrame:
     """About ``share`` of the payments, the same ones however they are partitioned."""
     return table.where(_row_hash(2**48) < share * 2**48)
 
 
 def _row_hash(limit: int) -> Column:
-    return F.pmod(F.xxhash64(*TRANSACTION_COLUMNS), F.lit(limit))
+    return F.pmod(_ROW_HASH, F.lit(limit))
 
 
 def _edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.models.binning import training_columns
 from paysieve.models.bundle import Bundle, Encoder
 from paysieve.models.features import FeatureSet, FeatureStatistics
 from paysieve.models.key_profiles import KeyProfiles
@@ -18,7 +19,6 @@ from paysieve.models.preprocessing import Preprocessor
 from paysieve.operators import curves
 from paysieve.operators.cleaning import high_value_cutoff
 from paysieve.operators.splitting import SEED, TEST_SHARE, StratifiedSplit
-from paysieve.schema import TRANSACTION_COLUMNS
 from paysieve.session import map_together, run_together, small_table
 from paysieve.workspace import Staging, stage
 
@@ -54,7 +54,7 @@ def train(
         )
 
     with Staging(spark) as staging:
-        table = staging.table(derived.select(*dict.fromkeys([*TRANSACTION_COLUMNS, *inputs])))
+        table = staging.table(training_columns(derived, inputs))
         preprocessors = dict(zip(feature_sets, map_together(spark, prepare, feature_sets)))
         return map_together(spark, fit, learners)
 
