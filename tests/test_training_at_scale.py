@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from paysieve.models import binning, boosting, forest, newton
+from paysieve.models import binning, boosting, forest, inspection, newton
 from paysieve.models.learners import WEIGHT, Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import train
 from paysieve.models.trees import Tree
@@ -192,3 +192,20 @@ def test_training_stores_only_the_label_the_inputs_and_a_hash(spark, data_dir, m
     train(read_history(spark, data_dir), [Forest(1, 1)])
     inputs = {*Forest.features.numeric, *Forest.features.categorical}
     assert stored - inputs == {"is_fraud", "_row_hash"}
+
+
+def test_stages_are_running_sums_of_one_pass_through_the_trees(spark, data_dir, capsys):
+    rows = read_history(spark, data_dir)
+    (bundle,) = train(rows, [Boosting(rounds=3, depth=2)])
+    few, model = rows.where("transaction_id < 5"), bundle.classifier
+    staged = inspection.staged_log_odds(bundle, few, [1, 3])
+    staged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
+
+    expected = {}
+    for row in bundle.encoder.vectors(few).collect():
+        steps = [2 * w * t.predict(row.features) for w, t in zip(model.treeWeights, model.trees)]
+        expected |= {(row.transaction_id, rounds): sum(steps[:rounds]) for rounds in (1, 3)}
+    found = {(row.transaction_id, row.rounds): row.log_odds for row in staged.collect()}
+    assert found == pytest.approx(expected)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from paysieve.models import forest, trees
+from paysieve.models import boosting, forest, trees
 from paysieve.models.binning import Bins, Block
 from paysieve.models.trees import Split, Tree
 
@@ -35,3 +35,24 @@ def test_drawn_rows_are_sorted_into_their_nodes(monkeypatch, whole_columns):
     drawn = np.random.default_rng(1).integers(ROWS, size=ROWS, dtype=np.int32)
     found = [rows.tolist() for rows in forest._by_open_node(tree, bins, block, drawn)]
     assert found == [sorted(drawn[reached[drawn] == node]) for node in OPEN]
+
+
+@pytest.mark.parametrize(("categories", "one_hot"), [(4, False), (300, False), (4, True)])
+def test_columns_counted_jointly_give_each_slots_own_histogram(monkeypatch, categories, one_hot):
+    monkeypatch.setattr(boosting, "_PIECE_ROWS", 700)
+    bins, block, tree, reached = grown(categories, one_hot)
+    margins, unit = np.random.default_rng(1).normal(size=ROWS), 2.0**-30
+    pieces = list(boosting._pieces(block))
+    scored = zip(pieces, np.split(margins, np.cumsum([piece.size for piece in pieces])))
+    (found,) = boosting._histogram(bins, tree, OPEN, unit, scored)
+
+    labels = (np.arange(ROWS) >= FIRST_FRAUD).astype(int)
+    signs = 2.0 * labels - 1
+    residuals = np.rint(4 * signs / (1 + np.exp(2 * signs * margins)) / unit) * unit
+    expected = np.zeros((len(OPEN), len(bins.slots), 4, bins.width))
+    for node, of_node in zip(OPEN, expected):
+        rows = np.flatnonzero(reached == node)
+        for slot, of_slot in zip(bins.slots, of_node):
+            np.add.at(of_slot, (labels[rows], block.bins_of(slot, rows)), 1)
+            np.add.at(of_slot, (2 + labels[rows], block.bins_of(slot, rows)), residuals[rows])
+    assert np.array_equal(found, expected)
