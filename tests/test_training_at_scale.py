@@ -209,3 +209,10 @@ def test_stages_are_running_sums_of_one_pass_through_the_trees(spark, data_dir,
         expected |= {(row.transaction_id, rounds): sum(steps[:rounds]) for rounds in (1, 3)}
     found = {(row.transaction_id, row.rounds): row.log_odds for row in staged.collect()}
     assert found == pytest.approx(expected)
+
+
+def test_the_passes_of_a_fold_take_no_digests(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(validation, "_test_each_part", lambda rows, *_, **__: rows.explain() or [])
+    validation.cross_validate_logistic(spark, data_dir)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "md5" not in plan
