@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -30,6 +31,8 @@ from paysieve.sources.tables import publish_parquet
 FEATURES = "features"
 MISSING_CATEGORY = "Missing"
 NUMERIC_PREFIX, CATEGORY_PREFIX = "num__", "cat__"
+# A column with no more categories than this finds them in a constant, which is faster than a join.
+MOST_LISTED_CATEGORIES = 64
 
 # With many more columns in one aggregate, Spark no longer compiles it into a single loop.
 _MOMENT_COLUMNS = 7
@@ -132,6 +135,10 @@ class Preprocessor:
     def with_indices(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index``: the filled category's place from 0, or null if it is unseen."""
         for block, column in enumerate(self.categorical):
+            if block in self._listed:
+                index = F.try_element_at(self._listed[block], column.filled())
+                rows = rows.withColumn(column.index_name, index)
+                continue
             indices = self.vocabulary.where(F.col("block") == block).select(
                 F.col("value").alias("_category"),
                 (F.col("position") - column.first_position).cast("int").alias(column.index_name),
@@ -220,6 +227,20 @@ class Preprocessor:
             settings["raw"],
         )
 
+    @cached_property
+    def _listed(self) -> dict[int, Column]:
+        """For each block with only a few categories, the map from a category to its index."""
+        short = [b for b, c in enumerate(self.categorical) if c.size <= MOST_LISTED_CATEGORIES]
+        # As bytes, a text that is not valid UTF-8 also comes back as it was.
+        found = self.vocabulary.where(F.col("block").isin(short)).select(
+            "block", "position", F.col("value").cast("binary")
+        )
+        entries = defaultdict(list)
+        for block, position, value in sorted(found.collect()):
+            index = position - self.categorical[block].first_position
+            entries[block].append(f"string(X'{value.hex()}'), {index}")
+        return {block: F.expr(f"map({', '.join(pairs)})") for block, pairs in entries.items()}
+
     @cached_property
     def _parts(self) -> list[Column]:
         """The numbers and category codes from which the vector is assembled."""

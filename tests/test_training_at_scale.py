@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from paysieve.models import binning, boosting, forest, inspection, newton
+from paysieve.models import binning, boosting, forest, inspection, newton, preprocessing
 from paysieve.models.learners import WEIGHT, Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import train
 from paysieve.models.trees import Tree
@@ -216,3 +216,19 @@ def test_the_passes_of_a_fold_take_no_digests(spark, data_dir, monkeypatch, caps
     validation.cross_validate_logistic(spark, data_dir)
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "md5" not in plan
+
+
+def test_few_categories_get_the_same_indices_without_a_join(spark, monkeypatch, capsys):
+    # Made up for the test: X'ff' and X'fe' are deliberately not valid UTF-8.
+    seen = "'a', 'a', 'A', 'a ', '', 'é', string(X'ff'), string(X'fe'), NULL"
+    rows = spark.sql(f"SELECT posexplode(array({seen}, 'unseen')) AS (place, text)")
+    fitted = preprocessing.Preprocessor.fit(rows.where("place < 9"), ["place"], ["text"])
+    listed = fitted.with_indices(rows)
+    listed.explain()
+    assert "Join" not in capsys.readouterr().out
+
+    monkeypatch.setattr(preprocessing, "MOST_LISTED_CATEGORIES", 0)
+    for indexed in (listed, replace(fitted).with_indices(rows)):
+        indices = [index for _, index in sorted(indexed.select("place", "text_index").collect())]
+        assert indices == [2, 2, 1, 3, 0, 4, 6, 5, 2, None]
+        assert indexed.dtypes == [*rows.dtypes, ("text_index", "int")]
