@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from paysieve.models.binning import repeatable_sample
 from paysieve.models.preprocessing import Preprocessor
 from paysieve.models.weights import ClassCounts
-from paysieve.workers import ship_library
+from paysieve.workers import map_numbers, ship_library
 
 # The Hessian has the square of this many entries.
 MOST_COEFFICIENTS = 512
@@ -88,7 +88,7 @@ def fit_coefficients(
     sample, start = preprocessor.inputs(sampled, "is_fraud").toArrow(), np.zeros(loss.size)
     if len(sample["is_fraud"].unique()) > 1:
         start, _ = minimise(partial(loss.terms, sample.combine_chunks()), start)
-    batches = preprocessor.inputs(table, "is_fraud").mapInArrow(_pack, "rows binary")
+    batches = map_numbers(preprocessor.inputs(table, "is_fraud"), _pack, "rows binary")
     packed = batches.rdd.map(itemgetter(0)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return minimise(partial(loss.total, packed), start)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from collections import Counter
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from paysieve import workers
 from paysieve.models import binning, boosting, forest, inspection, newton, preprocessing
 from paysieve.models.learners import WEIGHT, Boosting, Forest, Logistic, TaskSizing
 from paysieve.models.training import train
@@ -232,3 +234,12 @@ def test_few_categories_get_the_same_indices_without_a_join(spark, monkeypatch,
         indices = [index for _, index in sorted(indexed.select("place", "text_index").collect())]
         assert indices == [2, 2, 1, 3, 0, 4, 6, 5, 2, None]
         assert indexed.dtypes == [*rows.dtypes, ("text_index", "int")]
+
+
+def test_numbers_reach_python_as_one_array_and_unchanged(spark, capsys):
+    numbers = spark.range(50).selectExpr("int(id % 2) AS label", "id", "id / 7 AS share")
+    workers.ship_library(spark)
+    back = workers.map_numbers(numbers, iter, "label int, id bigint, share double")
+    back.explain()
+    assert re.search(r"MapInArrow .*\(row#\d+\)", capsys.readouterr().out)
+    assert back.collect() == numbers.collect()
