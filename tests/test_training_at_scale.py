@@ -243,3 +243,16 @@ def test_numbers_reach_python_as_one_array_and_unchanged(spark, capsys):
     back.explain()
     assert re.search(r"MapInArrow .*\(row#\d+\)", capsys.readouterr().out)
     assert back.collect() == numbers.collect()
+
+
+def test_every_learner_hands_python_a_single_column(spark, data_dir, monkeypatch):
+    rows, widths = read_history(spark, data_dir), []
+    plain = type(rows).mapInArrow
+
+    def recorded(frame, *arguments):
+        widths.append(len(frame.columns))
+        return plain(frame, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recorded)
+    train(rows, [Logistic(max_iterations=1), Forest(1, 1), Boosting(rounds=1, depth=1)])
+    assert widths == [1, 1, 1]
