@@ -9,6 +9,8 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -256,3 +258,41 @@ def test_every_learner_hands_python_a_single_column(spark, data_dir, monkeypatch
     monkeypatch.setattr(type(rows), "mapInArrow", recorded)
     train(rows, [Logistic(max_iterations=1), Forest(1, 1), Boosting(rounds=1, depth=1)])
     assert widths == [1, 1, 1]
+
+
+def files_of(table) -> list[Path]:
+    return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+
+def test_the_warehouse_is_written_once_training_has_left_the_disk(spark, data_dir, monkeypatch):
+    scratch, fit, write = [], Forest.fit, batch_run.write_warehouse
+
+    def recorded(learner, table, *others):
+        scratch.extend(files_of(table))
+        return fit(learner, table, *others)
+
+    def checked(rows, folder):
+        assert scratch and not any(file.exists() for file in scratch)
+        return write(rows, folder)
+
+    monkeypatch.setattr(Forest, "fit", recorded)
+    monkeypatch.setattr(batch_run, "write_warehouse", checked)
+    outputs = batch_run.fraud_batch_run(spark, data_dir, learners=[Forest(1, 1)])
+    assert dict(outputs.collect())["Fact_Transactions"] == ROWS
+
+
+def test_feature_sets_measure_the_numbers_that_they_share_once(spark, data_dir, monkeypatch):
+    measured, quantiles = [], preprocessing.exact_quantiles
+
+    def recorded(rows, wanted):
+        measured.extend(wanted)
+        return quantiles(rows, wanted)
+
+    monkeypatch.setattr(preprocessing, "exact_quantiles", recorded)
+    learners = [Forest(1, 1), Boosting(rounds=1, depth=1)]
+    bundles = train(read_history(spark, data_dir), learners)
+    assert sorted(measured) == sorted(Boosting.features.numeric)
+    for learner, bundle in zip(learners, bundles):
+        fitted = bundle.encoder.preprocessor
+        assert tuple(column.name for column in fitted.numeric) == learner.features.numeric
+        assert (fitted["transaction_type"].fill == "Missing") == learner.features.raw
