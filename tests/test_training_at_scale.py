@@ -14,6 +14,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from paysieve import workers
 from paysieve.models import binning, boosting, forest, inspection, newton, preprocessing
@@ -296,3 +297,45 @@ def test_feature_sets_measure_the_numbers_that_they_share_once(spark, data_dir,
         fitted = bundle.encoder.preprocessor
         assert tuple(column.name for column in fitted.numeric) == learner.features.numeric
         assert (fitted["transaction_type"].fill == "Missing") == learner.features.raw
+
+
+def test_serving_new_models_stages_and_shuffles_compactly(spark, data_dir, tmp_path, monkeypatch):
+    found, blocks, partition = {}, binning.Bins.blocks, RDD.partitionBy
+
+    def weighed(pieces, *others):
+        found["shuffled"] = pieces.values().map(len).sum()
+        return partition(pieces, *others)
+
+    def recorded(bins, table, *others):
+        table.write.parquet(str(tmp_path / "plain"))
+        found["staged"] = sum(file.stat().st_size for file in files_of(table))
+        found["codes"] = table.count() * len(bins.sizes)
+        with monkeypatch.context() as patch:
+            patch.setattr(RDD, "partitionBy", weighed)
+            return blocks(bins, table, *others)
+
+    monkeypatch.setattr(binning.Bins, "blocks", recorded)
+    served = serving.serve_trained_models(spark, data_dir, learners=[Forest(1, 1)])
+    assert served.count() == len(made_up.odd_feed())
+    assert found["shuffled"] < 0.7 * found["codes"]
+    assert found["staged"] < sum(file.stat().st_size for file in tmp_path.glob("plain/*.parquet"))
+
+
+def test_blocks_hold_every_row_with_wide_codes_and_idle_tasks(spark):
+    table = spark.range(0, 25_000, 1, 1).selectExpr(
+        "int(id % 7 = 0) AS is_fraud",
+        "id % 5 AS n",
+        "string(100 + id % 300) AS c",
+        "2 * id AS _row_hash",
+    )
+    fitted = preprocessing.Preprocessor.fit(table, ["n"], ["c"], raw=True)
+    bins = binning.Bins([np.arange(4.0)], [300], one_hot=False)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(binning, "BLOCK_ROWS", 12_000)
+        blocks = bins.blocks(table, fitted, 4).collect()
+    found = Counter(
+        (place >= block.first_fraud, *codes)
+        for block in blocks
+        for place, codes in enumerate(block.codes.T.tolist())
+    )
+    assert found == Counter((n % 7 == 0, n % 5, n % 300) for n in range(25_000))
